@@ -106,37 +106,53 @@ def seconds_between(later: Column | str, earlier: Column | str) -> Column:
     return (F.unix_micros(_col(later)) - F.unix_micros(_col(earlier))) / F.lit(float(MICROS_PER_SECOND))
 
 
+def _clock_parts(ts: Column | str) -> tuple[Column, Column, Column, Column, Column]:
+    """UTC (date, hour, minute, second, microsecond) of an instant, independent of the session zone."""
+    us = F.unix_micros(_col(ts))
+    day = F.date_from_unix_date(F.floor(us / F.lit(MICROS_PER_DAY)).cast("int"))
+    of_day = F.pmod(us, F.lit(MICROS_PER_DAY))
+    hour = F.floor(of_day / F.lit(MICROS_PER_HOUR))
+    minute = F.floor(F.pmod(of_day, F.lit(MICROS_PER_HOUR)) / F.lit(MICROS_PER_MINUTE))
+    second = F.floor(F.pmod(of_day, F.lit(MICROS_PER_MINUTE)) / F.lit(MICROS_PER_SECOND))
+    micro = F.pmod(of_day, F.lit(MICROS_PER_SECOND))
+    return day, hour, minute, second, micro
+
+
+def _two(c: Column) -> Column:
+    return F.lpad(c.cast("string"), 2, "0")
+
+
+def utc_text(ts: Column | str, sep: str = " ", offset: str = "") -> Column:
+    """``yyyy-MM-dd<sep>HH:mm:ss[.ffffff]<offset>`` in UTC; the fraction only when non-zero."""
+    day, hour, minute, second, micro = _clock_parts(ts)
+    frac = F.when(micro == 0, F.lit("")).otherwise(F.concat(F.lit("."), F.lpad(micro.cast("string"), 6, "0")))
+    text = F.concat(
+        day.cast("string"), F.lit(sep), _two(hour), F.lit(":"), _two(minute), F.lit(":"), _two(second), frac, F.lit(offset)
+    )
+    return F.when(_col(ts).isNotNull(), text)
+
+
 def iso_text(ts: Column | str) -> Column:
     """ISO 8601 text with a ``+00:00`` offset.
 
     Six fraction digits are written unless the instant falls on a whole second,
     in which case the fraction is left out.
     """
-    c = _col(ts)
-    whole = F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss")
-    frac = F.lpad(F.pmod(F.unix_micros(c), F.lit(MICROS_PER_SECOND)).cast("string"), 6, "0")
-    return F.when(c.isNull(), F.lit(None)).otherwise(
-        F.concat(
-            whole,
-            F.when(F.pmod(F.unix_micros(c), F.lit(MICROS_PER_SECOND)) == 0, F.lit("")).otherwise(
-                F.concat(F.lit("."), frac)
-            ),
-            F.lit("+00:00"),
-        )
-    )
+    return utc_text(ts, "T", "+00:00")
 
 
 def hour_keys(ts: Column | str) -> list[Column]:
-    """Zero-padded year, month, day and hour of an instant, as strings."""
-    c = _col(ts)
+    """Zero-padded UTC year, month, day and hour of an instant, as strings."""
+    day, hour, _, _, _ = _clock_parts(ts)
     return [
-        F.date_format(c, "yyyy").alias("year"),
-        F.date_format(c, "MM").alias("month"),
-        F.date_format(c, "dd").alias("day"),
-        F.date_format(c, "HH").alias("hour"),
+        F.lpad(F.year(day).cast("string"), 4, "0").alias("year"),
+        _two(F.month(day)).alias("month"),
+        _two(F.dayofmonth(day)).alias("day"),
+        _two(hour).alias("hour"),
     ]
 
 
 def file_stamp(ts: Column | str) -> Column:
-    """The instant cut to seconds with ``:`` replaced by ``_``, for file names."""
-    return F.date_format(_col(ts), "yyyy-MM-dd'T'HH_mm_ss")
+    """The UTC instant cut to seconds, ``yyyy-MM-ddTHH_mm_ss``, for file names."""
+    day, hour, minute, second, _ = _clock_parts(ts)
+    return F.concat(day.cast("string"), F.lit("T"), _two(hour), F.lit("_"), _two(minute), F.lit("_"), _two(second))

@@ -45,13 +45,14 @@ def gives_spread(field: str = "v") -> Column:
     return _orders() & F.coalesce(_sides_ready(field) & (_first("asks", field) != 0), F.lit(False))
 
 
-def spread_rows(frames: DataFrame, field: str = "v") -> DataFrame:
+def spread_rows(frames: DataFrame, field: str = "v", dedupe: bool = True) -> DataFrame:
     """One percentage spread per distinct orders frame, from the index-0 levels.
 
     ``field`` is the level field the spread is computed on: ``v`` (value) by
     default, or ``r`` (rate).  A frame yields a row exactly when it is a JSON
     object with type "orders", an integer ``sent``, non-empty bids and asks
     whose first levels hold a JSON number in ``field``, and a non-zero first ask.
+    ``dedupe`` collapses rows sharing a seq; streams de-duplicate upstream.
     """
     decoded = decode(frames.select("seq", "value"))
     ask, bid = _first("asks", field), _first("bids", field)
@@ -63,7 +64,7 @@ def spread_rows(frames: DataFrame, field: str = "v") -> DataFrame:
         bid.alias("bid"),
         percent_spread(ask, bid).alias("spread"),
     )
-    return rows.dropDuplicates(["seq"])
+    return rows.dropDuplicates(["seq"]) if dedupe else rows
 
 
 def spread_on_rate(frames: DataFrame) -> DataFrame:

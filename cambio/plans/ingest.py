@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cambio.operators import reconcile
+from cambio.plans.publish import append_to_table, register_table, replace_atomically
 from cambio.session import scratch_folder
 from cambio.sources import ledger_csv
 from cambio.sources.tables import FEEDS, read_table
@@ -95,6 +97,53 @@ def ledger_file_audit(spark: SparkSession, folder: str) -> DataFrame:
     return ledger_csv.file_audit(lines(spark, folder))
 
 
+def _batch_with_position(spark: SparkSession, folder: str, feed: str) -> DataFrame:
+    return ledger_csv.parse_feed(lines(spark, folder), feed, keep_position=True)
+
+
+def append_daily_deposits(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily incremental load: the parsed deposits batch appended to the published deposits.
+
+    The published table is first materialised in a scratch location (the
+    given folder is read-only); the batch is then added as new files, the
+    table's listing refreshed, and the table read back by name.
+    """
+    base = scratch_folder(spark, "published-deposits")
+    name = f"deposits_{base.rsplit('-', 1)[-1]}"
+    published = read_table(spark, folder, "deposits")
+    publish(reconcile.appended(published, published.limit(0)), base)
+    register_table(spark, name, base)
+    batch = ledger_csv.parse_feed(lines(spark, folder), "deposits")
+    append_to_table(spark, reconcile.appended(published.limit(0), batch), name, base)
+    return spark.table(name)
+
+
+def merge_daily(spark: SparkSession, folder: str, feed: str) -> DataFrame:
+    table, _ = FEEDS[feed]
+    target = read_table(spark, folder, table)
+    merged = reconcile.merge_by_id(target, _batch_with_position(spark, folder, feed))
+    base = scratch_folder(spark, f"merged-{table}")
+    name = f"{table}_{base.rsplit('-', 1)[-1]}"
+    replace_atomically(spark, merged, name, base)
+    return spark.table(name)
+
+
+def merge_daily_deposits(spark: SparkSession, folder: str) -> DataFrame:
+    """Upsert of the parsed deposits batch into the published deposits by id, swapped in atomically."""
+    return merge_daily(spark, folder, "deposits")
+
+
+def merge_daily_withdrawals(spark: SparkSession, folder: str) -> DataFrame:
+    return merge_daily(spark, folder, "withdrawals")
+
+
+def batch_vs_published_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Which parsed deposits batch rows are new, already published, or conflicting corrections."""
+    return reconcile.diff_against_published(
+        _batch_with_position(spark, folder, "deposits"), read_table(spark, folder, "deposits")
+    )
+
+
 # DuckDB statements of the parsed feeds over a ``ledger_lines`` view. ---------------------
 
 _TS = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[ T]([0-9]{2}:[0-9]{2}:[0-9]{2})(\.([0-9]{1,6}))?(Z|\+00:00)?$"
@@ -144,3 +193,10 @@ INGEST_DEPOSITS_SQL = parsed_feed_sql("deposits")
 INGEST_WITHDRAWALS_SQL = parsed_feed_sql("withdrawals")
 INGEST_USER_EVENTS_SQL = parsed_feed_sql("events")
 INGEST_USERS_SQL = parsed_feed_sql("users")
+
+
+APPEND_DAILY_DEPOSITS_SQL = f"""
+SELECT id::BIGINT AS id, event_timestamp, user_id, amount, currency, tx_status FROM deposits
+UNION ALL
+SELECT id::BIGINT, event_timestamp, user_id, amount, currency, tx_status FROM ({INGEST_DEPOSITS_SQL})
+"""
