@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cambio.functions.timeparts import MICROS_PER_HOUR, utc_hour
 from cambio.operators.spreads import FRAMES_SQL, SPREADS_SQL_PREFIX, gives_spread
-from cambio.sources.feed import decode
+from cambio.sources.feed import decode, one_per_seq
 
 LATE_AFTER_SECONDS = 60
 
@@ -28,7 +28,7 @@ def decode_messages(frames: DataFrame) -> DataFrame:
         "sent",
         count("bids").alias("n_bids"),
         count("asks").alias("n_asks"),
-    ).dropDuplicates(["seq"])
+    ).distinct()
 
 
 def _sent_micros():
@@ -55,7 +55,7 @@ def late_messages(frames: DataFrame, late_after_seconds: int = LATE_AFTER_SECOND
                 != F.floor(F.unix_micros("received_at") / F.lit(MICROS_PER_HOUR))
             ).alias("crosses_hour"),
         )
-        .dropDuplicates(["seq"])
+        .distinct()
     )
 
 
@@ -70,7 +70,7 @@ def message_latency_stats(frames: DataFrame, late_after_seconds: int = LATE_AFTE
             utc_hour(F.timestamp_millis("sent")).alias("hour"),
             ((F.unix_micros("received_at") - _sent_micros()) / F.lit(1000.0)).alias("latency_ms"),
         )
-        .dropDuplicates(["seq"])
+        .distinct()
     )
     return d.groupBy("book", "hour").agg(
         F.count(F.lit(1)).alias("frames"),
@@ -90,7 +90,7 @@ def _spread_frames_by_text(frames: DataFrame) -> DataFrame:
     return (
         d.where(gives_spread("v"))
         .select("seq", "received_at", "value", F.sha2(F.col("value"), 256).alias("digest"))
-        .dropDuplicates(["seq"])
+        .distinct()
     )
 
 
@@ -112,7 +112,7 @@ def dedupe_messages(frames: DataFrame) -> DataFrame:
     kept; every other distinct frame (keep-alives, broken JSON, NULL values)
     stays as landed.
     """
-    d = decode(frames.select("seq", "received_at", "value")).dropDuplicates(["seq"])
+    d = decode(one_per_seq(frames.select("seq", "received_at", "value")))
     # Frames that give no spread get a key of their own, so they never gather
     # in one window partition.
     key = F.when(gives_spread("v"), F.sha2(F.col("value"), 256)).otherwise(
@@ -132,7 +132,7 @@ def book_activity_by_hour(frames: DataFrame) -> DataFrame:
     d = decode(frames.select("seq", "received_at", "value"))
     return (
         d.select("seq", "book", "type", utc_hour("received_at").alias("hour"))
-        .dropDuplicates(["seq"])
+        .distinct()
         .groupBy("book", "type", "hour")
         .agg(F.count(F.lit(1)).alias("frames"))
     )

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cambio.functions.timeparts import millis_to_instant
-from cambio.sources.feed import decode
+from cambio.sources.feed import decode, one_per_seq
 
 SPREAD_COLUMNS = ["seq", "orderbook_timestamp", "book", "ask", "bid", "spread"]
 
@@ -64,7 +64,7 @@ def spread_rows(frames: DataFrame, field: str = "v", dedupe: bool = True) -> Dat
         bid.alias("bid"),
         percent_spread(ask, bid).alias("spread"),
     )
-    return rows.dropDuplicates(["seq"]) if dedupe else rows
+    return one_per_seq(rows) if dedupe else rows
 
 
 def spread_on_rate(frames: DataFrame) -> DataFrame:
@@ -113,7 +113,7 @@ def spread_rejects(frames: DataFrame) -> DataFrame:
     return (
         decoded.select("seq", "received_at", "value", reject_reason().alias("reason"))
         .where(F.col("reason").isNotNull())
-        .dropDuplicates(["seq"])
+        .distinct()
     )
 
 
@@ -141,7 +141,7 @@ def book_levels_flat(frames: DataFrame) -> DataFrame:
         "side",
         F.col("position").cast("int").alias("position"),
         *[F.col(f"l.{f}").alias(f) for f in ("o", "r", "a", "v", "t", "d", "s")],
-    ).dropDuplicates(["seq", "side", "position"])
+    ).distinct()
 
 
 def _side_sum(array: str, field: str) -> Column:
@@ -174,7 +174,7 @@ def book_depth_per_message(frames: DataFrame) -> DataFrame:
     imbalance = F.try_divide(
         F.col("bid_amount") - F.col("ask_amount"), F.col("bid_amount") + F.col("ask_amount")
     )
-    return out.withColumn("imbalance", imbalance).dropDuplicates(["seq"])
+    return out.withColumn("imbalance", imbalance).distinct()
 
 
 def top_of_book_by_rate(frames: DataFrame) -> DataFrame:
@@ -206,7 +206,7 @@ def top_of_book_by_rate(frames: DataFrame) -> DataFrame:
             F.coalesce((F.col("bid0") == F.col("best_bid")) & (F.col("ask0") == F.col("best_ask")), F.lit(False)),
         )
         .select("seq", "orderbook_timestamp", "book", "best_bid", "best_ask", "mid", "spread_bps", "first_is_best")
-        .dropDuplicates(["seq"])
+        .distinct()
     )
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cambio.functions.timeparts import MICROS_PER_HOUR, utc_day, utc_hour, utc_minute, utc_second
 from cambio.operators.spreads import SPREADS_SQL_PREFIX
+from cambio.session import checkpoint_root
 
 SECONDS_PER_DAY = 86_400
 
@@ -34,6 +35,12 @@ def latest_spread_per_second(spreads: DataFrame) -> DataFrame:
     return latest_per_second(spreads, "orderbook_timestamp", ["ask", "bid", "spread"])
 
 
+def materialized(df: DataFrame) -> DataFrame:
+    """``df`` written to the session's checkpoint folder and read back, cutting its lineage."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def with_next(rows: DataFrame, key: str, ts: str, out: str = "next") -> DataFrame:
     """Adds the next greater ``ts`` of the same ``key`` (NULL for the last), in bounded partitions.
 
@@ -42,7 +49,9 @@ def with_next(rows: DataFrame, key: str, ts: str, out: str = "next") -> DataFram
     in a table with one row per (key, hour).
     """
     hour = F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_HOUR)).cast("long")
-    b = rows.withColumn("_hour", hour)
+    # The rows feed both the windowed lead and the link table; a reliable
+    # checkpoint computes them once instead of re-running their whole lineage.
+    b = materialized(rows).withColumn("_hour", hour)
     b = b.withColumn(out, F.lead(ts).over(Window.partitionBy(key, "_hour").orderBy(ts)))
     firsts = b.groupBy(key, "_hour").agg(F.min(ts).alias("_first"))
     links = firsts.select(
@@ -170,27 +179,24 @@ def mid_price_per_second(top: DataFrame) -> DataFrame:
 
 
 def quote_staleness(filled: DataFrame) -> DataFrame:
-    """Per book and UTC hour: seconds, filled seconds, their share, and the longest filled run."""
+    """Per book and UTC hour: seconds, filled seconds, their share, and the longest filled run.
+
+    One ordered pass per (book, hour): a run id that steps at every fresh
+    second splits the hour into runs of filled seconds, whose lengths give
+    the longest run; runs are cut at the hour boundary by the partitioning.
+    """
     keyed = filled.select("book", "second", "is_filled", utc_hour("second").alias("hour"))
-    totals = keyed.groupBy("book", "hour").agg(
-        F.count(F.lit(1)).alias("seconds"), F.count(F.when(F.col("is_filled"), 1)).alias("filled")
-    )
-    stale = keyed.where(F.col("is_filled"))
-    rn = F.row_number().over(Window.partitionBy("book", "hour").orderBy("second"))
+    w = Window.partitionBy("book", "hour").orderBy("second").rowsBetween(Window.unboundedPreceding, 0)
     runs = (
-        stale.withColumn("_island", F.unix_seconds("second") - rn)
-        .groupBy("book", "hour", "_island")
-        .agg(F.count(F.lit(1)).alias("_len"))
-        .groupBy("book", "hour")
-        .agg(F.max("_len").alias("longest_run"))
+        keyed.withColumn("_run", F.count(F.when(~F.col("is_filled"), 1)).over(w))
+        .groupBy("book", "hour", "_run")
+        .agg(F.count(F.lit(1)).alias("_n"), F.count(F.when(F.col("is_filled"), 1)).alias("_f"))
     )
-    return totals.join(runs, ["book", "hour"], "left").select(
-        "book",
-        "hour",
-        "seconds",
-        "filled",
-        (F.col("filled") / F.col("seconds")).alias("filled_share"),
-        F.coalesce(F.col("longest_run"), F.lit(0)).cast("long").alias("longest_run"),
+    return runs.groupBy("book", "hour").agg(
+        F.sum("_n").alias("seconds"),
+        F.sum("_f").alias("filled"),
+        (F.sum("_f") / F.sum("_n")).alias("filled_share"),
+        F.max("_f").cast("long").alias("longest_run"),
     )
 
 
@@ -230,6 +236,7 @@ def spread_sample_per_book(
     standard deviations above k / n, so only about k rows per book are ever
     ranked.
     """
+    spreads = materialized(spreads)
     u = spreads.withColumn("_u", _uniform(seed))
     per_book = spreads.groupBy("book").agg(F.count(F.lit(1)).alias("_n"))
     k = F.floor(F.col("_n") * F.lit(fraction) + F.lit(0.5))

@@ -70,7 +70,9 @@ def decode(frames: DataFrame, value: str = "value") -> DataFrame:
     (with typed ``bids`` and ``asks`` arrays of levels).
     """
     v = F.col(value)
-    parsed = frames.withColumn("_m", F.from_json(v, MESSAGE, _JSON_OPTIONS))
+    # The parse sits in a generator so filters on decoded fields cannot be
+    # pushed below it, which would copy the parse into every predicate.
+    parsed = frames.select("*", F.explode(F.array(F.from_json(v, MESSAGE, _JSON_OPTIONS))).alias("_m"))
     clean = F.col(f"_m.{BAD_RECORD}").isNull() & F.col("_m").isNotNull()
     valid = F.when(v.isNull(), F.lit(False)).when(clean, F.lit(True)).otherwise(_is_object(value))
 
@@ -89,6 +91,10 @@ def decode(frames: DataFrame, value: str = "value") -> DataFrame:
     )
 
 
-def distinct_frames(book_messages: DataFrame) -> DataFrame:
-    """One row per ``seq``; rows sharing a seq are copies of one landed frame."""
-    return book_messages.dropDuplicates(["seq"])
+def one_per_seq(rows: DataFrame) -> DataFrame:
+    """One row per ``seq``.
+
+    Rows sharing a seq come from copies of one landed frame and are equal, so
+    a plain distinct keeps one; its hash aggregation runs in generated code.
+    """
+    return rows.distinct()
