@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _quoted(name: str) -> str:
@@ -57,33 +58,42 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def csv_field(c: Column) -> Column:
+    """One CSV field: NULL as empty, quoted with doubled quotes when it holds a comma, quote or line break."""
+    text = F.coalesce(c.cast("string"), F.lit(""))
+    needs_quotes = text.rlike('[,"\r\n]')
+    quoted = F.concat(F.lit('"'), F.regexp_replace(text, '"', '""'), F.lit('"'))
+    return F.when(needs_quotes, quoted).otherwise(text)
+
+
+def csv_lines(df: DataFrame) -> DataFrame:
+    """Each row as one CSV line in a ``value`` column."""
+    return df.select(F.concat_ws(",", *[csv_field(F.col(c)) for c in df.columns]).alias("value"))
+
+
 def write_single_csv(spark: SparkSession, df: DataFrame, target: str) -> None:
-    """Writes ``df`` as one headed CSV file named ``target``.
+    """Writes ``df`` as one headed CSV file named ``target``, rows in their current order.
 
-    The rows are written by one executor task into a fresh staging folder
+    The lines are written by one executor task into a fresh staging folder
     next to the target, and the single part file is renamed into place.  An
-    existing target is never replaced.  NULL and empty strings are written
-    as empty fields.
+    existing target is never replaced.  NULL is an empty field, so a row whose
+    only field is NULL is an empty line.
     """
     fs, target_path = _fs(spark, target)
     if fs.exists(target_path):
         raise FileExistsError(target)
     staging = f"{target}.staging-{uuid.uuid4().hex}"
-    (
-        df.coalesce(1)
-        .write.option("header", True)
-        .option("nullValue", "")
-        .option("emptyValue", "")
-        .option("lineSep", "\n")
-        .csv(staging)
-    )
+    header = spark.createDataFrame([(",".join(df.columns),)], "value string")
+    body = csv_lines(df).withColumn("_pos", F.monotonically_increasing_id())
+    lines = header.select(F.lit(-1).cast("long").alias("_pos"), "value").unionByName(body)
+    lines.repartition(1).sortWithinPartitions("_pos").select("value").write.option("lineSep", "\n").text(staging)
     _, staging_path = _fs(spark, staging)
     parts = [s.getPath() for s in fs.listStatus(staging_path) if s.getPath().getName().startswith("part-")]
     if len(parts) != 1:
         raise RuntimeError(f"expected one part file in {staging}, found {len(parts)}")
     fs.mkdirs(target_path.getParent())
     if not fs.rename(parts[0], target_path):
-        raise RuntimeError(f"could not move the report into {target}")
+        raise RuntimeError(f"could not move the file into {target}")
     fs.delete(staging_path, True)
 
 
