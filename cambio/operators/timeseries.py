@@ -324,3 +324,8 @@ n AS (SELECT book, gap_start, lead(gap_start) OVER (PARTITION BY book ORDER BY g
 SELECT book, gap_start, gap_end, (epoch_us(gap_end) - epoch_us(gap_start)) / 1e6 AS gap_seconds
 FROM n WHERE gap_end IS NOT NULL AND (epoch_us(gap_end) - epoch_us(gap_start)) / 1e6 >= 30
 """
+
+LATEST_QUOTE_PER_BOOK_SQL = SPREADS_SQL_PREFIX + """
+r AS (SELECT *, row_number() OVER (PARTITION BY book ORDER BY orderbook_timestamp DESC, seq DESC) AS rn FROM spreads_v)
+SELECT book, orderbook_timestamp, seq, ask, bid, spread FROM r WHERE rn = 1
+"""

@@ -200,3 +200,52 @@ SELECT id::BIGINT AS id, event_timestamp, user_id, amount, currency, tx_status F
 UNION ALL
 SELECT id::BIGINT, event_timestamp, user_id, amount, currency, tx_status FROM ({INGEST_DEPOSITS_SQL})
 """
+
+
+LEDGER_FILE_AUDIT_SQL = """
+WITH l AS (SELECT feed, file_name, line_no, regexp_replace(line, '\\r$', '') AS t, suffix(line, chr(13)) AS cr
+           FROM ledger_lines)
+SELECT any_value(feed) AS feed, file_name,
+  coalesce(bool_and(t = CASE feed
+      WHEN 'deposits' THEN 'id,event_timestamp,user_id,amount,currency,tx_status'
+      WHEN 'withdrawals' THEN 'id,event_timestamp,user_id,amount,interface,currency,tx_status'
+      WHEN 'events' THEN 'id,event_timestamp,user_id,event_name'
+      WHEN 'users' THEN 'user_id' END) FILTER (WHERE line_no = 1), false) AS header_ok,
+  count(*) FILTER (WHERE line_no = 1) AS deliveries,
+  count(DISTINCT line_no) FILTER (WHERE line_no > 1 AND trim(t) <> '') AS data_lines,
+  bool_or(cr) AS crlf
+FROM l GROUP BY file_name
+"""
+
+STREAMING_INGEST_DEPOSITS_SQL = INGEST_DEPOSITS_SQL.replace(
+    "FROM ledger_lines", "FROM (SELECT DISTINCT ON (file_name, line_no) * FROM ledger_lines)"
+)
+
+_POSITIONED_DEPOSITS_SQL = INGEST_DEPOSITS_SQL.replace("SELECT\n", "SELECT file_name, line_no,\n", 1)
+
+BATCH_VS_PUBLISHED_DIFF_SQL = f"""
+WITH b AS (SELECT DISTINCT ON (file_name, line_no) * FROM ({_POSITIONED_DEPOSITS_SQL}) WHERE id IS NOT NULL),
+p AS (SELECT * FROM deposits WHERE id IS NOT NULL),
+j AS (
+  SELECT b.file_name, b.line_no, b.id, p.id AS pid,
+    b.event_timestamp IS NOT DISTINCT FROM p.event_timestamp AS s1,
+    b.user_id IS NOT DISTINCT FROM p.user_id AS s2,
+    b.amount IS NOT DISTINCT FROM p.amount AS s3,
+    b.currency IS NOT DISTINCT FROM p.currency AS s4,
+    b.tx_status IS NOT DISTINCT FROM p.tx_status AS s5
+  FROM b LEFT JOIN p ON b.id = p.id),
+g AS (
+  SELECT file_name, line_no, id, count(pid) AS m,
+    bool_or(s1 AND s2 AND s3 AND s4 AND s5) FILTER (WHERE pid IS NOT NULL) AS same,
+    bool_and(NOT s1) FILTER (WHERE pid IS NOT NULL) AS d1, bool_and(NOT s2) FILTER (WHERE pid IS NOT NULL) AS d2,
+    bool_and(NOT s3) FILTER (WHERE pid IS NOT NULL) AS d3, bool_and(NOT s4) FILTER (WHERE pid IS NOT NULL) AS d4,
+    bool_and(NOT s5) FILTER (WHERE pid IS NOT NULL) AS d5
+  FROM j GROUP BY ALL)
+SELECT file_name, line_no, id,
+  CASE WHEN m = 0 THEN 'new' WHEN same THEN 'same' ELSE 'changed' END AS state,
+  CASE WHEN m > 0 AND NOT same THEN list_filter([
+      CASE WHEN d1 THEN 'event_timestamp' END, CASE WHEN d2 THEN 'user_id' END, CASE WHEN d3 THEN 'amount' END,
+      CASE WHEN d4 THEN 'currency' END, CASE WHEN d5 THEN 'tx_status' END], lambda x: x IS NOT NULL)
+    ELSE []::VARCHAR[] END AS changed_columns
+FROM g
+"""

@@ -119,3 +119,11 @@ def register_ledger_tables(spark: SparkSession, folder: str, database: str = "de
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+REGISTER_LEDGER_TABLES_SQL = """
+SELECT 'deposits' AS table_name, count(*) AS row_count FROM deposits
+UNION ALL SELECT 'withdrawals', count(*) FROM withdrawals
+UNION ALL SELECT 'user_events', count(*) FROM user_events
+UNION ALL SELECT 'users', count(*) FROM users
+"""
