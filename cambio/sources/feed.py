@@ -31,6 +31,15 @@ PAYLOAD = T.StructType(
     [T.StructField("bids", T.ArrayType(LEVEL)), T.StructField("asks", T.ArrayType(LEVEL))]
 )
 
+# Landed frames: source offset, landing instant and the frame's JSON text.
+FRAME_SCHEMA = T.StructType(
+    [
+        T.StructField("seq", T.LongType()),
+        T.StructField("received_at", T.TimestampType()),
+        T.StructField("value", T.StringType()),
+    ]
+)
+
 BAD_RECORD = "_unparsed"
 
 MESSAGE = T.StructType(

@@ -22,7 +22,7 @@ mode).  :func:`strict_rejects` lists the lines that strict mode refuses.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -165,3 +165,36 @@ def file_audit(ledger_lines: DataFrame) -> DataFrame:
         ),
         F.coalesce(F.max("cr"), F.lit(False)).alias("crlf"),
     ).select("feed", "file_name", "header_ok", "deliveries", "data_lines", "crlf")
+
+
+def landed_lines(spark, path: str, feed: str) -> DataFrame:
+    """Delivered CSV files as rows ``(feed, file_name, line_no, line)``, the form the parser takes.
+
+    Files are read as text split on line feeds only, so a carriage return
+    stays at the end of its line.  Line numbers are computed without sorting
+    any file in one task: each read split counts its lines, a small table of
+    splits gives every split its line offset within its file, and a line's
+    number is that offset plus its position in the split.
+    """
+    raw = (
+        spark.read.option("lineSep", "\n")
+        .text(path)
+        .select(
+            F.col("value").alias("line"),
+            F.col("_metadata.file_path").alias("_path"),
+            F.col("_metadata.file_name").alias("file_name"),
+            F.col("_metadata.file_block_start").alias("_block"),
+            F.monotonically_increasing_id().alias("_row"),
+        )
+    )
+    splits = raw.groupBy("_path", "_block").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(
+        Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    offsets = splits.select("_path", "_block", "_first", F.coalesce(before, F.lit(0)).alias("_offset"))
+    return raw.join(offsets, ["_path", "_block"]).select(
+        F.lit(feed).alias("feed"),
+        "file_name",
+        (F.col("_offset") + F.col("_row") - F.col("_first") + 1).alias("line_no"),
+        "line",
+    )

@@ -105,3 +105,25 @@ def test_strict_mode_loads_no_rejected_line(spark, scratch):
     published = ingest.ingest_feed(spark, _lines(spark, rows), "deposits", out, strict=True, quarantine=q)
     assert [r.id for r in published.collect()] == [1]
     assert {(r.file_name, r.line_no) for r in spark.read.parquet(q).collect()} == {("d.csv", 3), ("e.csv", 2)}
+
+
+def test_csv_files_round_trip_to_landed_lines(spark, scratch, medium):
+    """Writing the drop's lines to files and reading them back gives the same rows and numbers."""
+    import os
+    import uuid
+
+    from pyspark.sql import functions as F
+
+    folder = os.path.join(scratch, f"csv-{uuid.uuid4().hex[:8]}")
+    os.makedirs(folder)
+    lines = ingest.lines(spark, medium).where(F.col("feed") == "withdrawals").dropDuplicates(["file_name", "line_no"])
+    want = sorted((r.file_name, r.line_no, r.line) for r in lines.collect())
+    for name in {w[0] for w in want}:
+        with open(os.path.join(folder, name), "w", newline="") as fh:
+            fh.write("".join(line + "\n" for f, _, line in want if f == name))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        got = sorted((r.file_name, r.line_no, r.line) for r in ledger_csv.landed_lines(spark, folder, "withdrawals").collect())
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert got == want
