@@ -79,7 +79,11 @@ def orphan_transactions(users: DataFrame, deposits: DataFrame, withdrawals: Data
         ).where(F.col("user_id").isNotNull())
 
     moved = side(deposits, "deposit").unionByName(side(withdrawals, "withdrawal"))
-    return moved.join(known, "user_id", "left_anti").select(
+    # Orphan ids are found on distinct ids first; the transactions are then
+    # kept by a semi join on that short list, so the busiest accounts'
+    # rows are never shuffled by account.
+    orphan_ids = moved.select("user_id").distinct().join(known, "user_id", "left_anti")
+    return moved.join(orphan_ids, "user_id", "left_semi").select(
         "side", "id", "user_id", "event_timestamp", "currency", "amount"
     )
 
@@ -133,3 +137,57 @@ def dedupe_published_deposits(deposits: DataFrame) -> DataFrame:
 DEDUPE_PUBLISHED_DEPOSITS_SQL = """
 SELECT DISTINCT id::BIGINT AS id, event_timestamp, user_id, amount, currency, tx_status FROM deposits
 """
+
+
+# Scale factor that makes the median absolute deviation estimate a standard
+# deviation for normally distributed data.
+MAD_TO_SIGMA = 0.6745
+MIN_GROUP = 5
+QUANTILE_ACCURACY = 10_000
+
+
+def deposit_anomaly_scores(deposits: DataFrame, min_group: int = MIN_GROUP) -> DataFrame:
+    """Scores each deposit by how unusual its amount is for its account and currency.
+
+    The score is a robust z-score of log10(amount): its distance from the
+    median of the (account, currency) group in units of the group's median
+    absolute deviation.  Large positive scores are unusually large deposits.
+    Groups smaller than ``min_group``, zero deviation or non-positive amounts
+    give a NULL score.  Group medians come from bounded quantile summaries
+    that merge across tasks and are joined back to the rows, so an account
+    with many deposits never lands in one task.
+    """
+    rows = deposits.where(
+        F.col("amount").isNotNull() & F.col("user_id").isNotNull() & F.col("currency").isNotNull()
+    ).select(
+        F.col("id").cast("long").alias("id"),
+        normalized("user_id").alias("user_id"),
+        normalized("currency").alias("currency"),
+        "event_timestamp",
+        "amount",
+        F.when(F.col("amount") > 0, F.log10(F.col("amount").cast("double"))).alias("_x"),
+    )
+    keys = ["user_id", "currency"]
+    centre = rows.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("group_deposits"),
+        F.percentile_approx("_x", 0.5, QUANTILE_ACCURACY).alias("_median"),
+    )
+    with_centre = rows.join(centre, keys)
+    spread = (
+        with_centre.groupBy(*keys)
+        .agg(F.percentile_approx(F.abs(F.col("_x") - F.col("_median")), 0.5, QUANTILE_ACCURACY).alias("_mad"))
+    )
+    score = F.when(
+        (F.col("group_deposits") >= min_group) & (F.col("_mad") > 0),
+        F.lit(MAD_TO_SIGMA) * (F.col("_x") - F.col("_median")) / F.col("_mad"),
+    )
+    return with_centre.join(spread, keys).select(
+        "id",
+        "user_id",
+        "currency",
+        "event_timestamp",
+        "amount",
+        "group_deposits",
+        F.pow(F.lit(10.0), F.col("_median")).alias("median_amount"),
+        score.alias("score"),
+    )

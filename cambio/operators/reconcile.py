@@ -57,7 +57,12 @@ def diff_against_published(batch: DataFrame, published: DataFrame) -> DataFrame:
     """
     values = [c for c in published.columns if c != "id"]
     rows = batch.where(F.col("id").isNotNull()).dropDuplicates(["file_name", "line_no"])
-    pub = published.where(F.col("id").isNotNull()).select(
+    # Only published versions of the batch's ids matter.  The semi join keeps
+    # the rest of the published table out of the shuffle; Spark broadcasts the
+    # id list when its measured size is small.
+    batch_ids = rows.select(F.col("id").cast("long").alias("id")).distinct()
+    relevant = published.withColumn("id", F.col("id").cast("long")).join(batch_ids, "id", "left_semi")
+    pub = relevant.select(
         F.col("id").cast("long").alias("_pid"), *[F.col(c).alias(f"_p_{c}") for c in values]
     )
     joined = rows.join(pub, F.col("id").cast("long") == F.col("_pid"), "left")

@@ -198,3 +198,7 @@ def duplicate_transaction_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def dedupe_published_deposits(spark: SparkSession, folder: str) -> DataFrame:
     return quality.dedupe_published_deposits(_t(spark, folder, "deposits"))
+
+
+def deposit_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.deposit_anomaly_scores(_t(spark, folder, "deposits"))

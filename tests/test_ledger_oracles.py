@@ -60,3 +60,30 @@ def test_matches_duckdb(spark, medium, query, sql):
 def test_odd_rows_match_duckdb(spark, odd, query, sql):
     """The copy with NULLs, repeated rows and repeated keys gives the same answers."""
     assert_same_rows(query(spark, odd), odd, sql)
+
+
+def test_anomaly_scores_against_brute_force(spark):
+    """Robust z-scores of log amounts agree with a direct computation; the amounts are made up."""
+    import math
+    from decimal import Decimal
+    from statistics import median
+
+    amounts = {"a": [10, 11, 9, 10, 12, 10, 5000], "b": [1, 2], "c": [7, 7, 7, 7, 7, 7]}
+    rows = [
+        (i, None, f" {user.upper()} ", Decimal(v), "MXN", "complete")
+        for i, (user, vs) in enumerate((u, vs) for u, vs in amounts.items())
+        for v in vs
+    ]
+    rows = [(n,) + r[1:] for n, r in enumerate(rows)]
+    df = spark.createDataFrame(rows, "id long, event_timestamp timestamp, user_id string, amount decimal(38,18), currency string, tx_status string")
+    got = {(r.user_id, float(r.amount)): r.score for r in quality.deposit_anomaly_scores(df).collect()}
+    for user, vs in amounts.items():
+        xs = [math.log10(v) for v in vs]
+        med = median(sorted(xs)[: len(xs)]) if len(xs) % 2 else sorted(xs)[len(xs) // 2 - 1]
+        mad_values = sorted(abs(x - med) for x in xs)
+        mad = mad_values[(len(mad_values) + 1) // 2 - 1]
+        for v, x in zip(vs, xs):
+            want = None if len(vs) < 5 or mad == 0 else 0.6745 * (x - med) / mad
+            score = got[(user, float(v))]
+            assert (score is None and want is None) or abs(score - want) < 1e-9
+    assert got[("a", 5000.0)] > 10
