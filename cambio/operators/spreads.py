@@ -45,6 +45,19 @@ def gives_spread(field: str = "v") -> Column:
     return _orders() & F.coalesce(_sides_ready(field) & (_first("asks", field) != 0), F.lit(False))
 
 
+def spreads_from_decoded(decoded: DataFrame, field: str = "v") -> DataFrame:
+    """Spread rows of already decoded frames, one per frame that yields one."""
+    ask, bid = _first("asks", field), _first("bids", field)
+    return decoded.where(gives_spread(field)).select(
+        "seq",
+        millis_to_instant("sent").alias("orderbook_timestamp"),
+        "book",
+        ask.alias("ask"),
+        bid.alias("bid"),
+        percent_spread(ask, bid).alias("spread"),
+    )
+
+
 def spread_rows(frames: DataFrame, field: str = "v", dedupe: bool = True) -> DataFrame:
     """One percentage spread per distinct orders frame, from the index-0 levels.
 
@@ -54,16 +67,7 @@ def spread_rows(frames: DataFrame, field: str = "v", dedupe: bool = True) -> Dat
     whose first levels hold a JSON number in ``field``, and a non-zero first ask.
     ``dedupe`` collapses rows sharing a seq; streams de-duplicate upstream.
     """
-    decoded = decode(frames.select("seq", "value"))
-    ask, bid = _first("asks", field), _first("bids", field)
-    rows = decoded.where(gives_spread(field)).select(
-        "seq",
-        millis_to_instant("sent").alias("orderbook_timestamp"),
-        "book",
-        ask.alias("ask"),
-        bid.alias("bid"),
-        percent_spread(ask, bid).alias("spread"),
-    )
+    rows = spreads_from_decoded(decode(frames.select("seq", "value")), field)
     return one_per_seq(rows) if dedupe else rows
 
 
@@ -107,14 +111,16 @@ def reject_reason() -> Column:
     )
 
 
+def rejects_from_decoded(decoded: DataFrame) -> DataFrame:
+    """Decoded frames that are broken or are orders frames without a spread, with the reason."""
+    return decoded.select("seq", "received_at", "value", reject_reason().alias("reason")).where(
+        F.col("reason").isNotNull()
+    )
+
+
 def spread_rejects(frames: DataFrame) -> DataFrame:
     """Distinct frames that are broken or are orders frames without a computable spread."""
-    decoded = decode(frames.select("seq", "received_at", "value"))
-    return (
-        decoded.select("seq", "received_at", "value", reject_reason().alias("reason"))
-        .where(F.col("reason").isNotNull())
-        .distinct()
-    )
+    return one_per_seq(rejects_from_decoded(decode(frames.select("seq", "received_at", "value"))))
 
 
 def _orders_with_payload(frames: DataFrame) -> DataFrame:
