@@ -20,6 +20,11 @@ _SETTINGS = {
     # Timestamps written as INT64 micros carry min/max statistics, so day and
     # hour ranges skip row groups of the published tables.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Streaming de-duplication and aggregation state lives in RocksDB on local
+    # disk instead of the executor heap, and is snapshotted to the checkpoint.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 
