@@ -118,14 +118,28 @@ def append_daily_deposits(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table(name)
 
 
+def merge_batch(
+    spark: SparkSession, target: DataFrame, batch: DataFrame, name: str, base: str, set_aside: str | None = None
+) -> DataFrame:
+    """Upserts a parsed batch into a published table and swaps the table to the result atomically.
+
+    ``batch`` carries ``file_name`` and ``line_no``.  Batch rows without id or
+    timestamp are not merged; with ``set_aside`` they are written there.
+    """
+    if set_aside:
+        batch.where(F.col("id").isNull() | F.col("event_timestamp").isNull()).write.mode("append").parquet(set_aside)
+    replace_atomically(spark, reconcile.merge_by_id(target, batch), name, base)
+    return spark.table(name)
+
+
 def merge_daily(spark: SparkSession, folder: str, feed: str) -> DataFrame:
     table, _ = FEEDS[feed]
-    target = read_table(spark, folder, table)
-    merged = reconcile.merge_by_id(target, _batch_with_position(spark, folder, feed))
     base = scratch_folder(spark, f"merged-{table}")
     name = f"{table}_{base.rsplit('-', 1)[-1]}"
-    replace_atomically(spark, merged, name, base)
-    return spark.table(name)
+    return merge_batch(
+        spark, read_table(spark, folder, table), _batch_with_position(spark, folder, feed), name, base,
+        set_aside=f"{base}-set-aside",
+    )
 
 
 def merge_daily_deposits(spark: SparkSession, folder: str) -> DataFrame:

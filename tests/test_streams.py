@@ -148,3 +148,15 @@ def test_period_scan_reads_only_folders_that_can_hold_the_period(spark, scratch,
         (F.col("orderbook_timestamp") >= F.lit(start)) & (F.col("orderbook_timestamp") < F.lit(end))
     )
     assert bag(scan.collect()) == bag(want.select("orderbook_timestamp", "book", "ask", "bid", "spread").collect())
+
+
+def test_streaming_feed_dedupe_equals_batch_and_survives_restart(spark, scratch, medium):
+    from cambio.operators import feed_health
+
+    frames = read_table(spark, medium, "book_messages")
+    base = _fresh(scratch, "feed-dedupe")
+    _land(frames, f"{base}/in", 3)
+    for _ in range(2):  # the second run restarts from the checkpoint and adds nothing
+        jobs.start_feed_dedupe(_stream(spark, f"{base}/in", frames.schema), f"{base}/out", f"{base}/ck", trigger=None).awaitTermination()
+    got = spark.read.parquet(f"{base}/out")
+    assert bag(got.collect()) == bag(feed_health.dedupe_messages(frames).collect())
