@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from cambio.functions.timeparts import iso_text
@@ -140,3 +141,41 @@ def test_quantiles_are_within_one_percent_of_rank(spark, medium):
             target = math.ceil(p * n)
             ranks = [i + 1 for i, v in enumerate(values) if v == got]
             assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n
+
+
+def test_exact_median_against_brute_force(spark):
+    """Groups of many sizes, with ties, long tails and a NULL key; the values are made up."""
+    import random
+    from statistics import median
+
+    rng = random.Random(7)
+    data = []
+    for g in range(30):
+        n = rng.choice([1, 2, 3, 10, 101, 1000, 25000])
+        for _ in range(n):
+            v = rng.choice([rng.gauss(0, 1), rng.choice([0.0, 1.0, -3.5]), rng.paretovariate(1.2)])
+            data.append((None if g == 0 else f"b{g % 7}", g, float(v)))
+    df = spark.createDataFrame(data, "book string, day int, spread double")
+    got = {(r.book, r.day): (r.median, r.ticks) for r in ts.exact_median(df, ["book", "day"], "spread").collect()}
+    groups = {}
+    for book, day, v in data:
+        groups.setdefault((book, day), []).append(v)
+    assert set(got) == set(groups)
+    for key, values in groups.items():
+        assert got[key][1] == len(values)
+        assert abs(got[key][0] - median(values)) <= 1e-12 * max(1.0, abs(median(values)))
+
+
+def test_exact_median_falls_back_when_a_window_misses(spark):
+    """A zero-width window around a coarse estimate misses most middles; the answer stays exact."""
+    import random
+    from statistics import median
+
+    rng = random.Random(11)
+    data = [(f"b{g}", 0, rng.random()) for g in range(6) for _ in range(rng.choice([4, 50, 3000]))]
+    df = spark.createDataFrame(data, "book string, day int, spread double")
+    got = {r.book: r.median for r in ts.exact_median(df, ["book", "day"], "spread", accuracy=10, half_width=0.0).collect()}
+    groups = {}
+    for book, _, v in data:
+        groups.setdefault(book, []).append(v)
+    assert got == pytest.approx({b: median(v) for b, v in groups.items()}, rel=1e-12)
