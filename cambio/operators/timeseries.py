@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cambio.functions.timeparts import MICROS_PER_HOUR, utc_day, utc_hour, utc_minute, utc_second
+from cambio.operators.ranking import smallest_per_group
 from cambio.operators.spreads import SPREADS_SQL_PREFIX
 from cambio.session import checkpoint_root
 
@@ -291,102 +292,14 @@ def spread_sample_per_book(
 ) -> DataFrame:
     """A reproducible stratified sample of about ``fraction`` of every book's rows.
 
-    Each row gets a seeded uniform number; a book with n rows keeps its
+    Each row gets a seeded uniform number; a book with n rows keeps the
     k = round(n * fraction) rows with the smallest numbers (at least one when
-    n >= 100).  Candidates are first cut with a per-book threshold a few
-    standard deviations above k / n, so only about k rows per book are ever
-    ranked.
+    n >= 100), so every row has the same chance and the same seed gives the
+    same sample.  The k rows are selected without ranking a whole book in one
+    task (see ``ranking.smallest_per_group``).
     """
-    spreads = materialized(spreads)
-    u = spreads.withColumn("_u", _uniform(seed))
-    per_book = spreads.groupBy("book").agg(F.count(F.lit(1)).alias("_n"))
+    u = materialized(spreads.withColumn("_u", _uniform(seed)))
     k = F.floor(F.col("_n") * F.lit(fraction) + F.lit(0.5))
     k = F.when((F.col("_n") >= 100) & (k < 1), F.lit(1)).otherwise(k)
-    plan = per_book.select(
-        F.col("book").alias("_book"),
-        k.cast("long").alias("_k"),
-        F.least(F.lit(1.0), (k + F.lit(4.0) * F.sqrt(k) + F.lit(5.0)) / F.col("_n")).alias("_t"),
-    )
-    candidates = (
-        u.join(plan, F.col("book").eqNullSafe(F.col("_book"))).drop("_book").where(F.col("_u") < F.col("_t"))
-    )
-    rank = F.row_number().over(Window.partitionBy("book").orderBy("_u", "seq"))
-    return (
-        candidates.withColumn("_rank", rank)
-        .where(F.col("_rank") <= F.col("_k"))
-        .select("seq", "orderbook_timestamp", "book", "ask", "bid", "spread")
-    )
-
-
-# DuckDB statements of the same questions over a ``book_messages`` view. ------------------
-
-_LATEST_SQL = """
-ranked AS (
-  SELECT book, date_trunc('second', orderbook_timestamp) AS second, ask, bid, spread,
-         row_number() OVER (PARTITION BY book, date_trunc('second', orderbook_timestamp)
-                            ORDER BY orderbook_timestamp DESC, seq DESC) AS rn
-  FROM spreads_v),
-latest AS (SELECT book, second, ask, bid, spread FROM ranked WHERE rn = 1)"""
-
-LATEST_SPREAD_PER_SECOND_SQL = SPREADS_SQL_PREFIX + _LATEST_SQL + """
-SELECT * FROM latest
-"""
-
-_FILLED_SQL = """,
-span AS (SELECT book, min(second) AS lo, max(second) AS hi FROM latest GROUP BY book),
-grid AS (SELECT book, unnest(generate_series(lo, hi, INTERVAL 1 SECOND)) AS second FROM span),
-keyed AS (SELECT coalesce(book, '<null>') AS k, * FROM latest),
-filled AS (
-  SELECT g.book, g.second, l.ask, l.bid, l.spread, l.second <> g.second AS is_filled
-  FROM (SELECT coalesce(book, '<null>') AS k, * FROM grid) g
-  ASOF JOIN keyed l ON g.k = l.k AND g.second >= l.second)"""
-
-FILL_SPREAD_GAPS_SQL = SPREADS_SQL_PREFIX + _LATEST_SQL + _FILLED_SQL + """
-SELECT * FROM filled
-"""
-
-QUOTE_STALENESS_SQL = SPREADS_SQL_PREFIX + _LATEST_SQL + _FILLED_SQL + """,
-h AS (SELECT *, date_trunc('hour', second) AS hour FROM filled),
-isl AS (SELECT book, hour, epoch(second) - row_number() OVER (PARTITION BY book, hour ORDER BY second) AS island
-        FROM h WHERE is_filled),
-runs AS (SELECT book, hour, max(n) AS longest_run FROM (SELECT book, hour, island, count(*) AS n FROM isl GROUP BY ALL) GROUP BY ALL)
-SELECT h.book, h.hour, count(*) AS seconds, count(*) FILTER (WHERE is_filled) AS filled,
-       count(*) FILTER (WHERE is_filled) / count(*) AS filled_share,
-       coalesce(any_value(runs.longest_run), 0)::BIGINT AS longest_run
-FROM h LEFT JOIN runs ON h.book IS NOT DISTINCT FROM runs.book AND h.hour = runs.hour
-GROUP BY h.book, h.hour
-"""
-
-SPREAD_MINUTE_BARS_SQL = SPREADS_SQL_PREFIX + """
-x AS (SELECT 1)
-SELECT book, date_trunc('minute', orderbook_timestamp) AS minute,
-       arg_min(spread, (orderbook_timestamp, seq)) AS open, max(spread) AS high, min(spread) AS low,
-       arg_max(spread, (orderbook_timestamp, seq)) AS close, count(*) AS ticks
-FROM spreads_v GROUP BY 1, 2
-"""
-
-SPREAD_HOURLY_STATS_SQL = SPREADS_SQL_PREFIX + """
-x AS (SELECT 1)
-SELECT book, date_trunc('hour', orderbook_timestamp) AS hour, count(*) AS ticks, avg(spread) AS mean,
-       stddev_samp(spread) AS stddev, min(spread) AS min_spread, max(spread) AS max_spread,
-       avg(CASE WHEN spread < 0 THEN 1.0 ELSE 0.0 END) AS negative_share
-FROM spreads_v GROUP BY 1, 2
-"""
-
-SPREAD_DAILY_MEDIAN_SQL = SPREADS_SQL_PREFIX + """
-x AS (SELECT 1)
-SELECT book, CAST(orderbook_timestamp AS DATE) AS day, median(spread) AS median, count(*) AS ticks
-FROM spreads_v GROUP BY 1, 2
-"""
-
-FEED_GAP_REPORT_SQL = SPREADS_SQL_PREFIX + """
-d AS (SELECT DISTINCT book, orderbook_timestamp AS gap_start FROM spreads_v),
-n AS (SELECT book, gap_start, lead(gap_start) OVER (PARTITION BY book ORDER BY gap_start) AS gap_end FROM d)
-SELECT book, gap_start, gap_end, (epoch_us(gap_end) - epoch_us(gap_start)) / 1e6 AS gap_seconds
-FROM n WHERE gap_end IS NOT NULL AND (epoch_us(gap_end) - epoch_us(gap_start)) / 1e6 >= 30
-"""
-
-LATEST_QUOTE_PER_BOOK_SQL = SPREADS_SQL_PREFIX + """
-r AS (SELECT *, row_number() OVER (PARTITION BY book ORDER BY orderbook_timestamp DESC, seq DESC) AS rn FROM spreads_v)
-SELECT book, orderbook_timestamp, seq, ask, bid, spread FROM r WHERE rn = 1
-"""
+    picked = smallest_per_group(u, ["book"], "_u", "seq", fraction, k)
+    return picked.select("seq", "orderbook_timestamp", "book", "ask", "bid", "spread")

@@ -179,3 +179,28 @@ def test_exact_median_falls_back_when_a_window_misses(spark):
     for book, _, v in data:
         groups.setdefault(book, []).append(v)
     assert got == pytest.approx({b: median(v) for b, v in groups.items()}, rel=1e-12)
+
+
+@pytest.mark.parametrize("half_width", [3e-4, 0.0])
+def test_smallest_per_group_against_brute_force(spark, half_width):
+    """Exact k smallest per group, including groups the summary window misses; the values are made up."""
+    import random
+
+    from cambio.operators.ranking import smallest_per_group
+
+    rng = random.Random(3)
+    data = [(g if g else None, i, rng.random()) for g in range(8) for i in range(rng.choice([5, 99, 100, 349, 2000, 12000]))]
+    df = spark.createDataFrame(data, "book int, seq long, u double")
+    k = F.floor(F.col("_n") * F.lit(0.01) + F.lit(0.5))
+    k = F.when((F.col("_n") >= 100) & (k < 1), F.lit(1)).otherwise(k)
+    got = sorted((r.book or 0, r.seq) for r in smallest_per_group(df, ["book"], "u", "seq", 0.01, k, half_width=half_width).collect())
+    want = []
+    groups = {}
+    for book, seq, u in data:
+        groups.setdefault(book, []).append((u, seq))
+    for book, rows in groups.items():
+        n = len(rows)
+        kk = int((n * 0.01 + 0.5) // 1)
+        kk = 1 if n >= 100 and kk < 1 else kk
+        want += [(book or 0, seq) for _, seq in sorted(rows)[:kk]]
+    assert got == sorted(want)
