@@ -263,3 +263,17 @@ SELECT file_name, line_no, id,
     ELSE []::VARCHAR[] END AS changed_columns
 FROM g
 """
+
+
+def _strict_sql(feed: str, n: int, typed: list[tuple[str, str]]) -> str:
+    checks = " OR ".join(
+        [f"len(f) <> {n}", "list_contains(f, '')"]
+        + [f"({_sql_typed(name, kind, i).rsplit(' AS ', 1)[0]}) IS NULL" for i, (name, kind) in enumerate(typed) if kind != "str"]
+    )
+    return f"SELECT DISTINCT '{feed}' AS feed, file_name, line_no FROM ({_sql_fields(feed)}) WHERE {checks}"
+
+
+INGEST_QUARANTINE_KEYS_SQL = " UNION ALL ".join(
+    _strict_sql(feed, len(schema.fields), [(f.name, _kind(f.dataType)) for f in schema.fields])
+    for feed, (_, schema) in FEEDS.items()
+)

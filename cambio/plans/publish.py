@@ -83,7 +83,7 @@ def write_single_csv(spark: SparkSession, df: DataFrame, target: str) -> None:
     if fs.exists(target_path):
         raise FileExistsError(target)
     staging = f"{target}.staging-{uuid.uuid4().hex}"
-    header = spark.createDataFrame([(",".join(df.columns),)], "value string")
+    header = spark.range(1).select(F.lit(",".join(df.columns)).alias("value"))
     body = csv_lines(df).withColumn("_pos", F.monotonically_increasing_id())
     lines = header.select(F.lit(-1).cast("long").alias("_pos"), "value").unionByName(body)
     lines.repartition(1).sortWithinPartitions("_pos").select("value").write.option("lineSep", "\n").text(staging)

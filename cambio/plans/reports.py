@@ -8,6 +8,7 @@ unbounded answer (users without deposits) never passes through the driver.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,8 @@ from cambio.plans.publish import ensure_folder, register_table, write_single_csv
 from cambio.session import scratch_folder
 from cambio.sources.tables import LEDGER_TABLES, table_path
 
+REPORT_WRITERS = 4
+
 REPORT_FILES = [
     "first_query.csv",
     "users_with_no_deposits.csv",
@@ -78,11 +81,14 @@ def run_reports(spark: SparkSession, paths: dict[str, str], output: str, **param
         spark.read.parquet(paths[name]).createOrReplaceTempView(name)
     tables = {name: spark.table(name) for name in LEDGER_TABLES}
     ensure_folder(spark, output)
-    written = {}
-    for file_name, frame in report_frames(tables, **params).items():
-        target = f"{output.rstrip('/')}/{file_name}"
-        write_single_csv(spark, as_text(frame), target)
-        written[file_name] = target
+    written = {name: f"{output.rstrip('/')}/{name}" for name in REPORT_FILES}
+    frames = report_frames(tables, **params)
+    # The reports are independent Spark jobs; submitting them from a few
+    # threads lets the scheduler run them side by side.
+    with ThreadPoolExecutor(max_workers=REPORT_WRITERS) as pool:
+        futures = [pool.submit(write_single_csv, spark, as_text(frames[n]), written[n]) for n in REPORT_FILES]
+        for f in futures:
+            f.result()
     return written
 
 

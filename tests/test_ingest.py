@@ -127,3 +127,34 @@ def test_csv_files_round_trip_to_landed_lines(spark, scratch, medium):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_quarantine_keys_match_duckdb(spark, data_root, scale):
+    folder = f"{data_root}/{scale}"
+    got = ingest.ingest_quarantine(spark, folder).select("feed", "file_name", "line_no")
+    assert_same_rows(got, folder, ingest.INGEST_QUARANTINE_KEYS_SQL)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_merge_takes_batch_rows_and_keeps_single_versions(spark, data_root, scale):
+    """Ids in the batch take its last row; ids only published, with one version, keep it."""
+    from pyspark.sql import functions as F
+
+    folder = f"{data_root}/{scale}"
+    merged = ingest.merge_daily_deposits(spark, folder)
+    assert merged.where(F.col("id").isNotNull()).groupBy("id").count().where("count > 1").count() == 0
+    batch = ledger_csv.parse_feed(ingest.lines(spark, folder), "deposits", keep_position=True).where(
+        F.col("id").isNotNull() & F.col("event_timestamp").isNotNull()
+    )
+    last = batch.groupBy("id").agg(F.max_by(F.struct(*[c for c in batch.columns if c not in ("file_name", "line_no")]), F.struct("file_name", "line_no")).alias("r")).select("r.*")
+    want_batch = last.select(F.col("id").cast("long").alias("id"), "event_timestamp", "user_id", "amount", "currency", "tx_status")
+    got_batch = merged.join(want_batch.select("id"), "id", "left_semi")
+    assert sorted(map(tuple, got_batch.collect()), key=repr) == sorted(map(tuple, want_batch.collect()), key=repr)
+    published = spark.read.parquet(f"{folder}/deposits.parquet").where(F.col("id").isNotNull())
+    single = published.distinct().groupBy("id").count().where("count = 1").select("id")
+    kept = published.join(single, "id", "left_semi").join(want_batch.select("id"), "id", "left_anti").distinct()
+    got_kept = merged.join(kept.select("id"), "id", "left_semi")
+    assert sorted(map(tuple, got_kept.collect()), key=repr) == sorted(map(tuple, kept.collect()), key=repr)
+    nulls = spark.read.parquet(f"{folder}/deposits.parquet").where(F.col("id").isNull()).count()
+    assert merged.where(F.col("id").isNull()).count() == nulls
