@@ -161,45 +161,43 @@ GROUP BY 1, 2
 def user_activity_profile(
     users: DataFrame, deposits: DataFrame, withdrawals: DataFrame, user_events: DataFrame
 ) -> DataFrame:
-    """One row per normalised account in users with activity span, counts and currencies used."""
+    """One row per normalised account in users with activity span, counts and currencies used.
+
+    Each activity table is read in one grouped pass per account; the money
+    tables also carry the account's set of normalised currencies, which is
+    bounded by the small currency domain.
+    """
 
     def norm(df: DataFrame) -> DataFrame:
         return df.withColumn("user_id", normalized("user_id")).where(F.col("user_id").isNotNull())
 
+    def money(df: DataFrame, count_name: str, set_name: str) -> DataFrame:
+        return norm(df).groupBy("user_id").agg(
+            F.min("event_timestamp").alias(f"{set_name}_first"),
+            F.max("event_timestamp").alias(f"{set_name}_last"),
+            F.count(F.lit(1)).alias(count_name),
+            F.collect_set(normalized("currency")).alias(set_name),
+        )
+
     known = norm(users).select("user_id").distinct()
-    d, w, e = norm(deposits), norm(withdrawals), norm(user_events)
-    spans = (
-        d.select("user_id", "event_timestamp")
-        .unionByName(w.select("user_id", "event_timestamp"))
-        .unionByName(e.select("user_id", "event_timestamp"))
-        .groupBy("user_id")
-        .agg(F.min("event_timestamp").alias("first_seen"), F.max("event_timestamp").alias("last_seen"))
-    )
-    logins = (
-        e.where(normalized("event_name") == "login").groupBy("user_id").agg(F.count(F.lit(1)).alias("logins"))
-    )
-    dep = d.groupBy("user_id").agg(F.count(F.lit(1)).alias("deposits"))
-    wd = w.groupBy("user_id").agg(F.count(F.lit(1)).alias("withdrawals"))
-    cur = (
-        d.select("user_id", normalized("currency").alias("c"))
-        .unionByName(w.select("user_id", normalized("currency").alias("c")))
-        .where(F.col("c").isNotNull())
-        .distinct()
-        .groupBy("user_id")
-        .agg(F.count(F.lit(1)).alias("currencies"))
+    dep = money(deposits, "deposits", "_d")
+    wd = money(withdrawals, "withdrawals", "_w")
+    ev = norm(user_events).groupBy("user_id").agg(
+        F.min("event_timestamp").alias("_e_first"),
+        F.max("event_timestamp").alias("_e_last"),
+        F.count(F.when(normalized("event_name") == "login", 1)).alias("logins"),
     )
-    out = known
-    for part in (spans, logins, dep, wd, cur):
-        out = out.join(part, "user_id", "left")
+    out = known.join(dep, "user_id", "left").join(wd, "user_id", "left").join(ev, "user_id", "left")
+    empty = F.array().cast("array<string>")
     zero = F.lit(0).cast("long")
     return out.select(
         "user_id",
-        "first_seen",
-        "last_seen",
+        F.least("_d_first", "_w_first", "_e_first").alias("first_seen"),
+        F.greatest("_d_last", "_w_last", "_e_last").alias("last_seen"),
         F.coalesce("logins", zero).alias("logins"),
         F.coalesce("deposits", zero).alias("deposits"),
         F.coalesce("withdrawals", zero).alias("withdrawals"),
-        F.coalesce("currencies", zero).alias("currencies"),
+        F.size(F.array_union(F.coalesce("_d", empty), F.coalesce("_w", empty))).cast("long").alias("currencies"),
     )
 
 

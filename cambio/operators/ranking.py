@@ -70,3 +70,59 @@ def smallest_per_group(
     exact = rest.withColumn("_r", rank).where(F.col("_r") <= F.col("_k")).drop("_r")
     out_cols = rows.columns
     return sure.select(*out_cols).unionByName(picked.select(*out_cols)).unionByName(exact.select(*out_cols))
+
+
+def _middle_rank(ranked: DataFrame, keys: list[str], value: str, rank: str) -> DataFrame:
+    lo = F.floor((F.col("_n") + 1) / 2)
+    hi = F.ceil((F.col("_n") + 1) / 2)
+    return (
+        ranked.where((F.col(rank) == lo) | (F.col(rank) == hi))
+        .groupBy(*keys)
+        .agg(
+            F.avg(value).alias("median"),
+            F.first("_n").alias("ticks"),
+            F.count(F.lit(1)).alias("_found"),
+            F.first(F.when(lo == hi, 1).otherwise(2)).alias("_needed"),
+        )
+    )
+
+
+def exact_median(
+    rows: DataFrame,
+    keys: list[str],
+    value: str,
+    accuracy: int = ACCURACY,
+    half_width: float = HALF_WIDTH,
+) -> DataFrame:
+    """Exact median of ``value`` per group (mean of the middle two for an even count), with the count.
+
+    Rows below each group's window are only counted; the rows inside it are
+    ranked.  ``rows`` should be materialised, since it is read in several passes.
+    """
+    rows = rows.select(*keys, value).where(F.col(value).isNotNull())
+    bounds = rows.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.percentile_approx(value, [0.5 - half_width, 0.5 + half_width], accuracy).alias("_q"),
+    ).select(*keys, "_n", F.col("_q")[0].alias("_lo"), F.col("_q")[1].alias("_hi"))
+    b = _renamed(bounds, keys, "_b_")
+    placed = rows.join(b, _on(keys, "_b_")).drop(*[f"_b_{k}" for k in keys])
+    below = placed.groupBy(*keys).agg(F.count(F.when(F.col(value) < F.col("_lo"), 1)).alias("_below"))
+    inside = placed.where((F.col(value) >= F.col("_lo")) & (F.col(value) <= F.col("_hi")))
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(value))
+    ranked = (
+        inside.withColumn("_r", rank)
+        .join(_renamed(below, keys, "_b_"), _on(keys, "_b_"))
+        .withColumn("_rank", F.col("_r") + F.col("_below"))
+    )
+    middle = _middle_rank(ranked, keys, value, "_rank")
+    found = middle.where(F.col("_found") == F.col("_needed")).select(
+        *keys, "median", F.col("ticks").cast("long").alias("ticks")
+    )
+    # A group whose middle ranks fell outside its window is settled by
+    # ranking that group alone.
+    missed = bounds.join(_renamed(found.select(*keys), keys, "_f_"), _on(keys, "_f_"), "left_anti").select(*keys)
+    rest = rows.join(_renamed(missed, keys, "_m_"), _on(keys, "_m_"), "left_semi")
+    w = Window.partitionBy(*keys)
+    sorted_rest = rest.withColumn("_n", F.count(F.lit(1)).over(w)).withColumn("_r", F.row_number().over(w.orderBy(value)))
+    exact = _middle_rank(sorted_rest, keys, value, "_r").select(*keys, "median", F.col("ticks").cast("long").alias("ticks"))
+    return found.unionByName(exact)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cambio.functions.timeparts import MICROS_PER_HOUR, utc_day, utc_hour, utc_minute, utc_second
-from cambio.operators.ranking import smallest_per_group
+from cambio.operators.ranking import exact_median, smallest_per_group
 from cambio.operators.spreads import SPREADS_SQL_PREFIX
 from cambio.session import checkpoint_root
 
@@ -128,86 +128,10 @@ def spread_hourly_stats(spreads: DataFrame) -> DataFrame:
     )
 
 
-MEDIAN_ACCURACY = 10_000
-# Half-width of the quantile window around the median, in quantile units.  A
-# quantile summary of accuracy A misplaces a rank by at most n / A, so a window
-# of three times that always brackets the middle ranks.
-_MEDIAN_HALF_WIDTH = 3.0 / MEDIAN_ACCURACY
-
-
-def exact_median(
-    rows: DataFrame,
-    keys: list[str],
-    value: str,
-    accuracy: int = MEDIAN_ACCURACY,
-    half_width: float = _MEDIAN_HALF_WIDTH,
-) -> DataFrame:
-    """Exact median of ``value`` per group (mean of the middle two for an even count), with the count.
-
-    Two passes instead of one sort per group: bounded quantile summaries give
-    each group a value window that must hold its middle ranks; then every row
-    is only counted (below the window) or kept (inside it), and only the kept
-    rows, a small fraction of a large group, are ranked.
-    """
-    rows = materialized(rows.select(*keys, value).where(F.col(value).isNotNull()))
-    bounds = rows.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx(value, [0.5 - half_width, 0.5 + half_width], accuracy).alias("_q"),
-    ).select(*keys, "_n", F.col("_q")[0].alias("_lo"), F.col("_q")[1].alias("_hi"))
-    on = [F.col(k).eqNullSafe(F.col(f"_b_{k}")) for k in keys]
-    cond = on[0]
-    for c in on[1:]:
-        cond = cond & c
-    b = bounds.select(*[F.col(k).alias(f"_b_{k}") for k in keys], "_n", "_lo", "_hi")
-    placed = rows.join(b, cond).drop(*[f"_b_{k}" for k in keys])
-    below = placed.groupBy(*keys).agg(F.count(F.when(F.col(value) < F.col("_lo"), 1)).alias("_below"))
-    inside = placed.where((F.col(value) >= F.col("_lo")) & (F.col(value) <= F.col("_hi")))
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(value))
-    ranked = (
-        inside.withColumn("_r", rank)
-        .join(below.select(*[F.col(k).alias(f"_b_{k}") for k in keys], "_below"), cond)
-        .withColumn("_rank", F.col("_r") + F.col("_below"))
-    )
-    lo = F.floor((F.col("_n") + 1) / 2)
-    hi = F.ceil((F.col("_n") + 1) / 2)
-    middle = (
-        ranked.where((F.col("_rank") == lo) | (F.col("_rank") == hi))
-        .groupBy(*keys)
-        .agg(
-            F.avg(value).alias("median"),
-            F.first("_n").alias("ticks"),
-            F.count(F.lit(1)).alias("_found"),
-            F.first(F.when(lo == hi, 1).otherwise(2)).alias("_needed"),
-        )
-    )
-    found = middle.where(F.col("_found") == F.col("_needed")).select(
-        *keys, "median", F.col("ticks").cast("long").alias("ticks")
-    )
-    # A group whose middle ranks fell outside its window (the summaries'
-    # bound makes this not happen) is settled by sorting that group alone.
-    done = found.select(*[F.col(k).alias(f"_b_{k}") for k in keys])
-    missed = bounds.join(done, cond, "left_anti").select(*[F.col(k).alias(f"_b_{k}") for k in keys])
-    rest = rows.join(missed, cond, "left_semi")
-    return found.unionByName(_sorted_median(rest, keys, value))
-
-
-def _sorted_median(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
-    w = Window.partitionBy(*keys)
-    ranked = rows.withColumn("_n", F.count(F.lit(1)).over(w)).withColumn("_r", F.row_number().over(w.orderBy(value)))
-    lo = F.floor((F.col("_n") + 1) / 2)
-    hi = F.ceil((F.col("_n") + 1) / 2)
-    return (
-        ranked.where((F.col("_r") == lo) | (F.col("_r") == hi))
-        .groupBy(*keys)
-        .agg(F.avg(value).alias("median"), F.first("_n").alias("ticks"))
-        .select(*keys, "median", F.col("ticks").cast("long").alias("ticks"))
-    )
-
-
 def spread_daily_median(spreads: DataFrame) -> DataFrame:
     """Exact median spread per book and UTC day."""
     keyed = spreads.select("book", utc_day("orderbook_timestamp").alias("day"), "spread")
-    return exact_median(keyed, ["book", "day"], "spread")
+    return exact_median(materialized(keyed), ["book", "day"], "spread")
 
 
 APPROX_ACCURACY = 10_000

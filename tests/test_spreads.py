@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cambio.functions.timeparts import iso_text
 from cambio.operators import spreads as sp
 from cambio.operators import timeseries as ts
+from cambio.operators.ranking import exact_median
 from tests.frames import FRAME_SCHEMA, level, orders, rows
 
 
@@ -156,7 +157,7 @@ def test_exact_median_against_brute_force(spark):
             v = rng.choice([rng.gauss(0, 1), rng.choice([0.0, 1.0, -3.5]), rng.paretovariate(1.2)])
             data.append((None if g == 0 else f"b{g % 7}", g, float(v)))
     df = spark.createDataFrame(data, "book string, day int, spread double")
-    got = {(r.book, r.day): (r.median, r.ticks) for r in ts.exact_median(df, ["book", "day"], "spread").collect()}
+    got = {(r.book, r.day): (r.median, r.ticks) for r in exact_median(df, ["book", "day"], "spread").collect()}
     groups = {}
     for book, day, v in data:
         groups.setdefault((book, day), []).append(v)
@@ -174,7 +175,7 @@ def test_exact_median_falls_back_when_a_window_misses(spark):
     rng = random.Random(11)
     data = [(f"b{g}", 0, rng.random()) for g in range(6) for _ in range(rng.choice([4, 50, 3000]))]
     df = spark.createDataFrame(data, "book string, day int, spread double")
-    got = {r.book: r.median for r in ts.exact_median(df, ["book", "day"], "spread", accuracy=10, half_width=0.0).collect()}
+    got = {r.book: r.median for r in exact_median(df, ["book", "day"], "spread", accuracy=10, half_width=0.0).collect()}
     groups = {}
     for book, _, v in data:
         groups.setdefault(book, []).append(v)
