@@ -1,4 +1,8 @@
-"""Parsing of the daily CSV drop."""
+"""Parsing of the daily CSV drop.
+
+The hand-written CSV lines below, including the deliberately broken ones, are
+made up for the tests.
+"""
 
 from __future__ import annotations
 

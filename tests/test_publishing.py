@@ -1,4 +1,7 @@
-"""Reconciling a daily batch with published tables, and the report and catalog jobs."""
+"""Reconciling a daily batch with published tables, and the report and catalog jobs.
+
+The hand-built transactions and accounts are made up for the tests.
+"""
 
 from __future__ import annotations
 
