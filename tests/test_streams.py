@@ -160,3 +160,43 @@ def test_streaming_feed_dedupe_equals_batch_and_survives_restart(spark, scratch,
         jobs.start_feed_dedupe(_stream(spark, f"{base}/in", frames.schema), f"{base}/out", f"{base}/ck", trigger=None).awaitTermination()
     got = spark.read.parquet(f"{base}/out")
     assert bag(got.collect()) == bag(feed_health.dedupe_messages(frames).collect())
+
+
+def test_aggregates_restart_without_double_counting(spark, scratch, medium):
+    frames = read_table(spark, medium, "book_messages")
+    deposits = read_table(spark, medium, "deposits")
+    base = _fresh(scratch, "agg-restart")
+    _land(frames, f"{base}/frames-all", 3)
+    _land(deposits, f"{base}/deposits-all", 3)
+    os.makedirs(f"{base}/frames")
+    os.makedirs(f"{base}/deposits")
+    for i in range(3):
+        # one more landing arrives before each run; every run restarts from the same checkpoint
+        os.rename(f"{base}/frames-all/landing-{i}", f"{base}/frames/landing-{i}")
+        os.rename(f"{base}/deposits-all/landing-{i}", f"{base}/deposits/landing-{i}")
+        jobs.start_minute_bars(_stream(spark, f"{base}/frames", frames.schema), f"{base}/bars", f"{base}/ck1", trigger=None).awaitTermination()
+        jobs.start_daily_deposit_totals(_stream(spark, f"{base}/deposits", deposits.schema), f"{base}/totals", f"{base}/ck2", trigger=None).awaitTermination()
+    bars = jobs.current_versions(spark, f"{base}/bars", ["book", "minute"]).select(
+        "book", "minute", "open", "high", "low", "close", "ticks"
+    )
+    assert bag(bars.collect()) == bag(ts.spread_minute_bars(feed.spread_rows(spark, medium)).collect())
+    totals = jobs.current_versions(spark, f"{base}/totals", ["day", "currency"]).select(
+        "day", "currency", "total_deposited_amount", "deposits"
+    )
+    assert bag(totals.collect()) == bag(ledger_daily.daily_deposit_totals(deposits).collect())
+
+
+def test_spread_job_keeps_only_listed_books(spark, scratch):
+    values = [
+        orders(book="btc_mxn", bids=[level(90.0)], asks=[level(100.0)]),
+        orders(book="BTC_MXN", bids=[level(90.0)], asks=[level(100.0)]),
+        orders(book="eth_mxn", bids=[level(90.0)], asks=[level(100.0)]),
+    ]
+    df = spark.createDataFrame(rows(values), FRAME_SCHEMA)
+    base = _fresh(scratch, "books")
+    df.coalesce(1).write.parquet(f"{base}/in/a")
+    jobs.start_spread_job(
+        _stream(spark, f"{base}/in", df.schema), f"{base}/archive", f"{base}/rejects", f"{base}/rows",
+        f"{base}/ck", books=["btc_mxn"], trigger=None,
+    ).awaitTermination()
+    assert [r.book for r in spark.read.parquet(f"{base}/rows").collect()] == ["btc_mxn"]
