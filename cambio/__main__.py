@@ -4,6 +4,11 @@
     reports  answer the eight ledger questions and write one CSV file each
     spread   run the streaming spread job over landed frames
     backfill rebuild the spread archive from landed frames, filed by event hour
+    board    keep the latest spread per book from landed frames
+    bars     keep one-minute spread bars from landed frames
+    dedupe   write the landed feed without replays and re-sent copies
+    totals   keep exact deposit totals per day and currency from a deposits stream
+    loader   load deposit CSV files as they land, each line once
 
 The master, executors and ``spark.checkpoint.dir`` come from the submitting
 command; every date, account, currency and threshold is an argument.
@@ -65,6 +70,22 @@ def _parser() -> argparse.ArgumentParser:
     b = sub.add_parser("backfill", help="rebuild the archive from landed frames by event hour")
     b.add_argument("--source", required=True, help="landed frames in Parquet")
     b.add_argument("--archive", required=True)
+
+    for name, help_text in (
+        ("board", "latest spread per book"),
+        ("bars", "one-minute spread bars"),
+        ("dedupe", "landed feed without replays and re-sent copies"),
+        ("totals", "deposit totals per day and currency"),
+        ("loader", "deposit CSV lines as they land"),
+    ):
+        j = sub.add_parser(name, help=help_text)
+        j.add_argument("--source", required=True, help="folder the stream reads (Parquet)")
+        j.add_argument("--output", required=True)
+        j.add_argument("--checkpoint", required=True)
+        j.add_argument("--trigger", default="1 minute", help="processing-time interval, or 'once' to drain and stop")
+        if name == "loader":
+            j.add_argument("--strict", action="store_true")
+            j.add_argument("--quarantine")
     return p
 
 
@@ -96,6 +117,20 @@ def main(argv: list[str] | None = None) -> None:
         query.awaitTermination()
     elif args.job == "backfill":
         spread_archive.backfill(spark.read.parquet(args.source), args.archive)
+    else:
+        trigger = None if args.trigger == "once" else args.trigger
+        # The stream takes its schema from the files already landed.
+        source = spark.readStream.schema(spark.read.parquet(args.source).schema).parquet(args.source)
+        start = {
+            "board": lambda: jobs.start_latest_quote_board(source, args.output, args.checkpoint, trigger),
+            "bars": lambda: jobs.start_minute_bars(source, args.output, args.checkpoint, trigger),
+            "dedupe": lambda: jobs.start_feed_dedupe(source, args.output, args.checkpoint, trigger),
+            "totals": lambda: jobs.start_daily_deposit_totals(source, args.output, args.checkpoint, trigger),
+            "loader": lambda: jobs.start_deposit_loader(
+                source, args.output, args.checkpoint, args.quarantine, args.strict, trigger
+            ),
+        }[args.job]
+        start().awaitTermination()
 
 
 if __name__ == "__main__":

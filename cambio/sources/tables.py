@@ -38,6 +38,16 @@ WITHDRAWALS = _schema(WITHDRAWALS_COLUMNS)
 USER_EVENTS = _schema(USER_EVENTS_COLUMNS)
 USERS = _schema(USERS_COLUMNS)
 
+# The daily CSV drop, one row per physical line.
+LEDGER_LINES = T.StructType(
+    [
+        T.StructField("feed", T.StringType()),
+        T.StructField("file_name", T.StringType()),
+        T.StructField("line_no", T.LongType()),
+        T.StructField("line", T.StringType()),
+    ]
+)
+
 # Feed name in the daily drop -> (published table, typed schema).
 FEEDS = {
     "deposits": ("deposits", DEPOSITS),
