@@ -131,22 +131,27 @@ def _orders_with_payload(frames: DataFrame) -> DataFrame:
 
 
 def book_levels_flat(frames: DataFrame) -> DataFrame:
-    """Every price level of every distinct orders frame, one row per level and side."""
+    """Every price level of every distinct orders frame, one row per level and side.
+
+    Both sides are tagged and concatenated into one array per frame and
+    exploded once, so each frame is decoded a single time.
+    """
     orders = _orders_with_payload(frames)
 
-    def side(name: str, array: str) -> DataFrame:
-        return orders.select(
-            "seq", "book", "sent", F.lit(name).alias("side"), F.posexplode(f"payload.{array}").alias("position", "l")
+    def tagged(side: str, array: str) -> Column:
+        arr = F.coalesce(F.col(f"payload.{array}"), F.array())
+        return F.transform(
+            arr, lambda level, i: F.struct(F.lit(side).alias("side"), i.alias("position"), level.alias("l"))
         )
 
-    levels = side("bid", "bids").unionByName(side("ask", "asks"))
+    levels = orders.select("seq", "book", "sent", F.explode(F.concat(tagged("bid", "bids"), tagged("ask", "asks"))).alias("e"))
     return levels.select(
         "seq",
         "book",
         "sent",
-        "side",
-        F.col("position").cast("int").alias("position"),
-        *[F.col(f"l.{f}").alias(f) for f in ("o", "r", "a", "v", "t", "d", "s")],
+        F.col("e.side").alias("side"),
+        F.col("e.position").cast("int").alias("position"),
+        *[F.col(f"e.l.{f}").alias(f) for f in ("o", "r", "a", "v", "t", "d", "s")],
     ).distinct()
 
 
