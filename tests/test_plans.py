@@ -38,9 +38,12 @@ def test_day_filters_reach_the_scan(spark, small):
     assert "ReadSchema: struct<event_timestamp:timestamp,user_id:string>" in plan
 
 
-def test_frames_are_parsed_once(spark, small):
-    for query in (feed.spread_rows, feed.decode_messages, feed.top_of_book_by_rate, feed.book_levels_flat):
-        assert _plan(query(spark, small)).count("from_json(") == 1
+FEED_QUERIES = [q for q in QUERIES if q[1].__module__ == feed.__name__]
+
+
+@pytest.mark.parametrize("name, query", FEED_QUERIES, ids=[q[0] for q in FEED_QUERIES])
+def test_frames_are_parsed_at_most_once(spark, small, name, query):
+    assert _plan(query(spark, small)).count("from_json(") <= 1
 
 
 def test_top_k_is_limited_before_the_shuffle(spark, small):
