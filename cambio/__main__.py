@@ -66,6 +66,7 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--checkpoint", required=True)
     s.add_argument("--books", nargs="*", help="keep only these books (exact names)")
     s.add_argument("--trigger", default=jobs.FLUSH_EVERY, help="processing-time interval, or 'once' to drain and stop")
+    s.add_argument("--dedupe-horizon", default=jobs.DEDUPE_HORIZON, help="how long landed offsets are remembered")
 
     b = sub.add_parser("backfill", help="rebuild the archive from landed frames by event hour")
     b.add_argument("--source", required=True, help="landed frames in Parquet")
@@ -112,7 +113,14 @@ def main(argv: list[str] | None = None) -> None:
         frames = spark.readStream.schema(FRAME_SCHEMA).parquet(args.source)
         trigger = None if args.trigger == "once" else args.trigger
         query = jobs.start_spread_job(
-            frames, args.archive, args.rejects, args.rows, args.checkpoint, books=args.books or None, trigger=trigger
+            frames,
+            args.archive,
+            args.rejects,
+            args.rows,
+            args.checkpoint,
+            books=args.books or None,
+            trigger=trigger,
+            dedupe_horizon=args.dedupe_horizon,
         )
         query.awaitTermination()
     elif args.job == "backfill":
