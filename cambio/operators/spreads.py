@@ -328,7 +328,7 @@ SELECT *, CASE WHEN bid_amount + ask_amount <> 0
 FROM g
 """
 
-_TOP_SQL = """
+TOP_SQL = """
 q AS (SELECT * FROM m WHERE type = 'orders' AND sent IS NOT NULL),
 lq AS (
   SELECT seq, 'bid' AS side, i,
@@ -351,11 +351,11 @@ top AS (
          coalesce(bid0 = best_bid AND ask0 = best_ask, false) AS first_is_best
   FROM q JOIN b USING (seq) WHERE best_bid IS NOT NULL AND best_ask IS NOT NULL)"""
 
-TOP_OF_BOOK_BY_RATE_SQL = "WITH " + FRAMES_SQL + "," + _TOP_SQL + """
+TOP_OF_BOOK_BY_RATE_SQL = "WITH " + FRAMES_SQL + "," + TOP_SQL + """
 SELECT * FROM top
 """
 
-CROSSED_BOOK_MESSAGES_SQL = "WITH " + FRAMES_SQL + "," + _TOP_SQL + """
+CROSSED_BOOK_MESSAGES_SQL = "WITH " + FRAMES_SQL + "," + TOP_SQL + """
 SELECT seq, orderbook_timestamp, book, best_bid, best_ask, best_bid = best_ask AS locked
 FROM top WHERE best_bid >= best_ask
 """

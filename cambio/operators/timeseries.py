@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cambio.functions.timeparts import MICROS_PER_HOUR, utc_day, utc_hour, utc_minute, utc_second
 from cambio.operators.ranking import exact_median, smallest_per_group
-from cambio.operators.spreads import SPREADS_SQL_PREFIX
+from cambio.operators.spreads import FRAMES_SQL, SPREADS_SQL_PREFIX, TOP_SQL
 from cambio.session import checkpoint_root
 
 SECONDS_PER_DAY = 86_400
@@ -301,3 +301,16 @@ LATEST_QUOTE_PER_BOOK_SQL = SPREADS_SQL_PREFIX + """
 r AS (SELECT *, row_number() OVER (PARTITION BY book ORDER BY orderbook_timestamp DESC, seq DESC) AS rn FROM spreads_v)
 SELECT book, orderbook_timestamp, seq, ask, bid, spread FROM r WHERE rn = 1
 """
+
+MID_PRICE_PER_SECOND_SQL = "WITH " + FRAMES_SQL + "," + TOP_SQL + """,
+ranked AS (
+  SELECT book, date_trunc('second', orderbook_timestamp) AS second, best_bid, best_ask, mid,
+         row_number() OVER (PARTITION BY book, date_trunc('second', orderbook_timestamp)
+                            ORDER BY orderbook_timestamp DESC, seq DESC) AS rn
+  FROM top),
+latest AS (SELECT coalesce(book, '<null>') AS k, book, second, best_bid, best_ask, mid FROM ranked WHERE rn = 1),
+span AS (SELECT k, book, min(second) AS lo, max(second) AS hi FROM latest GROUP BY k, book),
+grid AS (SELECT k, book, unnest(generate_series(lo, hi, INTERVAL 1 SECOND)) AS second FROM span)
+SELECT g.book, g.second, l.best_bid, l.best_ask, l.mid, l.second <> g.second AS is_filled
+FROM grid g ASOF JOIN latest l ON g.k = l.k AND g.second >= l.second
+"""

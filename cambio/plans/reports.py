@@ -16,6 +16,16 @@ from pyspark.sql import types as T
 
 from cambio.functions.timeparts import utc_text
 from cambio.operators import ledger_reports as reports
+from cambio.operators.ledger_reports import (
+    ACTIVE_USERS_SQL,
+    CURRENCIES_DEPOSITED_SQL,
+    CURRENCIES_WITHDRAWN_SQL,
+    FREQUENT_DEPOSITORS_SQL,
+    LAST_LOGIN_SQL,
+    LOGIN_COUNT_SQL,
+    TOTAL_DEPOSITED_SQL,
+    USERS_WITHOUT_DEPOSITS_SQL,
+)
 from cambio.plans.publish import ensure_folder, register_table, write_single_csv
 from cambio.session import scratch_folder
 from cambio.sources.tables import LEDGER_TABLES, table_path
@@ -133,3 +143,24 @@ UNION ALL SELECT 'withdrawals', count(*) FROM withdrawals
 UNION ALL SELECT 'user_events', count(*) FROM user_events
 UNION ALL SELECT 'users', count(*) FROM users
 """
+
+
+def _ts_text_sql(col: str) -> str:
+    return (
+        f"strftime({col}, '%Y-%m-%d %H:%M:%S') || CASE WHEN microsecond({col}) % 1000000 = 0 THEN '' "
+        f"ELSE '.' || lpad(CAST(microsecond({col}) % 1000000 AS VARCHAR), 6, '0') END"
+    )
+
+
+RUN_LEDGER_REPORTS_SQL = f"""
+SELECT 'first_query.csv' AS file_name, CAST(qty AS VARCHAR) AS line FROM ({ACTIVE_USERS_SQL})
+UNION ALL SELECT 'users_with_no_deposits.csv', coalesce(user_id, '') FROM ({USERS_WITHOUT_DEPOSITS_SQL})
+UNION ALL SELECT 'user_with_more_than_five_deposits.csv', coalesce(user_id, '') FROM ({FREQUENT_DEPOSITORS_SQL})
+UNION ALL SELECT 'user_last_login.csv', coalesce(user_id, '') || ',' || coalesce({_ts_text_sql("timezone('UTC', last_login_date)")}, '')
+  FROM ({LAST_LOGIN_SQL})
+UNION ALL SELECT 'user_login_between_dates.csv', CAST(qty AS VARCHAR) FROM ({LOGIN_COUNT_SQL})
+UNION ALL SELECT 'number_of_unique_currencies_deposited_on_a_given_day.csv', CAST(qty AS VARCHAR) FROM ({CURRENCIES_DEPOSITED_SQL})
+UNION ALL SELECT 'number_of_unique_currencies_withdrew_on_a_given_day.csv', CAST(qty AS VARCHAR) FROM ({CURRENCIES_WITHDRAWN_SQL})
+UNION ALL SELECT 'total_amount_one_currency_one_day.csv', coalesce(CAST(total_deposited_amount AS VARCHAR), '')
+  FROM ({TOTAL_DEPOSITED_SQL})
+"""

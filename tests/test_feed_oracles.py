@@ -31,6 +31,7 @@ CASES = [
     (feed.spread_hourly_stats, ts.SPREAD_HOURLY_STATS_SQL),
     (feed.spread_daily_median, ts.SPREAD_DAILY_MEDIAN_SQL),
     (feed.feed_gap_report, ts.FEED_GAP_REPORT_SQL),
+    (feed.mid_price_per_second, ts.MID_PRICE_PER_SECOND_SQL),
 ]
 
 
