@@ -162,3 +162,17 @@ def test_merge_takes_batch_rows_and_keeps_single_versions(spark, data_root, scal
     assert sorted(map(tuple, got_kept.collect()), key=repr) == sorted(map(tuple, kept.collect()), key=repr)
     nulls = spark.read.parquet(f"{folder}/deposits.parquet").where(F.col("id").isNull()).count()
     assert merged.where(F.col("id").isNull()).count() == nulls
+
+
+def test_crlf_files_keep_their_carriage_returns_until_parsing(spark, scratch):
+    import os
+    import uuid
+
+    folder = os.path.join(scratch, f"crlf-{uuid.uuid4().hex[:8]}")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "users_20210701.csv"), "w", newline="") as fh:
+        fh.write("user_id\r\nabc\r\n\r\n DEF \r\n")
+    lines = ledger_csv.landed_lines(spark, folder, "users")
+    audit = ledger_csv.file_audit(lines).first()
+    assert audit.crlf and audit.header_ok and audit.data_lines == 2 and audit.deliveries == 1
+    assert sorted(r.user_id for r in ledger_csv.parse_feed(lines, "users").collect()) == [" DEF ", "abc"]
