@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cambio.functions.ids import is_complete, normalized
-from cambio.functions.timeparts import utc_day, utc_month
+from cambio.functions.timeparts import iso_weekday, utc_day, utc_hour_of_day, utc_month
 
 # Bucket count of the HyperLogLog sketches (2^12); small days are kept exactly
 # in the sketch's list mode, and large ones have about 1.6% standard error.
@@ -280,8 +280,6 @@ SELECT month, interface, withdrawals, withdrawals / sum(withdrawals) OVER (PARTI
 
 def hourly_login_histogram(user_events: DataFrame) -> DataFrame:
     """Logins and distinct users per UTC weekday (1 = Monday) and hour of day."""
-    from cambio.functions.timeparts import iso_weekday, utc_hour_of_day
-
     logins = user_events.where(
         (normalized("event_name") == "login") & F.col("event_timestamp").isNotNull()
     )
