@@ -80,6 +80,17 @@ def report_frames(
     return dict(zip(REPORT_FILES, frames))
 
 
+def register_views(spark: SparkSession, paths: dict[str, str]) -> dict[str, DataFrame]:
+    """Registers each published dataset as a session view under its name, for SQL over the ledger.
+
+    ``paths`` maps deposits, withdrawals, user_events and users to their
+    locations; ``spark.sql`` can then query them by name.
+    """
+    for name in LEDGER_TABLES:
+        spark.read.parquet(paths[name]).createOrReplaceTempView(name)
+    return {name: spark.table(name) for name in LEDGER_TABLES}
+
+
 def run_reports(spark: SparkSession, paths: dict[str, str], output: str, **params) -> dict[str, str]:
     """Reads the published datasets by path, registers them by name and writes the eight reports.
 
@@ -87,9 +98,7 @@ def run_reports(spark: SparkSession, paths: dict[str, str], output: str, **param
     location.  The output folder is created when missing.  Returns the written
     file of each report.
     """
-    for name in LEDGER_TABLES:
-        spark.read.parquet(paths[name]).createOrReplaceTempView(name)
-    tables = {name: spark.table(name) for name in LEDGER_TABLES}
+    tables = register_views(spark, paths)
     ensure_folder(spark, output)
     written = {name: f"{output.rstrip('/')}/{name}" for name in REPORT_FILES}
     frames = report_frames(tables, **params)
