@@ -121,4 +121,4 @@ def test_views_answer_sql_by_name(spark, medium):
     paths = {n: f"{medium}/{n}.parquet" for n in ("deposits", "withdrawals", "user_events", "users")}
     reports.register_views(spark, paths)
     n = spark.sql("SELECT count(*) AS n FROM deposits WHERE event_timestamp < :end", args={"end": dt.datetime(2021, 1, 1)}).first().n
-    assert n == spark.read.parquet(paths["deposits"]).where(f"event_timestamp < timestamp'2021-01-01'").count()
+    assert n == spark.read.parquet(paths["deposits"]).where("event_timestamp < timestamp'2021-01-01'").count()
