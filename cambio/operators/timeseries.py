@@ -21,9 +21,14 @@ from cambio.session import checkpoint_root
 SECONDS_PER_DAY = 86_400
 
 
-def latest_per_second(rows: DataFrame, ts: str, values: list[str], tie: str = "seq") -> DataFrame:
-    """The values of the latest row in each (book, whole UTC second), ties to the greatest ``tie``."""
-    latest = F.max_by(F.struct(*values), F.struct(F.col(ts), F.col(tie)))
+def latest_per_second(rows: DataFrame, ts: str, values: list[str], tie: str | list[str] = "seq") -> DataFrame:
+    """The values of the latest row in each (book, whole UTC second), ties to the greatest ``tie``.
+
+    ``tie`` is a column, or a list of columns compared in order; archive rows,
+    which carry no source offset, break ties by ``["ask", "bid"]``.
+    """
+    ties = [tie] if isinstance(tie, str) else list(tie)
+    latest = F.max_by(F.struct(*values), F.struct(F.col(ts), *[F.col(t) for t in ties]))
     return (
         rows.groupBy("book", utc_second(ts).alias("second"))
         .agg(latest.alias("_v"))
@@ -32,8 +37,13 @@ def latest_per_second(rows: DataFrame, ts: str, values: list[str], tie: str = "s
 
 
 def latest_spread_per_second(spreads: DataFrame) -> DataFrame:
-    """The spread row with the greatest timestamp (then seq) in each (book, second)."""
-    return latest_per_second(spreads, "orderbook_timestamp", ["ask", "bid", "spread"])
+    """The spread row with the greatest timestamp (then seq) in each (book, second).
+
+    Rows read back from the archive have no seq; their ties go to the greater
+    (ask, bid).
+    """
+    tie = "seq" if "seq" in spreads.columns else ["ask", "bid"]
+    return latest_per_second(spreads, "orderbook_timestamp", ["ask", "bid", "spread"], tie)
 
 
 def materialized(df: DataFrame) -> DataFrame:

@@ -102,6 +102,16 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return fs.getFileStatus(hpath).isDirectory()
 
 
+def existing(spark: SparkSession, paths: list[str]) -> list[str]:
+    """The given paths that exist."""
+    out = []
+    for path in paths:
+        fs, hpath = _fs(spark, path)
+        if fs.exists(hpath):
+            out.append(path)
+    return out
+
+
 def ensure_folder(spark: SparkSession, folder: str) -> None:
     fs, path = _fs(spark, folder)
     fs.mkdirs(path)

@@ -200,3 +200,25 @@ def test_spread_job_keeps_only_listed_books(spark, scratch):
         f"{base}/ck", books=["btc_mxn"], trigger=None,
     ).awaitTermination()
     assert [r.book for r in spark.read.parquet(f"{base}/rows").collect()] == ["btc_mxn"]
+
+
+def test_flush_file_scan_lists_only_the_period_hours(spark, scratch):
+    base = _fresh(scratch, "flush-layout")
+    header = "orderbook_timestamp,book,ask,bid,spread\n"
+    files = {
+        "2023/10/14/23/a.csv": "2023-10-14T23:59:59.500000+00:00,btc_mxn,100.0,90.0,10.0\n",
+        # an event of 03:59:59 filed by a flush three hours later
+        "2023/10/15/06/b.csv": "2023-10-15T03:59:59+00:00,btc_mxn,100.0,80.0,20.0\n2023-10-15T06:01:00+00:00,btc_mxn,100.0,70.0,30.0\n",
+        "2023/10/15/09/c.csv": "2023-10-15T09:00:00+00:00,btc_mxn,100.0,60.0,40.0\n",
+    }
+    for rel, body in files.items():
+        os.makedirs(os.path.dirname(f"{base}/{rel}"), exist_ok=True)
+        with open(f"{base}/{rel}", "w") as fh:
+            fh.write(header + body)
+    start = dt.datetime(2023, 10, 15, 3, tzinfo=dt.timezone.utc)
+    end = dt.datetime(2023, 10, 15, 4, tzinfo=dt.timezone.utc)
+    assert spread_archive.flush_files_scan(spark, base, start, end).count() == 0
+    got = spread_archive.flush_files_scan(spark, base, start, end, max_delay=dt.timedelta(hours=3))
+    assert [r.spread for r in got.collect()] == [20.0]
+    per_second = ts.latest_spread_per_second(spread_archive.flush_files_scan(spark, base, start - dt.timedelta(hours=4), end + dt.timedelta(hours=6)))
+    assert per_second.count() == 4
