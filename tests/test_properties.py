@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import re
-from decimal import ROUND_HALF_UP, Decimal
+from decimal import ROUND_HALF_UP, Context, Decimal
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -60,7 +60,7 @@ def _split(line: str) -> list[str]:
 def _amount(f: str):
     if not _AMOUNT.match(f) or len(f.lstrip("-").lstrip("0").split(".")[0]) > 20:
         return None
-    return Decimal(f).quantize(Decimal("1E-18"), rounding=ROUND_HALF_UP)
+    return Decimal(f).quantize(Decimal("1E-18"), rounding=ROUND_HALF_UP, context=Context(prec=80))
 
 
 def _id(f: str):
