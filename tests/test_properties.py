@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 import re
 from decimal import ROUND_HALF_UP, Context, Decimal
 
@@ -87,3 +88,35 @@ def test_deposit_lines_match_python(spark, lines):
         assert row.id == (_id(fields[0]) if fields[0] is not None else None)
         assert row.amount == (_amount(fields[3]) if fields[3] is not None else None)
         assert (row.user_id, row.currency, row.tx_status) == (fields[2], fields[4], fields[5])
+
+
+@settings(max_examples=3, deadline=None)
+@given(parts=st.integers(min_value=1, max_value=5), seed=st.integers(min_value=0, max_value=1000))
+def test_streaming_totals_equal_batch_for_any_split(spark, scratch, small, parts, seed):
+    import os
+    import uuid
+
+    from pyspark.sql import functions as F
+
+    from cambio.operators import ledger_daily
+    from cambio.sources.tables import read_table
+    from cambio.streaming import jobs
+    from tests.oracle import bag
+
+    deposits = read_table(spark, small, "deposits")
+    base = os.path.join(scratch, f"split-{uuid.uuid4().hex[:8]}")
+    # landings arrive in a random order, so late rows for old days come last
+    order = list(range(parts))
+    random.Random(seed).shuffle(order)
+    for n, i in enumerate(order):
+        part = deposits.where(F.pmod(F.xxhash64(F.lit(seed), *deposits.columns), F.lit(parts)) == i)
+        part.coalesce(1).write.parquet(f"{base}/in/landing-{n:02d}")
+    stream = (
+        spark.readStream.schema(deposits.schema).option("maxFilesPerTrigger", 1)
+        .option("recursiveFileLookup", True).parquet(f"{base}/in")
+    )
+    jobs.start_daily_deposit_totals(stream, f"{base}/totals", f"{base}/ck", trigger=None).awaitTermination()
+    got = jobs.current_versions(spark, f"{base}/totals", ["day", "currency"]).select(
+        "day", "currency", "total_deposited_amount", "deposits"
+    )
+    assert bag(got.collect()) == bag(ledger_daily.daily_deposit_totals(deposits).collect())
