@@ -67,6 +67,7 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--books", nargs="*", help="keep only these books (exact names)")
     s.add_argument("--trigger", default=jobs.FLUSH_EVERY, help="processing-time interval, or 'once' to drain and stop")
     s.add_argument("--dedupe-horizon", default=jobs.DEDUPE_HORIZON, help="how long landed offsets are remembered")
+    s.add_argument("--folders-by", choices=["batch_time", "event_time"], default="batch_time")
 
     b = sub.add_parser("backfill", help="rebuild the archive from landed frames by event hour")
     b.add_argument("--source", required=True, help="landed frames in Parquet")
@@ -121,6 +122,7 @@ def main(argv: list[str] | None = None) -> None:
             books=args.books or None,
             trigger=trigger,
             dedupe_horizon=args.dedupe_horizon,
+            folders_by=args.folders_by,
         )
         query.awaitTermination()
     elif args.job == "backfill":

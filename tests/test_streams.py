@@ -222,3 +222,21 @@ def test_flush_file_scan_lists_only_the_period_hours(spark, scratch):
     assert [r.spread for r in got.collect()] == [20.0]
     per_second = ts.latest_spread_per_second(spread_archive.flush_files_scan(spark, base, start - dt.timedelta(hours=4), end + dt.timedelta(hours=6)))
     assert per_second.count() == 4
+
+
+def test_event_time_folders_need_no_delay_bound(spark, scratch, medium):
+    frames = read_table(spark, medium, "book_messages")
+    base = _fresh(scratch, "event-folders")
+    _land(frames, f"{base}/in", 2)
+    for _ in range(2):  # a restart replays nothing and duplicates nothing
+        jobs.start_spread_job(
+            _stream(spark, f"{base}/in", frames.schema), f"{base}/archive", f"{base}/rejects", f"{base}/rows",
+            f"{base}/ck", trigger=None, folders_by="event_time",
+        ).awaitTermination()
+    start = dt.datetime(2023, 10, 15, 1, tzinfo=dt.timezone.utc)
+    end = dt.datetime(2023, 10, 15, 2, tzinfo=dt.timezone.utc)
+    got = spread_archive.period_scan(spark, f"{base}/archive", start, end, max_delay=dt.timedelta(0))
+    want = feed.spread_rows(spark, medium).where(
+        (F.col("orderbook_timestamp") >= F.lit(start)) & (F.col("orderbook_timestamp") < F.lit(end))
+    ).select("orderbook_timestamp", "book", "ask", "bid", "spread")
+    assert bag(got.collect()) == bag(want.collect())
