@@ -226,7 +226,7 @@ SELECT any_value(feed) AS feed, file_name,
       WHEN 'events' THEN 'id,event_timestamp,user_id,event_name'
       WHEN 'users' THEN 'user_id' END) FILTER (WHERE line_no = 1), false) AS header_ok,
   count(*) FILTER (WHERE line_no = 1) AS deliveries,
-  count(DISTINCT line_no) FILTER (WHERE line_no > 1 AND trim(t) <> '') AS data_lines,
+  count(DISTINCT line_no) FILTER (WHERE line_no > 1 AND t <> '') AS data_lines,
   bool_or(cr) AS crlf
 FROM l GROUP BY file_name
 """

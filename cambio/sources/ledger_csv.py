@@ -160,7 +160,9 @@ def file_audit(ledger_lines: DataFrame) -> DataFrame:
             F.lit(False),
         ).alias("header_ok"),
         F.count(F.when(F.col("line_no") == 1, 1)).alias("deliveries"),
-        F.count_distinct(F.when((F.col("line_no") > 1) & (F.trim(F.col("text")) != ""), F.col("line_no"))).alias(
+        # A data line is one the parser keeps: past line 1 and not empty once
+        # a final carriage return is dropped.
+        F.count_distinct(F.when((F.col("line_no") > 1) & (F.col("text") != ""), F.col("line_no"))).alias(
             "data_lines"
         ),
         F.coalesce(F.max("cr"), F.lit(False)).alias("crlf"),
