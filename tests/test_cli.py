@@ -31,3 +31,17 @@ def test_ingest_and_reports_jobs(spark, scratch, medium):
         ]
     )
     assert len([f for f in os.listdir(f"{base}/reports") if f.endswith(".csv")]) == 8
+
+
+def test_board_stream_job(spark, scratch, medium):
+    import shutil
+
+    base = os.path.join(scratch, f"cli-board-{uuid.uuid4().hex[:8]}")
+    os.makedirs(f"{base}/landed")
+    shutil.copy(f"{medium}/book_messages.parquet", f"{base}/landed/part-0.parquet")
+    main(["board", "--source", f"{base}/landed", "--output", f"{base}/board", "--checkpoint", f"{base}/ck", "--trigger", "once"])
+    from cambio.plans import feed
+    from cambio.streaming import jobs
+
+    board = {r.book for r in jobs.current_versions(spark, f"{base}/board", ["book"]).collect()}
+    assert board == {r.book for r in feed.spread_rows(spark, medium).select("book").distinct().collect()}
