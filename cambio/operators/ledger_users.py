@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cambio.functions.ids import is_complete, normalized
@@ -413,15 +413,18 @@ WHERE first_deposit IS NULL OR first_withdrawal < first_deposit
 
 
 def rapid_deposit_withdrawal(
-    deposits: DataFrame, withdrawals: DataFrame, within_hours: int = PASS_THROUGH_HOURS
+    deposits: DataFrame, withdrawals: DataFrame, within_hours: int = PASS_THROUGH_HOURS, bucket_hours: int = 6
 ) -> DataFrame:
     """Deposit/withdrawal pairs of one account and currency at most ``within_hours`` apart.
 
-    A range join done as an equi-join on (user, currency, hour bucket): each
-    withdrawal is offered to the deposit hours that can reach it, so only
-    deposits within about ``within_hours`` + 1 hours are ever compared and the
-    candidate pairs stay close to the true pairs even for the busiest account.
+    A range join done as an equi-join on (user, currency, time bucket of
+    ``bucket_hours``): each withdrawal is offered to the buckets that can hold
+    a deposit it pairs with, about within_hours / bucket_hours + 1 copies, and
+    only deposits in those buckets are compared, so candidate pairs stay close
+    to the true pairs even for the busiest account.
     """
+    bucket = bucket_hours * MICROS_PER_HOUR
+    window = within_hours * MICROS_PER_HOUR
 
     def clean(df: DataFrame) -> DataFrame:
         return (
@@ -442,8 +445,8 @@ def rapid_deposit_withdrawal(
             )
         )
 
-    def hour(c: str):
-        return F.floor(F.unix_micros(c) / F.lit(MICROS_PER_HOUR)).cast("long")
+    def bucket_of(micros) -> Column:
+        return F.floor(micros / F.lit(bucket)).cast("long")
 
     d = clean(deposits).select(
         F.col("id").alias("deposit_id"),
@@ -451,24 +454,23 @@ def rapid_deposit_withdrawal(
         "currency",
         F.col("event_timestamp").alias("d_ts"),
         F.col("amount").alias("deposit_amount"),
-        hour("event_timestamp").alias("bucket"),
+        bucket_of(F.unix_micros("event_timestamp")).alias("bucket"),
     )
+    w_us = F.unix_micros("event_timestamp")
     w = clean(withdrawals).select(
         F.col("id").alias("withdrawal_id"),
         "user_id",
         "currency",
         F.col("event_timestamp").alias("w_ts"),
         F.col("amount").alias("withdrawal_amount"),
-        F.explode(
-            F.sequence(hour("event_timestamp") - F.lit(within_hours), hour("event_timestamp"))
-        ).alias("bucket"),
+        F.explode(F.sequence(bucket_of(w_us - F.lit(window)), bucket_of(w_us))).alias("bucket"),
     )
     gap = F.floor((F.unix_micros("w_ts") - F.unix_micros("d_ts")) / F.lit(MICROS_PER_SECOND))
     return (
         d.join(w, ["user_id", "currency", "bucket"])
         .where(
             (F.col("w_ts") >= F.col("d_ts"))
-            & (F.unix_micros("w_ts") - F.unix_micros("d_ts") <= F.lit(within_hours * MICROS_PER_HOUR))
+            & (F.unix_micros("w_ts") - F.unix_micros("d_ts") <= F.lit(window))
         )
         .select(
             "deposit_id",

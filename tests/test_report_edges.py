@@ -97,3 +97,28 @@ def test_total_is_exact_and_null_without_match(spark):
     )
     assert r.total_deposited(deposits, "mxn", DAY).first()[0] == Decimal("0.000000000000000002")
     assert r.total_deposited(deposits, "usd", DAY).first()[0] is None
+
+
+def test_pass_through_pairs_at_the_window_edges(spark):
+    from cambio.operators.ledger_users import rapid_deposit_withdrawal
+
+    t0 = dt.datetime(2021, 3, 1, 5, 59, 59, 999999)
+    deposits = spark.createDataFrame(
+        [(1, t0, "U", Decimal("1"), "MXN", "complete"), (2, t0, "u", Decimal("2"), "mxn", "failed")], DEP
+    )
+    withdrawals = spark.createDataFrame(
+        [
+            (10, t0, "u", Decimal("1"), "app", "mxn", "complete"),  # same instant
+            (11, t0 + dt.timedelta(hours=24), "u ", Decimal("1"), "app", "mxn", "complete"),  # exactly 24 h
+            (12, t0 + dt.timedelta(hours=24, microseconds=1), "u", Decimal("1"), "app", "mxn", "complete"),
+            (13, t0 - dt.timedelta(microseconds=1), "u", Decimal("1"), "app", "mxn", "complete"),  # before
+            (14, t0 + dt.timedelta(hours=3), "u", Decimal("1"), "app", "btc", "complete"),  # other currency
+        ],
+        WD,
+    )
+    for bucket_hours in (1, 6, 24, 48):
+        got = sorted(
+            (r.deposit_id, r.withdrawal_id, r.gap_seconds)
+            for r in rapid_deposit_withdrawal(deposits, withdrawals, bucket_hours=bucket_hours).collect()
+        )
+        assert got == [(1, 10, 0), (1, 11, 86400)], f"bucket of {bucket_hours} hours: {got}"
