@@ -240,3 +240,21 @@ def test_event_time_folders_need_no_delay_bound(spark, scratch, medium):
         (F.col("orderbook_timestamp") >= F.lit(start)) & (F.col("orderbook_timestamp") < F.lit(end))
     ).select("orderbook_timestamp", "book", "ask", "bid", "spread")
     assert bag(got.collect()) == bag(want.collect())
+
+
+def test_snapshot_then_later_batches_read_the_same_table(spark, scratch, medium):
+    deposits = read_table(spark, medium, "deposits")
+    base = _fresh(scratch, "snapshot")
+    _land(deposits, f"{base}/all", 3)
+    os.makedirs(f"{base}/in")
+    args = (f"{base}/totals", f"{base}/ck")
+    os.rename(f"{base}/all/landing-0", f"{base}/in/landing-0")
+    os.rename(f"{base}/all/landing-1", f"{base}/in/landing-1")
+    jobs.start_daily_deposit_totals(_stream(spark, f"{base}/in", deposits.schema), *args, trigger=None).awaitTermination()
+    jobs.snapshot_versions(spark, f"{base}/totals", ["day", "currency"], f"{base}/snap")
+    os.rename(f"{base}/all/landing-2", f"{base}/in/landing-2")
+    jobs.start_daily_deposit_totals(_stream(spark, f"{base}/in", deposits.schema), *args, trigger=None).awaitTermination()
+    cols = ["day", "currency", "total_deposited_amount", "deposits"]
+    full = jobs.current_versions(spark, f"{base}/totals", ["day", "currency"]).select(*cols)
+    fast = jobs.current_versions(spark, f"{base}/totals", ["day", "currency"], snapshot=f"{base}/snap").select(*cols)
+    assert bag(fast.collect()) == bag(full.collect()) == bag(ledger_daily.daily_deposit_totals(deposits).collect())
