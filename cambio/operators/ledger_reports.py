@@ -151,10 +151,12 @@ def currencies_on_day(transactions: DataFrame, day=CURRENCY_DAY) -> DataFrame:
 
 
 def currencies_deposited(deposits: DataFrame, day=CURRENCY_DAY) -> DataFrame:
+    """Distinct deposit currencies, exactly as stored, on a UTC day, as one row ``qty``."""
     return currencies_on_day(deposits, day)
 
 
 def currencies_withdrawn(withdrawals: DataFrame, day=CURRENCY_DAY) -> DataFrame:
+    """Distinct withdrawal currencies, exactly as stored, on a UTC day, as one row ``qty``."""
     return currencies_on_day(withdrawals, day)
 
 

@@ -111,6 +111,7 @@ def fill_gaps(per_second: DataFrame, values: list[str]) -> DataFrame:
 
 
 def fill_spread_gaps(per_second: DataFrame) -> DataFrame:
+    """Every second of each book's active range, quiet seconds carrying the last ask, bid and spread."""
     return fill_gaps(per_second, ["ask", "bid", "spread"])
 
 

@@ -75,14 +75,17 @@ def ingest_deposits(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_withdrawals(spark: SparkSession, folder: str) -> DataFrame:
+    """Withdrawals of the daily drop, parsed and published as typed Parquet."""
     return _published(spark, folder, "withdrawals")
 
 
 def ingest_user_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Account events of the daily drop, parsed and published as the typed activity table."""
     return _published(spark, folder, "events")
 
 
 def ingest_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Account ids of the daily drop, published as the one-column users table."""
     return _published(spark, folder, "users")
 
 
@@ -94,6 +97,7 @@ def ingest_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ledger_file_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivered file of the drop: header conformance, deliveries, data lines and CRLF use."""
     return ledger_csv.file_audit(lines(spark, folder))
 
 
@@ -148,6 +152,7 @@ def merge_daily_deposits(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_daily_withdrawals(spark: SparkSession, folder: str) -> DataFrame:
+    """Upsert of the parsed withdrawals batch into the published withdrawals by id, swapped in atomically."""
     return merge_daily(spark, folder, "withdrawals")
 
 
