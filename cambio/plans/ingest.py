@@ -21,8 +21,12 @@ def lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def publish(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Writes a typed dataset as Parquet; ``overwrite`` replaces it, ``append`` adds files."""
-    df.write.mode(mode).parquet(path)
+    """Writes a typed dataset as Parquet; ``overwrite`` replaces it, ``append`` adds files.
+
+    A rebalance lets adaptive execution size the output files, so a small
+    daily drop does not leave many tiny files behind.
+    """
+    df.hint("rebalance").write.mode(mode).parquet(path)
 
 
 def ingest_feed(

@@ -33,7 +33,7 @@ def append_to_table(spark: SparkSession, df: DataFrame, name: str, path: str) ->
 
     Existing files are never rewritten.
     """
-    df.write.mode("append").parquet(path)
+    df.hint("rebalance").write.mode("append").parquet(path)
     if spark.catalog.tableExists(name):
         spark.catalog.refreshTable(name)
     else:
@@ -47,7 +47,7 @@ def replace_atomically(spark: SparkSession, df: DataFrame, name: str, base: str)
     readers that started before the switch; a retention job may remove them.
     """
     location = f"{base.rstrip('/')}/v-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(location)
+    df.hint("rebalance").write.mode("errorifexists").parquet(location)
     register_table(spark, name, location)
     return location
 
