@@ -70,3 +70,15 @@ def shingle_hashes(text: bytes | None, width: int = 5) -> np.ndarray:
                 parts.append(np.unique(_stretch_hashes(words[start : i + 1], width)))
                 start, size = i + 2 - width, 0
     return np.unique(np.concatenate(parts))
+
+
+def word_hashes(text: bytes | None) -> np.ndarray:
+    """The hash of every word of a UTF-8 text, in order and with its case."""
+    words = (text or b"").split()
+    parts, start, size = [np.empty(0, np.uint64)], 0, 0
+    for i, word in enumerate(words):
+        size += len(word) + 1
+        if size > _STRETCH or i == len(words) - 1:
+            parts.append(_stretch_hashes(words[start : i + 1], 1))
+            start, size = i + 1, 0
+    return np.concatenate(parts)
