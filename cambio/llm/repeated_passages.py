@@ -62,7 +62,8 @@ def _contexts(reach: int):
                 marks = one.column("marks")[0].values
                 places = np.asarray(marks.field("place")).astype(np.int64)
                 # Beyond the ends of the text stand numbers that differ from each other and between documents.
-                fill = mixed(np.arange(2 * reach, dtype=np.uint64) + np.uint64(one.column("doc_id")[0].as_py() % (1 << 64)))
+                own = mixed(np.array([one.column("doc_id")[0].as_py()], np.int64).view(np.uint64))
+                fill = mixed(own + np.arange(2 * reach, dtype=np.uint64))
                 codes = (np.concatenate([fill[:reach], words, fill[reach:]]) >> np.uint64(48)).astype(">u2")
                 near = places[:, None] + reach
                 after = codes[near + np.arange(reach)]
