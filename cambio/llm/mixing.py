@@ -73,7 +73,7 @@ def _edges(seed: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
             taken = float(sums.iloc[below - 1]) if below else 0.0
             if below < len(ranges):  # the range in which the fraction is reached counts in proportion
                 chance = zlib.crc32(repr((seed, source["source"].iloc[0], size_class)).encode()) / 2**32
-                if chance < (owed - taken) / float(ranges["words"].iloc[below]):
+                if chance * float(ranges["words"].iloc[below]) < owed - taken:
                     edge, taken = edge + 1, float(sums.iloc[below])
             owed -= taken
             out.append((source["source"].iloc[0], size_class, edge))
