@@ -46,7 +46,7 @@ def duplicate_groups(docs: DataFrame, identifier=F.xxhash64) -> DataFrame:
     if not shared.isEmpty():
         recipes = _told_apart(texts, shared, identifier)
     groups = recipes.groupBy("length", "recipe").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    copied = groups.where("group_size > 1")
+    copied = cut(groups.where("group_size > 1"))  # on its own, so that Spark can split the rows of a large group
     return recipes.join(copied, ["length", "recipe"], "left").select(
         "doc_id",
         F.coalesce("keep_id", "doc_id").alias("keep_id"),
