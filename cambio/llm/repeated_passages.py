@@ -165,7 +165,8 @@ def repeated_passages(docs: DataFrame, least: int = 50) -> DataFrame:
     marks = stored(docs.mapInArrow(_marks, "doc_id long, marks array<struct<place:int,key:long>>"), "suffix-marks")
     marks = marks.select("doc_id", F.inline("marks"))
     keys = marks.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    shared = marks.join(keys.select("key"), "key").groupBy("doc_id").agg(F.collect_set(F.struct("place", "key")).alias("marks"))
+    keys = stored(keys.select("key"), "shared-keys")  # on its own, so that Spark can split the rows of a common key
+    shared = marks.join(keys, "key").groupBy("doc_id").agg(F.collect_set(F.struct("place", "key")).alias("marks"))
 
     suffix = "doc_id long, place int, key long, after binary, before binary"
     suffixes = docs.join(shared, "doc_id").select("doc_id", "text", "marks").mapInArrow(_contexts(least), suffix)
