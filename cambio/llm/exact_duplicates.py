@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cambio.llm.storage import broadcast_if_small, cut
+from cambio.llm.storage import broadcast_if_small, cut, without_ids
 
 #: A chunk: at least 2048 characters up to a line end or the text's end, 16384 at most; or the rest of the text.
 CHUNK = r"(?s).{2047,16383}?(?:\n|\z)|.{1,16384}"
@@ -72,6 +72,8 @@ def _told_apart(texts: DataFrame, shared: DataFrame, identifier) -> DataFrame:
 
 
 def without_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose text a row with a larger doc_id repeats; all columns are kept."""
-    dropped = cut(duplicate_groups(docs).where("NOT kept AND doc_id IS NOT NULL").select("doc_id").distinct())
-    return docs.join(broadcast_if_small(dropped), "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without the rows whose text a row with a larger doc_id repeats; all columns are kept.
+
+    Rows without doc_id stay.
+    """
+    return without_ids(docs, duplicate_groups(docs).where("NOT kept").select("doc_id"))

@@ -15,8 +15,9 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cambio.llm.grams import gram_slots
 from cambio.llm.storage import bounded_batches, cut
@@ -94,12 +95,12 @@ def learn_languages(docs: DataFrame, per_language: int = 300) -> LanguageModel:
     return fit([np.asarray(r.values) for r in rows.column("found")], rows.column("lang").to_pylist())
 
 
-def identified(docs: DataFrame, model: LanguageModel, text: Column | None = None) -> DataFrame:
-    """Adds ``lang_pred`` and ``score`` (0 to 1) to ``docs``, from the whole text.
+def identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """``lang_pred`` and ``score`` (0 to 1) of every row of ``docs``, from its whole ``text``.
 
     A text that is NULL or has no letter is ``und`` with score 0, and so is
-    every text if nothing was learned.  The other columns are carried along in
-    the struct ``doc``.
+    every text if nothing was learned.  The row itself is carried along as the
+    struct ``doc``.
     """
     bounded_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -107,7 +108,7 @@ def identified(docs: DataFrame, model: LanguageModel, text: Column | None = None
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         for batch in batches:
-            texts = batch.column("text").to_pylist()
+            texts = batch.column("doc").field("text").to_pylist()
             known = [i for i, t in enumerate(texts) if model.languages and has_letter(t)]
             names, best = [UNKNOWN] * len(texts), np.zeros(len(texts))
             if known:
@@ -117,6 +118,5 @@ def identified(docs: DataFrame, model: LanguageModel, text: Column | None = None
                     names[i] = model.languages[at]
             yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.array(names), pa.array(best)], ["doc", "lang_pred", "score"])
 
-    rows = docs.select(F.struct("*").alias("doc"), (F.col("text") if text is None else text).alias("text"))
-    doc = rows.schema["doc"].dataType.simpleString()
-    return rows.mapInArrow(run, f"doc {doc}, lang_pred string, score double")
+    rows = docs.select(F.struct("*").alias("doc"))
+    return rows.mapInArrow(run, StructType([*rows.schema.fields]).add("lang_pred", "string").add("score", "double"))

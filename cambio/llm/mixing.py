@@ -66,7 +66,11 @@ def _edges(seed: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
         for size_class, ranges in source.sort_values(["size_class", "range"], ascending=[False, True]).groupby(
             "size_class", sort=False
         ):
-            owed += float(source["fraction"].iloc[0]) * float(ranges["words"].sum())
+            fraction = float(source["fraction"].iloc[0])
+            if not ranges["words"].any():  # nothing to balance
+                out.append((source["source"].iloc[0], size_class, round(fraction * RANGES)))
+                continue
+            owed += fraction * float(ranges["words"].sum())
             sums = ranges["words"].cumsum()
             below = int((sums <= owed).sum())
             edge = RANGES if below == len(ranges) else int(ranges["range"].iloc[below])

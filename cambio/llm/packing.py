@@ -6,7 +6,6 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,10 +39,11 @@ def _pieces(path: str, capacity: int, end_id: int):
 
 
 def _packed(capacity: int):
-    def run(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values("row", ignore_index=True)
+    def run(key: tuple, block: pa.Table) -> pa.Table:
+        block = block.sort_by("row")
         sequence, offset = pack(block["length"].to_numpy(), capacity)
-        return block.assign(sequence_id=(int(key[0]) << 32) + sequence, offset=offset).drop(columns=["row", "block"])
+        sequence = pa.array((key[0].as_py() << 32) + sequence)
+        return block.drop_columns(["row", "block"]).append_column("sequence_id", sequence).append_column("offset", pa.array(offset))
 
     return run
 
@@ -73,5 +73,5 @@ def packed_sequences(
     return (
         pieces.withColumn("block", F.pmod(F.xxhash64("row"), F.lit(blocks)))
         .groupBy("block")
-        .applyInPandas(_packed(capacity), f"{schema}, sequence_id long, offset long")
+        .applyInArrow(_packed(capacity), f"{schema}, sequence_id long, offset long")
     )

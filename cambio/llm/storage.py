@@ -36,6 +36,12 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else df
 
 
+def without_ids(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The rows of ``docs``, in all their columns, whose doc_id is not in ``dropped``."""
+    dropped = broadcast_if_small(cut(dropped.select(F.col("doc_id").alias("dropped_id")).distinct()))
+    return docs.join(dropped, docs["doc_id"] == F.col("dropped_id"), "left_anti")
+
+
 def bounded_batches(spark: SparkSession) -> None:
     """Lets Spark hand Python batches of at most 8 MB of rows (or one longer row)."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2000")

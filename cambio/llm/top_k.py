@@ -30,12 +30,12 @@ def whole_vectors(vectors: DataFrame, scale: int) -> DataFrame:
     """``vec_id``, ``whole`` (every component times ``scale``, rounded down) and ``length``.
 
     Vectors that are missing, empty or hold a missing, infinite or NaN
-    component are left out, and so are those with components beyond ``LARGEST``.
+    component or have no vec_id are left out, and so are those with components beyond ``LARGEST``.
     """
     usable = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x.cast("double") * scale) < LARGEST))
     whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("int"))
     length = F.sqrt(F.aggregate("whole", F.lit(0.0), lambda total, x: total + x.cast("double") * x))
-    kept = vectors.where(F.col("embedding").isNotNull() & (F.size("embedding") > 0) & usable)
+    kept = vectors.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & (F.size("embedding") > 0) & usable)
     return kept.select(F.col("vec_id").cast("long").alias("vec_id"), whole.alias("whole")).withColumn("length", length)
 
 
