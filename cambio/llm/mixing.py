@@ -104,7 +104,7 @@ def source_mix(
         F.col("source").cast("string").alias("source"),
         word_count(F.col("text")).alias("size"),
     )
-    sized = sized.withColumn("size_class", F.length(F.bin("size"))).withColumn(
+    sized = sized.withColumn("size_class", F.when(F.col("size") > 0, F.length(F.bin("size"))).otherwise(0)).withColumn(
         "range", F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(RANGES)).cast("int")
     )
     ranges = cut(sized.groupBy("source", "size_class", "range").agg(F.sum("size").alias("words")))
