@@ -25,7 +25,7 @@ from cambio.operators import ledger_reports as defaults
 from cambio.plans import ingest, reports, spread_archive
 from cambio.session import prepare
 from cambio.sources import ledger_csv
-from cambio.sources.feed import FRAME_SCHEMA
+from cambio.sources.feed import FRAME_SCHEMA, text_frames
 from cambio.sources.tables import FEEDS
 from cambio.streaming import jobs
 
@@ -59,19 +59,22 @@ def _parser() -> argparse.ArgumentParser:
     r.add_argument("--more-than", type=int, default=defaults.DEPOSIT_THRESHOLD)
 
     s = sub.add_parser("spread", help="stream landed frames into the hourly spread archive")
-    s.add_argument("--source", required=True, help="folder of landed frames (seq, received_at, value) in Parquet")
+    s.add_argument("--source", required=True, help="folder of landed frames")
+    s.add_argument("--format", choices=["parquet", "text"], default="parquet",
+                   help="parquet with seq, received_at and value, or text with one JSON message a line")
     s.add_argument("--archive", required=True)
     s.add_argument("--rejects", required=True)
     s.add_argument("--rows", required=True, help="Parquet table of spread rows with seq")
     s.add_argument("--checkpoint", required=True)
     s.add_argument("--books", nargs="*", help="keep only these books (exact names)")
     s.add_argument("--trigger", default=jobs.FLUSH_EVERY, help="processing-time interval, or 'once' to drain and stop")
-    s.add_argument("--dedupe-horizon", default=jobs.DEDUPE_HORIZON, help="how long landed offsets are remembered")
+    s.add_argument("--dedupe-horizon", help="forget landed offsets after this time, and lose frames that land later")
     s.add_argument("--folders-by", choices=["batch_time", "event_time"], default="batch_time")
 
     b = sub.add_parser("backfill", help="rebuild the archive from landed frames by event hour")
     b.add_argument("--source", required=True, help="landed frames in Parquet")
     b.add_argument("--archive", required=True)
+    b.add_argument("--landing", help="name of this landing in the archive; by default, its source")
 
     for name, help_text in (
         ("board", "latest spread per book"),
@@ -81,10 +84,12 @@ def _parser() -> argparse.ArgumentParser:
         ("loader", "deposit CSV lines as they land"),
     ):
         j = sub.add_parser(name, help=help_text)
-        j.add_argument("--source", required=True, help="folder the stream reads (Parquet)")
+        j.add_argument("--source", required=True, help="folder of delivered CSV files" if name == "loader" else "folder the stream reads (Parquet)")
         j.add_argument("--output", required=True)
         j.add_argument("--checkpoint", required=True)
         j.add_argument("--trigger", default="1 minute", help="processing-time interval, or 'once' to drain and stop")
+        if name in ("board", "totals"):
+            j.add_argument("--table", required=True, help="name of the table to keep current")
         if name == "loader":
             j.add_argument("--strict", action="store_true")
             j.add_argument("--quarantine")
@@ -111,7 +116,10 @@ def main(argv: list[str] | None = None) -> None:
             more_than=args.more_than,
         )
     elif args.job == "spread":
-        frames = spark.readStream.schema(FRAME_SCHEMA).parquet(args.source)
+        if args.format == "text":
+            frames = text_frames(spark.readStream.text(args.source))
+        else:
+            frames = spark.readStream.schema(FRAME_SCHEMA).parquet(args.source)
         trigger = None if args.trigger == "once" else args.trigger
         query = jobs.start_spread_job(
             frames,
@@ -126,19 +134,22 @@ def main(argv: list[str] | None = None) -> None:
         )
         query.awaitTermination()
     elif args.job == "backfill":
-        spread_archive.backfill(spark.read.parquet(args.source), args.archive)
+        landing = args.landing or args.source.rstrip("/").replace("/", "_")
+        spread_archive.backfill(spark.read.parquet(args.source), args.archive, landing)
+    elif args.job == "loader":
+        trigger = None if args.trigger == "once" else args.trigger
+        jobs.start_deposit_file_loader(
+            spark, args.source, args.output, args.checkpoint, args.quarantine, args.strict, trigger
+        ).awaitTermination()
     else:
         trigger = None if args.trigger == "once" else args.trigger
         # The stream takes its schema from the files already landed.
         source = spark.readStream.schema(spark.read.parquet(args.source).schema).parquet(args.source)
         start = {
-            "board": lambda: jobs.start_latest_quote_board(source, args.output, args.checkpoint, trigger),
+            "board": lambda: jobs.start_latest_quote_board(source, args.table, args.output, args.checkpoint, trigger),
             "bars": lambda: jobs.start_minute_bars(source, args.output, args.checkpoint, trigger),
             "dedupe": lambda: jobs.start_feed_dedupe(source, args.output, args.checkpoint, trigger),
-            "totals": lambda: jobs.start_daily_deposit_totals(source, args.output, args.checkpoint, trigger),
-            "loader": lambda: jobs.start_deposit_loader(
-                source, args.output, args.checkpoint, args.quarantine, args.strict, trigger
-            ),
+            "totals": lambda: jobs.start_daily_deposit_totals(source, args.table, args.output, args.checkpoint, trigger),
         }[args.job]
         start().awaitTermination()
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cambio.functions.timeparts import MICROS_PER_HOUR, utc_hour
@@ -86,12 +86,8 @@ def _spread_frames_by_text(frames: DataFrame) -> DataFrame:
     Grouping on the 32-byte digest instead of the text keeps large frames out
     of the shuffle.
     """
-    d = decode(frames.select("seq", "received_at", "value"))
-    return (
-        d.where(gives_spread("v"))
-        .select("seq", "received_at", "value", F.sha2(F.col("value"), 256).alias("digest"))
-        .distinct()
-    )
+    d = decode(frames.select("seq", "value"))
+    return d.where(gives_spread("v")).select("seq", F.sha2(F.col("value"), 256).alias("digest")).distinct()
 
 
 def duplicate_frames(frames: DataFrame) -> DataFrame:
@@ -112,19 +108,10 @@ def dedupe_messages(frames: DataFrame) -> DataFrame:
     kept; every other distinct frame (keep-alives, broken JSON, NULL values)
     stays as landed.
     """
-    d = decode(one_per_seq(frames.select("seq", "received_at", "value")))
-    # Frames that give no spread get a key of their own, so they never gather
-    # in one window partition.
-    key = F.when(gives_spread("v"), F.sha2(F.col("value"), 256)).otherwise(
-        F.concat(F.lit("seq:"), F.col("seq").cast("string"))
-    )
-    keyed = d.select("seq", "received_at", "value", key.alias("digest"))
-    first = F.min("seq").over(Window.partitionBy("digest"))
-    return (
-        keyed.withColumn("first", first)
-        .where(F.col("first") == F.col("seq"))
-        .select("seq", "received_at", "value")
-    )
+    copies = _spread_frames_by_text(frames)
+    first = copies.groupBy("digest").agg(F.min("seq").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    again = copies.join(first, "digest").where("seq <> first").select("seq")  # few: only digests and offsets move
+    return one_per_seq(frames.select("seq", "received_at", "value").join(again, "seq", "left_anti"))
 
 
 def book_activity_by_hour(frames: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ holding a large share of rows does not skew these plans.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cambio.functions.ids import is_complete, normalized
@@ -37,6 +37,11 @@ GROUP BY 1
 """
 
 
+def _counted(user_id: Column | str) -> Column:
+    """A user id as sketches take it: they leave out empty text, so every id gets a first letter."""
+    return F.concat(F.lit("u"), user_id)
+
+
 def approx_daily_active_users(deposits: DataFrame, withdrawals: DataFrame) -> DataFrame:
     """Per-day active users estimated with a mergeable HyperLogLog sketch.
 
@@ -48,7 +53,7 @@ def approx_daily_active_users(deposits: DataFrame, withdrawals: DataFrame) -> Da
         deposits.where(F.col("event_timestamp").isNotNull()).select(*cols)
     )
     return moved.groupBy("day").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", HLL_LG_K)).alias("qty_approx")
+        F.hll_sketch_estimate(F.hll_sketch_agg(_counted("user_id"), HLL_LG_K)).alias("qty_approx")
     )
 
 
@@ -305,4 +310,4 @@ def approx_distinct_users_per_currency(deposits: DataFrame) -> DataFrame:
     )
     return rows.groupBy(
         utc_month("event_timestamp").alias("month"), normalized("currency").alias("currency")
-    ).agg(F.hll_sketch_estimate(F.hll_sketch_agg(normalized("user_id"), HLL_LG_K)).alias("users_approx"))
+    ).agg(F.hll_sketch_estimate(F.hll_sketch_agg(_counted(normalized("user_id")), HLL_LG_K)).alias("users_approx"))

@@ -22,6 +22,12 @@ def _quoted(name: str) -> str:
 def register_table(spark: SparkSession, name: str, path: str, source: str = "parquet") -> None:
     """Creates or re-points an external table ``name`` over the dataset at ``path``."""
     if spark.catalog.tableExists(name):
+        there, new = (
+            [(f.name.lower(), f.dataType) for f in schema]
+            for schema in (spark.table(name).schema, spark.read.format(source).load(path).schema)
+        )
+        if sorted(there, key=str) != sorted(new, key=str):
+            raise ValueError(f"table {name} exists with other columns than the dataset at {path}")
         spark.sql(f"ALTER TABLE {_quoted(name)} SET LOCATION '{path}'")
         spark.catalog.refreshTable(name)
     else:
@@ -40,6 +46,23 @@ def append_to_table(spark: SparkSession, df: DataFrame, name: str, path: str) ->
         register_table(spark, name, path)
 
 
+def add_files_once(spark: SparkSession, df: DataFrame, path: str, label: str) -> None:
+    """Adds ``df`` as files of the dataset at ``path``, once for each ``label``.
+
+    The rows are written to a hidden folder first and their files then moved
+    beside those of the dataset.  A repeated call, as after a failure, only
+    moves what the complete first write has left there.
+    """
+    staged = f"{path.rstrip('/')}/_added/{label}"
+    if not existing(spark, [f"{staged}/_SUCCESS"]):
+        df.hint("rebalance").write.mode("overwrite").parquet(staged)
+    fs, folder = _fs(spark, staged)
+    for status in fs.listStatus(folder):
+        name = status.getPath().getName()
+        if name.startswith("part-"):
+            fs.rename(status.getPath(), _fs(spark, f"{path.rstrip('/')}/{name}")[1])
+
+
 def replace_atomically(spark: SparkSession, df: DataFrame, name: str, base: str) -> str:
     """Writes ``df`` as a new version under ``base`` and switches table ``name`` to it.
 
@@ -75,13 +98,11 @@ def write_single_csv(spark: SparkSession, df: DataFrame, target: str) -> None:
     """Writes ``df`` as one headed CSV file named ``target``, rows in their current order.
 
     The lines are written by one executor task into a fresh staging folder
-    next to the target, and the single part file is renamed into place.  An
-    existing target is never replaced.  NULL is an empty field, so a row whose
+    next to the target, and the single part file is renamed into place, where
+    it replaces an earlier one.  NULL is an empty field, so a row whose
     only field is NULL is an empty line.
     """
     fs, target_path = _fs(spark, target)
-    if fs.exists(target_path):
-        raise FileExistsError(target)
     staging = f"{target}.staging-{uuid.uuid4().hex}"
     header = spark.range(1).select(F.lit(",".join(df.columns)).alias("value"))
     body = csv_lines(df).withColumn("_pos", F.monotonically_increasing_id())
@@ -92,11 +113,20 @@ def write_single_csv(spark: SparkSession, df: DataFrame, target: str) -> None:
     if len(parts) != 1:
         raise RuntimeError(f"expected one part file in {staging}, found {len(parts)}")
     fs.mkdirs(target_path.getParent())
-    if not fs.rename(parts[0], target_path):
-        raise RuntimeError(f"could not move the file into {target}")
+    _rename_over(spark, parts[0], fs.makeQualified(target_path))
     fs.delete(staging_path, True)
 
 
+def _rename_over(spark: SparkSession, source, target) -> None:
+    """Renames a file, replacing the target in one step if there is one."""
+    sc = spark.sparkContext
+    hadoop = sc._jvm.org.apache.hadoop.fs
+    rename = getattr(hadoop, "Options$Rename")
+    options = sc._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    hadoop.FileContext.getFileContext(target.toUri(), sc._jsc.hadoopConfiguration()).rename(source, target, options)
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs(spark, path)
     return fs.getFileStatus(hpath).isDirectory()

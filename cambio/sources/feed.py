@@ -41,6 +41,8 @@ FRAME_SCHEMA = T.StructType(
 )
 
 BAD_RECORD = "_unparsed"
+# The last millisecond of the year 9999; a ``sent`` beyond it is no instant.
+LAST_SENT = 253_402_300_799_999
 
 MESSAGE = T.StructType(
     [
@@ -56,6 +58,7 @@ _JSON_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": BAD_RECORD,
     "allowNonNumericNumbers": "false",
+    "allowSingleQuotes": "false",
 }
 
 # Text that from_json may have produced from a number, boolean, object or array.
@@ -75,7 +78,7 @@ def decode(frames: DataFrame, value: str = "value") -> DataFrame:
     """Adds the decoded frame columns to ``frames``.
 
     Added columns: ``valid_json`` (the text is a JSON object), ``type`` and
-    ``book`` (top-level strings), ``sent`` (top-level integer), ``payload``
+    ``book`` (top-level strings), ``sent`` (top-level integer, NULL if no instant), ``payload``
     (with typed ``bids`` and ``asks`` arrays of levels).
     """
     v = F.col(value)
@@ -83,7 +86,9 @@ def decode(frames: DataFrame, value: str = "value") -> DataFrame:
     # pushed below it, which would copy the parse into every predicate.
     parsed = frames.select("*", F.explode(F.array(F.from_json(v, MESSAGE, _JSON_OPTIONS))).alias("_m"))
     clean = F.col(f"_m.{BAD_RECORD}").isNull() & F.col("_m").isNotNull()
-    valid = F.when(v.isNull(), F.lit(False)).when(clean, F.lit(True)).otherwise(_is_object(value))
+    # The parser stops after the first object; as the only element of an array it must be the whole text.
+    alone = F.coalesce(F.json_array_length(F.concat(F.lit("["), v, F.lit("]"))) == 1, F.lit(False))
+    valid = F.when(v.isNull(), F.lit(False)).otherwise(alone & (clean | _is_object(value)))
 
     def string_field(name: str) -> Column:
         raw = F.col(f"_m.{name}")
@@ -94,7 +99,7 @@ def decode(frames: DataFrame, value: str = "value") -> DataFrame:
         parsed.withColumn("valid_json", valid)
         .withColumn("type", F.when(F.col("valid_json"), string_field("type")))
         .withColumn("book", F.when(F.col("valid_json"), string_field("book")))
-        .withColumn("sent", F.when(F.col("valid_json"), F.col("_m.sent")))
+        .withColumn("sent", F.when(F.col("valid_json") & (F.abs("_m.sent") <= LAST_SENT), F.col("_m.sent")))
         .withColumn("payload", F.when(F.col("valid_json"), F.col("_m.payload")))
         .drop("_m")
     )
@@ -107,3 +112,17 @@ def one_per_seq(rows: DataFrame) -> DataFrame:
     a plain distinct keeps one; its hash aggregation runs in generated code.
     """
     return rows.distinct()
+
+
+def text_frames(lines: DataFrame) -> DataFrame:
+    """Frames from a text landing, one JSON message a line, as ``seq``, ``received_at`` and ``value``.
+
+    ``lines`` has the column ``value`` as Spark's text reader gives it.  A file's
+    time of landing stands for the frame's.  ``seq`` is a hash of file and text,
+    so a message that a file repeats counts once.
+    """
+    return lines.select(
+        F.xxhash64("_metadata.file_path", "value").alias("seq"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
+        "value",
+    )

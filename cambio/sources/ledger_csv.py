@@ -28,8 +28,9 @@ from pyspark.sql import types as T
 
 from cambio.sources.tables import FEEDS
 
-# A comma outside double quotes: an even number of quotes follows it.
-_FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A comma and the field after it: text and quoted parts up to the next comma outside quotes.  A quote
+# that is never closed runs to the end of the line.  Possessive, so long fields need no backtracking.
+_FIELD = r',((?:[^",]++|"[^"]*+(?:"|$))*+)'
 _INT = r"^-?[0-9]+$"
 _TIMESTAMP = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[ T]([0-9]{2}:[0-9]{2}:[0-9]{2})(\.([0-9]{1,6}))?(Z|\+00:00)?$"
 _AMOUNT = r"^-?[0-9]+(\.[0-9]+)?$"
@@ -43,7 +44,7 @@ def text_line() -> Column:
 
 def split_fields(text: Column) -> Column:
     """The line's fields: split on commas outside double quotes, enclosing quotes removed."""
-    raw = F.split(text, _FIELD_SEPARATOR)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_FIELD), F.lit(1))
     return F.transform(raw, lambda f: F.regexp_replace(f, r'^"(.*)"$', "$1"))
 
 
@@ -169,9 +170,10 @@ def file_audit(ledger_lines: DataFrame) -> DataFrame:
     ).select("feed", "file_name", "header_ok", "deliveries", "data_lines", "crlf")
 
 
-def landed_lines(spark, path: str, feed: str) -> DataFrame:
+def landed_lines(spark, path: str | list[str], feed: str) -> DataFrame:
     """Delivered CSV files as rows ``(feed, file_name, line_no, line)``, the form the parser takes.
 
+    ``file_name`` is the full path, as folders may hold files of the same name.
     Files are read as text split on line feeds only, so a carriage return
     stays at the end of its line.  Line numbers are computed without sorting
     any file in one task: each read split counts its lines, a small table of
@@ -184,7 +186,6 @@ def landed_lines(spark, path: str, feed: str) -> DataFrame:
         .select(
             F.col("value").alias("line"),
             F.col("_metadata.file_path").alias("_path"),
-            F.col("_metadata.file_name").alias("file_name"),
             F.col("_metadata.file_block_start").alias("_block"),
             F.monotonically_increasing_id().alias("_row"),
         )
@@ -196,7 +197,7 @@ def landed_lines(spark, path: str, feed: str) -> DataFrame:
     offsets = splits.select("_path", "_block", "_first", F.coalesce(before, F.lit(0)).alias("_offset"))
     return raw.join(offsets, ["_path", "_block"]).select(
         F.lit(feed).alias("feed"),
-        "file_name",
+        F.col("_path").alias("file_name"),
         (F.col("_offset") + F.col("_row") - F.col("_first") + 1).alias("line_no"),
         "line",
     )

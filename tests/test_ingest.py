@@ -7,6 +7,7 @@ made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import os
 from decimal import Decimal
 
 import pytest
@@ -127,7 +128,7 @@ def test_csv_files_round_trip_to_landed_lines(spark, scratch, medium):
             fh.write("".join(line + "\n" for f, _, line in want if f == name))
     spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
     try:
-        got = sorted((r.file_name, r.line_no, r.line) for r in ledger_csv.landed_lines(spark, folder, "withdrawals").collect())
+        got = sorted((os.path.basename(r.file_name), r.line_no, r.line) for r in ledger_csv.landed_lines(spark, folder, "withdrawals").collect())
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert got == want
@@ -176,3 +177,26 @@ def test_crlf_files_keep_their_carriage_returns_until_parsing(spark, scratch):
     audit = ledger_csv.file_audit(lines).first()
     assert audit.crlf and audit.header_ok and audit.data_lines == 2 and audit.deliveries == 1
     assert sorted(r.user_id for r in ledger_csv.parse_feed(lines, "users").collect()) == [" DEF ", "abc"]
+
+
+def test_unbalanced_and_many_quotes(spark):
+    long = '"' + '""' * 20_000 + '"'
+    texts = ['1,2021-07-01 00:00:00,u"x,5,mxn,complete', f"2,2021-07-01 00:00:00,{long},5,mxn,complete", '3,,"a,b",1,"MXN",x"y"', '4,"']
+    lines = [("deposits", "f.csv", i + 2, t) for i, t in enumerate(texts)]
+    df = spark.createDataFrame(lines, "feed string, file_name string, line_no long, line string")
+    got = {r.id: r for r in ledger_csv.parse_feed(df, "deposits").collect()}
+    assert (got[1].user_id, got[1].event_timestamp is None, got[1].amount) == ('u"x,5,mxn,complete', False, None)
+    assert len(got[2].user_id) == 40_000 and got[2].currency == "mxn"
+    assert (got[3].user_id, got[3].currency, got[3].tx_status) == ("a,b", "MXN", 'x"y"')
+    assert got[4].event_timestamp is None
+
+
+def test_strict_load_tells_files_of_the_same_name_apart(spark, scratch):
+    base = os.path.join(scratch, "same-names")
+    for folder, amount in (("d1", "bad"), ("d2", "2.5")):  # made-up delivered files
+        os.makedirs(f"{base}/{folder}")
+        with open(f"{base}/{folder}/deposits.csv", "w") as out:
+            out.write(f"id,event_timestamp,user_id,amount,currency,tx_status\n1,2021-07-01 00:00:00,u,{amount},mxn,complete\n")
+    lines = ledger_csv.landed_lines(spark, f"{base}/*", "deposits")
+    loaded = ingest.ingest_feed(spark, lines, "deposits", f"{base}/out", strict=True)
+    assert [float(r.amount) for r in loaded.collect()] == [2.5]

@@ -36,7 +36,8 @@ def test_time_text_matches_python(spark, values):
 
 _plain = st.text(alphabet="abcXYZ019 .-:T", max_size=12)
 _quoted_with_comma = st.text(alphabet="ab1,. ", max_size=8).map(lambda s: f'"{s}"')
-_field = st.one_of(_plain, _quoted_with_comma, st.just(""), st.from_regex(r"-?[0-9]{1,22}(\.[0-9]{1,20})?", fullmatch=True))
+_stray_quotes = st.text(alphabet='"a,', max_size=6)
+_field = st.one_of(_plain, _quoted_with_comma, _stray_quotes, st.just(""), st.from_regex(r"-?[0-9]{1,22}(\.[0-9]{1,20})?", fullmatch=True))
 _line = st.lists(_field, min_size=0, max_size=8).map(",".join)
 
 _INT = re.compile(r"^-?[0-9]+$")
@@ -115,8 +116,8 @@ def test_streaming_totals_equal_batch_for_any_split(spark, scratch, small, parts
         spark.readStream.schema(deposits.schema).option("maxFilesPerTrigger", 1)
         .option("recursiveFileLookup", True).parquet(f"{base}/in")
     )
-    jobs.start_daily_deposit_totals(stream, f"{base}/totals", f"{base}/ck", trigger=None).awaitTermination()
-    got = jobs.current_versions(spark, f"{base}/totals", ["day", "currency"]).select(
+    jobs.start_daily_deposit_totals(stream, "split_totals", f"{base}/totals", f"{base}/ck", trigger=None).awaitTermination()
+    got = spark.table("split_totals").select(
         "day", "currency", "total_deposited_amount", "deposits"
     )
     assert bag(got.collect()) == bag(ledger_daily.daily_deposit_totals(deposits).collect())

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cambio.operators import ledger_daily, spreads as sp, timeseries as ts
 from cambio.plans import feed, spread_archive
-from cambio.sources.tables import read_table
+from cambio.sources.tables import DEPOSITS, read_table
 from cambio.streaming import jobs
 from tests.frames import FRAME_SCHEMA, level, orders, rows
 from tests.oracle import bag
@@ -102,13 +102,13 @@ def test_streaming_bars_board_and_totals_equal_batch(spark, scratch, medium):
     base = _fresh(scratch, "aggregates")
     _land(frames, f"{base}/frames", 3)
     jobs.start_minute_bars(_stream(spark, f"{base}/frames", frames.schema), f"{base}/bars", f"{base}/ck1", trigger=None).awaitTermination()
-    bars = jobs.current_versions(spark, f"{base}/bars", ["book", "minute"]).select(
+    bars = spark.read.parquet(f"{base}/bars").select(
         "book", "minute", "open", "high", "low", "close", "ticks"
     )
     assert bag(bars.collect()) == bag(ts.spread_minute_bars(feed.spread_rows(spark, medium)).collect())
 
-    jobs.start_latest_quote_board(_stream(spark, f"{base}/frames", frames.schema), f"{base}/board", f"{base}/ck2", trigger=None).awaitTermination()
-    board = {r.book: r.seq for r in jobs.current_versions(spark, f"{base}/board", ["book"]).collect()}
+    jobs.start_latest_quote_board(_stream(spark, f"{base}/frames", frames.schema), "board_now", f"{base}/board", f"{base}/ck2", trigger=None).awaitTermination()
+    board = {r.book: r.seq for r in spark.table("board_now").collect()}
     latest = feed.spread_rows(spark, medium).groupBy("book").agg(
         F.max_by("seq", F.struct("orderbook_timestamp", "seq")).alias("seq")
     )
@@ -116,8 +116,8 @@ def test_streaming_bars_board_and_totals_equal_batch(spark, scratch, medium):
 
     deposits = read_table(spark, medium, "deposits")
     _land(deposits, f"{base}/deposits", 4)
-    jobs.start_daily_deposit_totals(_stream(spark, f"{base}/deposits", deposits.schema), f"{base}/totals", f"{base}/ck3", trigger=None).awaitTermination()
-    totals = jobs.current_versions(spark, f"{base}/totals", ["day", "currency"]).select(
+    jobs.start_daily_deposit_totals(_stream(spark, f"{base}/deposits", deposits.schema), "totals_now", f"{base}/totals", f"{base}/ck3", trigger=None).awaitTermination()
+    totals = spark.table("totals_now").select(
         "day", "currency", "total_deposited_amount", "deposits"
     )
     assert bag(totals.collect()) == bag(ledger_daily.daily_deposit_totals(deposits).collect())
@@ -138,11 +138,12 @@ def test_redelivered_file_loads_once(spark, scratch):
 
 def test_period_scan_reads_only_folders_that_can_hold_the_period(spark, scratch, medium):
     archive = _fresh(scratch, "archive")
-    spread_archive.backfill(read_table(spark, medium, "book_messages"), archive)
+    spread_archive.backfill(read_table(spark, medium, "book_messages"), archive, "history")
     start = dt.datetime(2023, 10, 15, 1, tzinfo=dt.timezone.utc)
     end = dt.datetime(2023, 10, 15, 2, tzinfo=dt.timezone.utc)
-    scan = spread_archive.period_scan(spark, archive, start, end)
-    hours = {r.hour for r in spread_archive.period_folders(spark, archive, start, end).select("hour").distinct().collect()}
+    delay = dt.timedelta(hours=1)
+    scan = spread_archive.period_scan(spark, archive, start, end, delay)
+    hours = {r.hour for r in spread_archive.period_folders(spark, archive, start, end, delay).select("hour").distinct().collect()}
     assert hours == {"01", "02", "03"}
     want = feed.spread_rows(spark, medium).where(
         (F.col("orderbook_timestamp") >= F.lit(start)) & (F.col("orderbook_timestamp") < F.lit(end))
@@ -175,12 +176,12 @@ def test_aggregates_restart_without_double_counting(spark, scratch, medium):
         os.rename(f"{base}/frames-all/landing-{i}", f"{base}/frames/landing-{i}")
         os.rename(f"{base}/deposits-all/landing-{i}", f"{base}/deposits/landing-{i}")
         jobs.start_minute_bars(_stream(spark, f"{base}/frames", frames.schema), f"{base}/bars", f"{base}/ck1", trigger=None).awaitTermination()
-        jobs.start_daily_deposit_totals(_stream(spark, f"{base}/deposits", deposits.schema), f"{base}/totals", f"{base}/ck2", trigger=None).awaitTermination()
-    bars = jobs.current_versions(spark, f"{base}/bars", ["book", "minute"]).select(
+        jobs.start_daily_deposit_totals(_stream(spark, f"{base}/deposits", deposits.schema), "totals_now", f"{base}/totals", f"{base}/ck2", trigger=None).awaitTermination()
+    bars = spark.read.parquet(f"{base}/bars").select(
         "book", "minute", "open", "high", "low", "close", "ticks"
     )
     assert bag(bars.collect()) == bag(ts.spread_minute_bars(feed.spread_rows(spark, medium)).collect())
-    totals = jobs.current_versions(spark, f"{base}/totals", ["day", "currency"]).select(
+    totals = spark.table("totals_now").select(
         "day", "currency", "total_deposited_amount", "deposits"
     )
     assert bag(totals.collect()) == bag(ledger_daily.daily_deposit_totals(deposits).collect())
@@ -217,8 +218,8 @@ def test_flush_file_scan_lists_only_the_period_hours(spark, scratch):
             fh.write(header + body)
     start = dt.datetime(2023, 10, 15, 3, tzinfo=dt.timezone.utc)
     end = dt.datetime(2023, 10, 15, 4, tzinfo=dt.timezone.utc)
-    assert spread_archive.flush_files_scan(spark, base, start, end).count() == 0
-    got = spread_archive.flush_files_scan(spark, base, start, end, max_delay=dt.timedelta(hours=3))
+    assert spread_archive.flush_files_scan(spark, base, start, end, dt.timedelta(hours=1)).count() == 0
+    got = spread_archive.flush_files_scan(spark, base, start, end)
     assert [r.spread for r in got.collect()] == [20.0]
     per_second = ts.latest_spread_per_second(spread_archive.flush_files_scan(spark, base, start - dt.timedelta(hours=4), end + dt.timedelta(hours=6)))
     assert per_second.count() == 4
@@ -242,19 +243,65 @@ def test_event_time_folders_need_no_delay_bound(spark, scratch, medium):
     assert bag(got.collect()) == bag(want.collect())
 
 
-def test_snapshot_then_later_batches_read_the_same_table(spark, scratch, medium):
-    deposits = read_table(spark, medium, "deposits")
-    base = _fresh(scratch, "snapshot")
-    _land(deposits, f"{base}/all", 3)
+def _frame(seq: int, received: str, sent: int, book: str = "btc_mxn") -> tuple:
+    """A frame made up for the tests."""
+    at = dt.datetime.fromisoformat(received).replace(tzinfo=dt.timezone.utc)
+    return seq, at, orders(book=book, sent=sent, bids=[level(90.0)], asks=[level(100.0)])
+
+
+def test_frames_landing_days_behind_are_kept(spark, scratch):
+    base = _fresh(scratch, "days-behind")
+    for i, day in enumerate((20, 21, 15)):
+        frame = _frame(i, f"2023-10-{day} 12:00:00", 1697371200000 + (day - 15) * 86_400_000)
+        spark.createDataFrame([frame, frame], FRAME_SCHEMA).coalesce(1).write.parquet(f"{base}/in/{i}")
+        schema = spark.createDataFrame([], FRAME_SCHEMA).schema
+        args = (f"{base}/archive", f"{base}/rejects", f"{base}/rows", f"{base}/ck1")
+        jobs.start_spread_job(_stream(spark, f"{base}/in", schema), *args, trigger=None).awaitTermination()
+        jobs.start_minute_bars(_stream(spark, f"{base}/in", schema), f"{base}/bars", f"{base}/ck2", trigger=None).awaitTermination()
+    assert sorted(r.seq for r in spark.read.parquet(f"{base}/rows").collect()) == [0, 1, 2]
+    assert [r.ticks for r in spark.read.parquet(f"{base}/bars").collect()] == [1, 1, 1]
+
+
+def test_landings_and_the_live_job_share_an_archive(spark, scratch):
+    base = _fresh(scratch, "shared-archive")
+    first = spark.createDataFrame([_frame(i, "2023-10-15 12:00:00", 1697371200000 + i) for i in range(50)], FRAME_SCHEMA)
+    late = spark.createDataFrame([_frame(100 + i, "2023-10-15 13:00:00", 1697371200000 + i) for i in range(2)], FRAME_SCHEMA)
+    for landing, frames in (("a", first), ("b", late), ("b", late)):  # a repeated landing adds nothing
+        spread_archive.backfill(frames, f"{base}/archive", landing)
+    assert spread_archive.read_archive(spark, f"{base}/archive").count() == 52
+    first.coalesce(1).write.parquet(f"{base}/in/1")
+    args = (f"{base}/archive", f"{base}/rejects", f"{base}/rows", f"{base}/ck")
+    jobs.start_spread_job(_stream(spark, f"{base}/in", first.schema), *args, trigger=None).awaitTermination()
+    assert spread_archive.read_archive(spark, f"{base}/archive").count() == 102
+
+
+def test_loader_adds_to_a_published_dataset(spark, scratch):
+    base = _fresh(scratch, "published")
+    spark.createDataFrame([], DEPOSITS).union(
+        spark.sql("SELECT 1, timestamp'2021-07-01', 'a', 1.5, 'mxn', 'complete' UNION ALL SELECT 2, NULL, 'b', 2, 'btc', 'failed'")
+    ).write.parquet(f"{base}/deposits")
     os.makedirs(f"{base}/in")
-    args = (f"{base}/totals", f"{base}/ck")
-    os.rename(f"{base}/all/landing-0", f"{base}/in/landing-0")
-    os.rename(f"{base}/all/landing-1", f"{base}/in/landing-1")
-    jobs.start_daily_deposit_totals(_stream(spark, f"{base}/in", deposits.schema), *args, trigger=None).awaitTermination()
-    jobs.snapshot_versions(spark, f"{base}/totals", ["day", "currency"], f"{base}/snap")
-    os.rename(f"{base}/all/landing-2", f"{base}/in/landing-2")
-    jobs.start_daily_deposit_totals(_stream(spark, f"{base}/in", deposits.schema), *args, trigger=None).awaitTermination()
-    cols = ["day", "currency", "total_deposited_amount", "deposits"]
-    full = jobs.current_versions(spark, f"{base}/totals", ["day", "currency"]).select(*cols)
-    fast = jobs.current_versions(spark, f"{base}/totals", ["day", "currency"], snapshot=f"{base}/snap").select(*cols)
-    assert bag(fast.collect()) == bag(full.collect()) == bag(ledger_daily.daily_deposit_totals(deposits).collect())
+    for name in ("x.csv", "y.csv"):
+        with open(f"{base}/in/{name}", "w") as out:
+            out.write("id,event_timestamp,user_id,amount,currency,tx_status\n3,2021-07-02 00:00:00,c,1,mxn,complete\n")
+        for _ in range(2):  # a restart adds nothing
+            jobs.start_deposit_file_loader(spark, f"{base}/in", f"{base}/deposits", f"{base}/ck", trigger=None).awaitTermination()
+    assert sorted(r.id for r in spark.read.parquet(f"{base}/deposits").collect()) == [1, 2, 3, 3]
+
+
+def test_a_frame_with_an_impossible_instant_is_set_aside(spark, scratch):
+    base = _fresh(scratch, "impossible")
+    rows_ = [_frame(1, "2023-10-15 12:00:00", 9223372036854775807), _frame(2, "2023-10-15 12:00:00", 1697371200000)]
+    spark.createDataFrame(rows_, FRAME_SCHEMA).coalesce(1).write.parquet(f"{base}/in/1")
+    args = (f"{base}/archive", f"{base}/rejects", f"{base}/rows", f"{base}/ck")
+    schema = spark.createDataFrame([], FRAME_SCHEMA).schema
+    jobs.start_spread_job(_stream(spark, f"{base}/in", schema), *args, trigger=None).awaitTermination()
+    assert [r.seq for r in spark.read.parquet(f"{base}/rows").collect()] == [2]
+    assert [r.seq for r in spark.read.parquet(f"{base}/rejects").collect()] == [1]
+
+
+def test_text_that_is_not_one_json_object_gives_no_row(spark):
+    good = orders(bids=[level(90.0)], asks=[level(100.0)])
+    values = [good, good.replace('"', "'"), good + " x", good + good, good + "," + good, f"[{good}]", f" {good}\n"]
+    frames = spark.createDataFrame(rows(values), FRAME_SCHEMA)
+    assert sorted(r.seq for r in sp.spread_rows(frames).collect()) == [0, 6]
