@@ -8,9 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cambio.operators import arbitrage, valuation
 from cambio.operators import feed_health as health
 from cambio.operators import spreads as sp
 from cambio.operators import timeseries as ts
+from cambio.operators.ledger_daily import user_net_position
 from cambio.sources.tables import read_table
 
 DEFAULT_BOOKS = ("btc_mxn",)
@@ -115,3 +117,14 @@ def feed_gap_report(spark: SparkSession, folder: str, min_gap_seconds: float = 3
 
 def spread_sample_per_book(spark: SparkSession, folder: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     return ts.spread_sample_per_book(spread_rows(spark, folder), fraction, seed)
+
+
+def cross_book_arbitrage(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods in which trading round three connected books gains, before fees."""
+    return arbitrage.cross_book_arbitrage(mid_price_per_second(spark, folder))
+
+
+def customer_value_in_mxn(spark: SparkSession, folder: str) -> DataFrame:
+    """What the exchange owes each customer, in pesos at the feed's latest prices."""
+    holdings = user_net_position(read_table(spark, folder, "deposits"), read_table(spark, folder, "withdrawals"))
+    return valuation.customer_value(holdings, valuation.latest_prices(top_of_book_by_rate(spark, folder)))

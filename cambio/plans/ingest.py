@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cambio.operators import reconcile
-from cambio.plans.publish import append_to_table, register_table, replace_atomically
+from cambio.plans.publish import replace_atomically
 from cambio.session import scratch_folder
 from cambio.sources import ledger_csv
 from cambio.sources.tables import FEEDS, read_table
@@ -112,17 +112,13 @@ def _batch_with_position(spark: SparkSession, folder: str, feed: str) -> DataFra
 def append_daily_deposits(spark: SparkSession, folder: str) -> DataFrame:
     """The daily incremental load: the parsed deposits batch appended to the published deposits.
 
-    The published table is first materialised in a scratch location (the
-    given folder is read-only); the batch is then added as new files, the
-    table's listing refreshed, and the table read back by name.
+    The batch is written as new files beside the published ones, which stay
+    as they are; the name then stands for both locations.
     """
-    base = scratch_folder(spark, "published-deposits")
-    name = f"deposits_{base.rsplit('-', 1)[-1]}"
-    published = read_table(spark, folder, "deposits")
-    publish(reconcile.appended(published, published.limit(0)), base)
-    register_table(spark, name, base)
-    batch = ledger_csv.parse_feed(lines(spark, folder), "deposits")
-    append_to_table(spark, reconcile.appended(published.limit(0), batch), name, base)
+    added = scratch_folder(spark, "added-deposits")
+    name = f"deposits_{added.rsplit('-', 1)[-1]}"
+    publish(ledger_csv.parse_feed(lines(spark, folder), "deposits"), added)
+    reconcile.appended(read_table(spark, folder, "deposits"), spark.read.parquet(added)).createOrReplaceTempView(name)
     return spark.table(name)
 
 
