@@ -9,13 +9,13 @@ by best fit into the room that rounding left, or into new sequences.
 
 from __future__ import annotations
 
-from bisect import bisect_left, insort
+from bisect import bisect_left, bisect_right, insort
 from functools import lru_cache
 
 import numpy as np
 
 CLASSES = 64
-MOST_PIECES = 4
+MOST_PIECES = 3
 
 
 @lru_cache(maxsize=4)
@@ -65,36 +65,75 @@ def non_negative_least_squares(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return x
 
 
+class _Pieces:
+    """The pieces not yet packed, by length."""
+
+    def __init__(self, lengths: np.ndarray) -> None:
+        order = np.argsort(lengths, kind="stable")
+        sizes, starts = np.unique(lengths[order], return_index=True)
+        self.sizes: list[int] = sizes.tolist()
+        self.stacks = {size: part.tolist() for size, part in zip(self.sizes, np.split(order, starts[1:]))}
+
+    def take(self, most: int, above: int = 0) -> tuple[int, int] | None:
+        """One of the longest pieces of at most ``most``, if it is longer than ``above``, with its length."""
+        at = bisect_right(self.sizes, most) - 1
+        if at < 0 or self.sizes[at] <= above:
+            return None
+        size = self.sizes[at]
+        piece = self.stacks[size].pop()
+        if not self.stacks[size]:
+            del self.sizes[at]
+        return piece, size
+
+    def put_back(self, piece: int, size: int) -> None:
+        if not self.stacks[size]:
+            insort(self.sizes, size)
+        self.stacks[size].append(piece)
+
+
 def pack(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """The sequence and the offset of each piece; lengths are from 1 to ``capacity``."""
+    sequence, offset = np.full(len(lengths), -1), np.zeros(len(lengths), np.int64)
+    if not len(lengths):
+        return sequence, offset
     width = -(-capacity // CLASSES)
-    classes = -(-lengths // width)
     table = patterns()
-    counts = np.bincount(classes, minlength=CLASSES + 1).astype(float)
-    fitted = non_negative_least_squares(table, np.where(table.any(axis=1), counts, 0)) if len(lengths) else np.zeros(0)
+    counts = np.bincount(-(-lengths // width), minlength=CLASSES + 1).astype(float)
+    fitted = non_negative_least_squares(table, np.where(table.any(axis=1), counts, 0))
 
-    order = np.lexsort((lengths, classes))
-    stacks = [list(s) for s in np.split(order, np.cumsum(np.bincount(classes, minlength=CLASSES + 1))[:-1])]
-    sequence, offset = np.full(len(lengths), -1), np.zeros(len(lengths), np.int64)
+    pieces = _Pieces(lengths)
     filled: list[int] = []
+
+    def place(members: list[tuple[int, int]]) -> None:
+        end = 0
+        for piece, size in members:
+            sequence[piece], offset[piece] = len(filled), end
+            end += size
+        filled.append(end)
+
     for column in np.argsort(-fitted, kind="stable"):
-        need = {int(c): int(table[c, column]) for c in np.flatnonzero(table[:, column])}
-        for _ in range(min(round(fitted[column]), *(len(stacks[c]) // n for c, n in need.items()))):
-            end = 0
-            for c, n in need.items():
-                for _ in range(n):
-                    piece = stacks[c].pop()
-                    sequence[piece], offset[piece] = len(filled), end
-                    end += int(lengths[piece])
-            filled.append(end)
+        *firsts, last = np.repeat(np.arange(CLASSES + 1), table[:, column].astype(int))[::-1].tolist()
+        for _ in range(round(fitted[column])):
+            members = []
+            for part in firsts:
+                members.append(pieces.take(part * width, (part - 1) * width))
+                if members[-1] is None:
+                    break
+            else:  # the last piece may use what the others leave of their classes
+                room = capacity - sum(size for _, size in members)
+                members.append(pieces.take(room, (last - 1) * width))
+            if members[-1] is None:
+                for piece, size in members[:-1]:
+                    pieces.put_back(piece, size)
+                break
+            place(members)
 
     rooms: dict[int, list[int]] = {}
     for number, end in enumerate(filled):
         rooms.setdefault(capacity - end, []).append(number)
     sizes = sorted(rooms)
-    left = np.flatnonzero(sequence < 0)
-    for piece in left[np.argsort(-lengths[left], kind="stable")]:
-        length = int(lengths[piece])
+    while (longest := pieces.take(capacity)) is not None:
+        piece, length = longest
         at = bisect_left(sizes, length)
         if at < len(sizes):
             room = sizes[at]
