@@ -47,10 +47,13 @@ class LanguageModel(NamedTuple):
 
     def scores(self, texts: list[str]) -> np.ndarray:
         """One row of scores per text, near 1 for its language and near 0 for others."""
-        sets = [presence(text) for text in texts]
-        sizes = np.array([len(s) for s in sets])
-        sums = np.add.reduceat(self.table[np.concatenate(sets)], np.cumsum(sizes) - sizes, axis=0)
-        return np.clip(sums / np.sqrt(sizes)[:, None], 0, 1)
+        found = [np.empty((0, len(self.languages)))]
+        for start in range(0, len(texts), 64):  # few at a time, for their many n-grams
+            sets = [presence(text) for text in texts[start : start + 64]]
+            sizes = np.array([len(s) for s in sets])
+            sums = np.add.reduceat(self.table[np.concatenate(sets)], np.cumsum(sizes) - sizes, axis=0)
+            found.append(np.clip(sums / np.sqrt(sizes)[:, None], 0, 1))
+        return np.concatenate(found)
 
 
 def fit(sets: list[np.ndarray], languages: list[str], landmarks: int = 256, ridge: float = 1e-4) -> LanguageModel:
