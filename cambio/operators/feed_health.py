@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cambio.functions.timeparts import MICROS_PER_HOUR, utc_hour
@@ -108,9 +108,8 @@ def dedupe_messages(frames: DataFrame) -> DataFrame:
     kept; every other distinct frame (keep-alives, broken JSON, NULL values)
     stays as landed.
     """
-    copies = _spread_frames_by_text(frames)
-    first = copies.groupBy("digest").agg(F.min("seq").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    again = copies.join(first, "digest").where("seq <> first").select("seq")  # few: only digests and offsets move
+    first = F.min("seq").over(Window.partitionBy("digest"))  # only digests and offsets move
+    again = _spread_frames_by_text(frames).withColumn("first", first).where("seq <> first").select("seq")
     return one_per_seq(frames.select("seq", "received_at", "value").join(again, "seq", "left_anti"))
 
 

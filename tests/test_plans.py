@@ -67,3 +67,14 @@ def test_gap_fill_has_one_row_per_book_and_second(spark, medium):
         (F.unix_seconds(F.max("second")) - F.unix_seconds(F.min("second")) + 1).alias("width"),
     )
     assert span.where(F.col("n") != F.col("width")).count() == 0
+
+
+def _text_exchanges(plan: str) -> int:
+    """Shuffles whose input carries the frames' text."""
+    lines = plan.split("== Initial Plan ==")[0].splitlines()
+    return sum("Exchange hashpartitioning(" in line and "value#" in line for line in lines)
+
+
+def test_frame_text_is_not_a_shuffle_key(spark, small):
+    assert _text_exchanges(_plan(feed.duplicate_frames(spark, small))) == 0
+    assert _text_exchanges(_plan(feed.dedupe_messages(spark, small))) <= 1
