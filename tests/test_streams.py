@@ -9,7 +9,7 @@ import uuid
 from pyspark.sql import functions as F
 
 from cambio.operators import ledger_daily, spreads as sp, timeseries as ts
-from cambio.plans import feed, spread_archive
+from cambio.plans import feed, spread_archive, streams
 from cambio.sources.tables import DEPOSITS, read_table
 from cambio.streaming import jobs
 from tests.frames import FRAME_SCHEMA, level, orders, rows
@@ -305,3 +305,15 @@ def test_text_that_is_not_one_json_object_gives_no_row(spark):
     values = [good, good.replace('"', "'"), good + " x", good + good, good + "," + good, f"[{good}]", f" {good}\n"]
     frames = spark.createDataFrame(rows(values), FRAME_SCHEMA)
     assert sorted(r.seq for r in sp.spread_rows(frames).collect()) == [0, 6]
+
+
+def test_hourly_report_from_bare_messages(spark, scratch):
+    base = _fresh(scratch, "messages")
+    first = 1697371199000  # the last second of an hour
+    quotes = [(first, 90.0), (first + 3000, 80.0), (first + 3000, 80.0), (first + 4000, 70.0)]
+    with open(f"{base}/1.txt", "w") as out:
+        for sent, bid in quotes:
+            out.write(orders(sent=sent, bids=[level(bid)], asks=[level(100.0)]) + "\n")
+        out.write("cut off {\n")
+    found = sorted(streams.hourly_spreads_from_messages(spark, base).collect())
+    assert [(r.book, r.seconds, r.mean_spread) for r in found] == [("btc_mxn", 1, 10.0), ("btc_mxn", 4, 17.5)]
