@@ -7,7 +7,7 @@ import json
 
 
 def level(v, r=100.0, a=1.0, side=1, o="TESTLEVEL0000001"):
-    return {"o": o, "r": r, "a": a, "v": v, "t": side, "d": 1697324643455, "s": "undefined"}
+    return {"o": o, "r": r, "a": a, "v": v, "t": side, "d": 1697324640000, "s": "undefined"}
 
 
 def orders(book="btc_mxn", sent=1697324643644, bids=None, asks=None, **extra):

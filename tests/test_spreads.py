@@ -19,10 +19,11 @@ def _frames(spark, values):
 
 
 def test_single_message_vector(spark):
-    # One level a side; the spread is taken on the level value v.
+    # One level a side; the spread is taken on the level value v.  The level values, the time of sending and
+    # the spread are a known case; everything else is made up.
     value = orders(
-        bids=[level(90.0, r=486460, a=0.37232272, side=1)],
-        asks=[level(100.0, r=486890, a=0.37232272, side=0)],
+        bids=[level(90.0, r=512000, a=0.25, side=1)],
+        asks=[level(100.0, r=512300, a=0.5, side=0)],
     )
     out = sp.spread_rows(_frames(spark, [value])).collect()
     assert len(out) == 1
