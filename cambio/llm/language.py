@@ -92,7 +92,8 @@ def learn_languages(docs: DataFrame, per_language: int = 300) -> LanguageModel:
             yield pa.RecordBatch.from_arrays([batch.column("lang"), batch.column("place"), found], ["lang", "place", "found"])
 
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("lang", "place", "text")
-    rows = sample.mapInArrow(sets, "lang string, place int, found array<int>").toArrow().sort_by([("place", "ascending"), ("lang", "ascending")])
+    rows = sample.mapInArrow(sets, "lang string, place int, found array<int>").toArrow()
+    rows = rows.sort_by([("place", "ascending"), ("lang", "ascending")])
     if not rows.num_rows:
         return LanguageModel([], np.zeros((SLOTS, 0), np.float32))
     return fit([np.asarray(r.values) for r in rows.column("found")], rows.column("lang").to_pylist())
