@@ -8,7 +8,8 @@
     bars     keep one-minute spread bars from landed frames
     dedupe   write the landed feed without replays and re-sent copies
     totals   keep exact deposit totals per day and currency from a deposits stream
-    loader   load deposit CSV files as they land, each line once
+    loader   load one feed's CSV files as they land, each file once
+    daily    load a day's delivered files of all feeds, then refresh the reports
 
 The master, executors and ``spark.checkpoint.dir`` come from the submitting
 command; every date, account, currency and threshold is an argument.
@@ -22,7 +23,7 @@ import datetime as dt
 from pyspark.sql import SparkSession
 
 from cambio.operators import ledger_reports as defaults
-from cambio.plans import ingest, reports, spread_archive
+from cambio.plans import daily_cycle, ingest, reports, spread_archive
 from cambio.session import prepare
 from cambio.sources import ledger_csv
 from cambio.sources.feed import FRAME_SCHEMA, text_frames
@@ -81,7 +82,7 @@ def _parser() -> argparse.ArgumentParser:
         ("bars", "one-minute spread bars"),
         ("dedupe", "landed feed without replays and re-sent copies"),
         ("totals", "deposit totals per day and currency"),
-        ("loader", "deposit CSV lines as they land"),
+        ("loader", "one feed's CSV files as they land"),
     ):
         j = sub.add_parser(name, help=help_text)
         j.add_argument("--source", required=True, help="folder of delivered CSV files" if name == "loader" else "folder the stream reads (Parquet)")
@@ -91,8 +92,18 @@ def _parser() -> argparse.ArgumentParser:
         if name in ("board", "totals"):
             j.add_argument("--table", required=True, help="name of the table to keep current")
         if name == "loader":
+            j.add_argument("--feed", choices=sorted(FEEDS), default="deposits")
             j.add_argument("--strict", action="store_true")
             j.add_argument("--quarantine")
+
+    d = sub.add_parser("daily", help="load a day's files and refresh the reports")
+    d.add_argument("--day", type=_date, required=True)
+    d.add_argument("--landing", required=True, help="folder with one folder of delivered files per feed")
+    d.add_argument("--ledger", required=True, help="folder of the published datasets, one per table")
+    d.add_argument("--output", required=True, help="folder for the reports")
+    d.add_argument("--checkpoint", required=True)
+    d.add_argument("--user-id", default=defaults.REPORT_USER)
+    d.add_argument("--currency", default=defaults.REPORT_CURRENCY)
     return p
 
 
@@ -138,9 +149,13 @@ def main(argv: list[str] | None = None) -> None:
         spread_archive.backfill(spark.read.parquet(args.source), args.archive, landing)
     elif args.job == "loader":
         trigger = None if args.trigger == "once" else args.trigger
-        jobs.start_deposit_file_loader(
-            spark, args.source, args.output, args.checkpoint, args.quarantine, args.strict, trigger
+        jobs.start_file_loader(
+            spark, args.source, args.output, args.checkpoint, args.quarantine, args.strict, trigger, args.feed
         ).awaitTermination()
+    elif args.job == "daily":
+        daily_cycle.run_day(
+            spark, args.landing, args.ledger, args.output, args.checkpoint, args.day, args.user_id, args.currency
+        )
     else:
         trigger = None if args.trigger == "once" else args.trigger
         # The stream takes its schema from the files already landed.

@@ -91,14 +91,11 @@ def register_views(spark: SparkSession, paths: dict[str, str]) -> dict[str, Data
     return {name: spark.table(name) for name in LEDGER_TABLES}
 
 
-def run_reports(spark: SparkSession, paths: dict[str, str], output: str, **params) -> dict[str, str]:
-    """Reads the published datasets by path, registers them by name and writes the eight reports.
+def write_reports(spark: SparkSession, tables: dict[str, DataFrame], output: str, **params) -> dict[str, str]:
+    """Writes the eight reports over the four ledger tables; returns the file of each.
 
-    ``paths`` maps each of deposits, withdrawals, user_events and users to its
-    location.  The output folder is created when missing.  Returns the written
-    file of each report.
+    The output folder is created when missing; reports already there are replaced.
     """
-    tables = register_views(spark, paths)
     ensure_folder(spark, output)
     written = {name: f"{output.rstrip('/')}/{name}" for name in REPORT_FILES}
     frames = report_frames(tables, **params)
@@ -111,10 +108,17 @@ def run_reports(spark: SparkSession, paths: dict[str, str], output: str, **param
     return written
 
 
-def run_ledger_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """Runs the report job over a folder's tables; returns the data lines written, per file."""
-    output = scratch_folder(spark, "reports")
-    written = run_reports(spark, {n: table_path(folder, n) for n in LEDGER_TABLES}, output)
+def run_reports(spark: SparkSession, paths: dict[str, str], output: str, **params) -> dict[str, str]:
+    """Reads the published datasets by path, registers them by name and writes the eight reports.
+
+    ``paths`` maps each of deposits, withdrawals, user_events and users to its
+    location.  Returns the written file of each report.
+    """
+    return write_reports(spark, register_views(spark, paths), output, **params)
+
+
+def report_lines(spark: SparkSession, written: dict[str, str]) -> DataFrame:
+    """The data lines of written reports: ``file_name`` and ``line``."""
     parts = [
         spark.read.text(path)
         .withColumn("_pos", F.monotonically_increasing_id())
@@ -128,6 +132,12 @@ def run_ledger_reports(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
+def run_ledger_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs the report job over a folder's tables; returns the data lines written, per file."""
+    output = scratch_folder(spark, "reports")
+    return report_lines(spark, run_reports(spark, {n: table_path(folder, n) for n in LEDGER_TABLES}, output))
+
+
 def register_ledger_tables(spark: SparkSession, folder: str, database: str = "default") -> DataFrame:
     """Registers the four published datasets as external tables; returns each table's row count by name.
 

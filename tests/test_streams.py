@@ -285,7 +285,7 @@ def test_loader_adds_to_a_published_dataset(spark, scratch):
         with open(f"{base}/in/{name}", "w") as out:
             out.write("id,event_timestamp,user_id,amount,currency,tx_status\n3,2021-07-02 00:00:00,c,1,mxn,complete\n")
         for _ in range(2):  # a restart adds nothing
-            jobs.start_deposit_file_loader(spark, f"{base}/in", f"{base}/deposits", f"{base}/ck", trigger=None).awaitTermination()
+            jobs.start_file_loader(spark, f"{base}/in", f"{base}/deposits", f"{base}/ck", trigger=None).awaitTermination()
     assert sorted(r.id for r in spark.read.parquet(f"{base}/deposits").collect()) == [1, 2, 3, 3]
 
 
