@@ -11,6 +11,7 @@ time buckets, never by pairing all rows of an account.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -573,19 +574,21 @@ SELECT currency, CAST(rank AS INTEGER) AS rank, id, user_id, event_timestamp, am
 """
 
 
-def heavy_hitter_accounts(deposits: DataFrame, share: float = 0.01) -> DataFrame:
+def heavy_hitter_accounts(deposits: DataFrame, share: float = 0.01, tracked: int = 10_000) -> DataFrame:
     """Accounts holding at least ``share`` of all deposits rows with an account.
 
-    Counts are exact and partially aggregated per task, so memory per task is
-    bounded by the accounts it sees; the total is a scalar subquery evaluated
-    once, with no join.
+    One pass keeps a sketch of at most ``tracked`` accounts per task.  Its
+    counts are never too low, and too high by at most 3.5 / ``tracked`` of all
+    rows; with no more accounts than that they are exact.
     """
     rows = deposits.where(F.col("user_id").isNotNull()).select(normalized("user_id").alias("user_id"))
-    total = rows.agg(F.count(F.lit(1))).scalar()
+    # No more accounts than this can reach the share, even with counts that are too high.
+    most = min(tracked, math.ceil(1 / max(share - 3.5 / tracked, 1 / tracked)))
+    sketch = rows.agg(F.expr(f"approx_top_k(user_id, {most}, {tracked})").alias("top"), F.count(F.lit(1)).alias("total"))
     return (
-        rows.groupBy("user_id")
-        .agg(F.count(F.lit(1)).alias("count_approx"))
-        .where(F.col("count_approx") >= F.lit(share) * total)
+        sketch.select("total", F.inline("top"))
+        .where(F.col("count") >= F.lit(share) * F.col("total"))
+        .select(F.col("item").alias("user_id"), F.col("count").alias("count_approx"))
     )
 
 
