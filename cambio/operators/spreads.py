@@ -202,6 +202,21 @@ def book_depth_per_message(frames: DataFrame) -> DataFrame:
     return out.withColumn("imbalance", imbalance).distinct()
 
 
+def frame_depth_and_spread(frames: DataFrame, field: str = "v") -> DataFrame:
+    """The spread on ``field`` of every distinct frame that gives one, with the total amount on each side."""
+    decoded = decode(frames.select("seq", "value"))
+    sides = [_side_sum("bids", "a").alias("bid_amount"), _side_sum("asks", "a").alias("ask_amount")]
+    return one_per_seq(
+        decoded.where(gives_spread(field)).select(
+            "seq",
+            "book",
+            millis_to_instant("sent").alias("orderbook_timestamp"),
+            percent_spread(_first("asks", field), _first("bids", field)).alias("spread"),
+            *sides,
+        )
+    )
+
+
 def top_of_book_by_rate(frames: DataFrame) -> DataFrame:
     """True best bid (highest rate) and ask (lowest rate) per orders frame, with mid and spread in bp."""
     decoded = decode(frames.select("seq", "value")).where(_orders())

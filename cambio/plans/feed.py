@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cambio.operators import arbitrage, valuation
+from cambio.operators import arbitrage, models, valuation
 from cambio.operators import feed_health as health
 from cambio.operators import spreads as sp
 from cambio.operators import timeseries as ts
@@ -128,3 +128,11 @@ def customer_value_in_mxn(spark: SparkSession, folder: str) -> DataFrame:
     """What the exchange owes each customer, in pesos at the feed's latest prices."""
     holdings = user_net_position(read_table(spark, folder, "deposits"), read_table(spark, folder, "withdrawals"))
     return valuation.customer_value(holdings, valuation.latest_prices(top_of_book_by_rate(spark, folder)))
+
+
+def spread_regime_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return models.spread_regime_clusters(frames(spark, folder))
+
+
+def spread_forecast_next_minute(spark: SparkSession, folder: str) -> DataFrame:
+    return models.spread_forecast_next_minute(frames(spark, folder))

@@ -13,6 +13,7 @@ from cambio.operators import ledger_daily as daily
 from cambio.operators import ledger_quality as quality
 from cambio.operators import ledger_reports as reports
 from cambio.operators import ledger_users as accounts
+from cambio.operators import models
 from cambio.sources.tables import read_table
 
 
@@ -202,3 +203,7 @@ def dedupe_published_deposits(spark: SparkSession, folder: str) -> DataFrame:
 
 def deposit_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
     return quality.deposit_anomaly_scores(_t(spark, folder, "deposits"))
+
+
+def user_segments(spark: SparkSession, folder: str) -> DataFrame:
+    return models.user_segments(*(_t(spark, folder, name) for name in ("deposits", "withdrawals", "user_events")))
