@@ -14,11 +14,6 @@ from pyspark.sql import functions as F
 from cambio.functions.timeparts import millis_to_instant
 from cambio.sources.feed import decode, one_per_seq
 
-# Text that may stand for a number, boolean, object or array of the frame, and how to tell.
-JSON_VALUE = r"^(-?[0-9.]+([eE][-+]?[0-9]+)?|true|false|\{.*|\[.*)$"
-_STRINGS = "array<struct<o: variant, s: variant>>"
-LEVEL_STRINGS = f"payload struct<bids: {_STRINGS}, asks: {_STRINGS}>"
-
 SPREAD_COLUMNS = ["seq", "orderbook_timestamp", "book", "ask", "bid", "spread"]
 
 
@@ -132,31 +127,22 @@ def _orders_with_payload(frames: DataFrame) -> DataFrame:
     decoded = decode(frames.select("seq", "value"))
     return decoded.where(
         F.coalesce(F.col("type") == "orders", F.lit(False)) & F.col("payload").isNotNull()
-    ).select("seq", "book", "sent", "payload", "value")
+    ).select("seq", "book", "sent", "payload")
 
 
 def book_levels_flat(frames: DataFrame) -> DataFrame:
     """Every price level of every distinct orders frame, one row per level and side.
 
     Both sides are tagged and concatenated into one array per frame and
-    exploded once, so each frame is decoded a single time.  Only a level whose
-    ``o`` or ``s`` reads like a number or another JSON value is looked up
-    again, and is NULL there unless the frame has it as a string.
+    exploded once, so each frame is decoded a single time.
     """
     orders = _orders_with_payload(frames)
 
     def tagged(side: str, array: str) -> Column:
         arr = F.coalesce(F.col(f"payload.{array}"), F.array())
-
-        def entry(level: Column, i: Column) -> Column:
-            def string(name: str) -> Column:
-                kind = F.schema_of_variant(F.get(F.from_json("value", LEVEL_STRINGS)["payload"][array], i)[name])
-                return F.when(~level[name].rlike(JSON_VALUE) | (kind == "STRING"), level[name])
-
-            checked = level.withField("o", string("o")).withField("s", string("s"))
-            return F.struct(F.lit(side).alias("side"), i.alias("position"), checked.alias("l"))
-
-        return F.transform(arr, entry)
+        return F.transform(
+            arr, lambda level, i: F.struct(F.lit(side).alias("side"), i.alias("position"), level.alias("l"))
+        )
 
     levels = orders.select("seq", "book", "sent", F.explode(F.concat(tagged("bid", "bids"), tagged("ask", "asks"))).alias("e"))
     return levels.select(

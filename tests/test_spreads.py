@@ -206,11 +206,3 @@ def test_smallest_per_group_against_brute_force(spark, half_width):
         kk = 1 if n >= 100 and kk < 1 else kk
         want += [(book or 0, seq) for _, seq in sorted(rows)[:kk]]
     assert got == sorted(want)
-
-
-def test_level_strings_are_null_unless_the_frame_has_strings(spark):
-    # made-up levels: a number and an object where strings belong, and strings that read like them
-    odd = [{**level(90.0), "o": 5, "s": {"x": 1}}, {**level(89.0), "o": "5", "s": "true"}, {**level(88.0), "o": "a5"}]
-    frames = spark.createDataFrame([(1, orders(bids=odd, asks=[]))], "seq long, value string")
-    rows = {r.position: (r.o, r.s) for r in sp.book_levels_flat(frames).collect()}
-    assert rows[0] == (None, None) and rows[1] == ("5", "true") and rows[2][0] == "a5"
