@@ -1,12 +1,15 @@
 """Passages that several documents share, by a sparse suffix array.
 
-A suffix of a document is the words from one position on.  Only suffixes at
-minimiser positions are kept: where the hash of the next ``GRAM`` words is the
-least among ``WINDOW`` neighbours.  The choice depends on the words alone, so
-a passage of at least ``GRAM + WINDOW - 1`` words has one of the same suffixes
-wherever it occurs.  Suffixes that begin like one of another document are
-sorted; each is compared with its neighbours from other documents, to the
-right and then to the left of its position.  Overlapping matches join to whole
+A suffix of a document is the words from one position on.  Two documents share
+a passage where suffixes of theirs begin with the same words, as many as a
+passage must have.  Suffixes are grouped by the hash of these words, so every
+one meets all others that begin alike, however many documents have them.
+
+Few suffixes take part.  Positions are selected where the hash of the next
+``GRAM`` words is the least among ``WINDOW`` neighbours.  The choice depends on
+the words alone, so each stretch of ``GRAM + WINDOW - 1`` words has the same
+selected position wherever it occurs; a passage with a selected position that
+no other document has is not shared.  Overlapping matches join to whole
 passages.
 """
 
@@ -23,127 +26,68 @@ from cambio.llm.shingles import mixed, word_hashes
 from cambio.llm.storage import bounded_batches, stored
 
 GRAM, WINDOW = 8, 24
-#: Documents before and after a suffix in sorted order that it is compared with.
-NEAR = 4
+
+
+def _rolled(words: np.ndarray, width: int) -> np.ndarray:
+    """The hash of every ``width`` consecutive words."""
+    found = np.zeros(len(words) - width + 1, np.uint64)
+    for i in range(width):
+        found = found * np.uint64(0xD6E8FEB86659FD93) + words[i : len(found) + i]
+    return mixed(found)
+
+
+def _selected(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of the words that follow each position, and the position selected in every stretch of text."""
+    grams = _rolled(words, GRAM)
+    least = np.lib.stride_tricks.sliding_window_view(grams, WINDOW).argmin(axis=1)
+    return grams, least + np.arange(len(least))
 
 
 def minimisers(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The selected positions in a text, given the hashes of its words, and the hash of the words that follow each."""
     if len(words) < GRAM + WINDOW - 1:
         return np.empty(0, np.int64), np.empty(0, np.uint64)
-    grams = np.zeros(len(words) - GRAM + 1, np.uint64)
-    for i in range(GRAM):
-        grams = grams * np.uint64(0xD6E8FEB86659FD93) + words[i : len(grams) + i]
-    grams = mixed(grams)
-    least = np.lib.stride_tricks.sliding_window_view(grams, WINDOW).argmin(axis=1)
-    places = np.unique(least + np.arange(len(least)))
+    grams, chosen = _selected(words)
+    places = np.unique(chosen)
     return places, grams[places]
 
 
 def _marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [minimisers(word_hashes(t)) for t in batch.column("text").cast(pa.binary()).to_pylist()]
-        ends = np.cumsum([0, *(len(p) for p, _ in found)], dtype=np.int32)
-        places = np.concatenate([np.empty(0, np.int64), *(p for p, _ in found)]).astype(np.int32)
-        keys = np.concatenate([np.empty(0, np.uint64), *(k for _, k in found)]).view(np.int64)
-        marks = pa.StructArray.from_arrays([pa.array(places), pa.array(keys)], ["place", "key"])
-        columns = [batch.column("doc_id"), pa.ListArray.from_arrays(ends, marks)]
-        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "marks"])
-
-
-def _contexts(reach: int):
-    """The words on both sides of each marked position, two bytes a word: ``after`` it, and ``before`` it backwards."""
+        found = [np.unique(minimisers(word_hashes(t))[1]) for t in batch.column("text").cast(pa.binary()).to_pylist()]
+        ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
+        keys = pa.array(np.concatenate([np.empty(0, np.uint64), *found]).view(np.int64))
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.ListArray.from_arrays(ends, keys)], ["doc_id", "keys"])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                one = batch.slice(row, 1)
-                words = word_hashes(one.column("text").cast(pa.binary())[0].as_py())
-                marks = one.column("marks")[0].values
-                places = np.asarray(marks.field("place")).astype(np.int64)
-                # Beyond the ends of the text stand numbers that differ from each other and between documents.
-                own = mixed(np.array([one.column("doc_id")[0].as_py()], np.int64).view(np.uint64))
-                fill = mixed(own + np.arange(2 * reach, dtype=np.uint64))
-                codes = (np.concatenate([fill[:reach], words, fill[reach:]]) >> np.uint64(48)).astype(">u2")
-                near = places[:, None] + reach
-                after = codes[near + np.arange(reach)]
-                before = codes[near - 1 - np.arange(reach)]
-                size = 2 * reach
-                columns = [
-                    pa.array(np.full(len(places), one.column("doc_id")[0].as_py(), np.int64)),
-                    pa.array(places.astype(np.int32)),
-                    marks.field("key"),
-                    pa.FixedSizeBinaryArray.from_buffers(pa.binary(size), len(places), [None, pa.py_buffer(after.tobytes())]),
-                    pa.FixedSizeBinaryArray.from_buffers(pa.binary(size), len(places), [None, pa.py_buffer(before.tobytes())]),
-                ]
-                columns[3:] = [c.cast(pa.binary()) for c in columns[3:]]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "place", "key", "after", "before"])
-
-    return run
 
+def _starts(least: int):
+    """The positions at which a passage of ``least`` words may be shared, and the hash of its words.
 
-def _common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The number of equal words at the start of each pair of rows."""
-    differ = a != b
-    return np.where(differ.any(axis=1), differ.argmax(axis=1), a.shape[1])
-
-
-def _matches(reach: int, least: int):
-    """Compares sorted suffixes with their neighbours from other documents.
-
-    Gives the matched word range of each suffix.  The outermost rows of a
-    partition come back with their contexts, to be compared with each other.
+    Every stretch of such a passage has a selected position, whose key must be among the document's shared ones.
     """
 
-    names = ["doc_id", "first", "last", "other_id", "place", "key", "after", "before"]
-
-    def found(rows: pa.Table) -> pa.RecordBatch | None:
-        docs, places = rows["doc_id"].to_numpy(), rows["place"].to_numpy()
-        keys = rows["key"].to_numpy()
-        after, before = (
-            np.frombuffer(b"".join(rows[c].to_pylist()), ">u2").reshape(len(docs), reach) for c in ("after", "before")
-        )
-        change = np.flatnonzero(docs[1:] != docs[:-1]) + 1
-        runs = np.concatenate(([0], change, [len(docs)]))
-        run = np.repeat(np.arange(len(runs) - 1), np.diff(runs))
-        best = np.zeros((len(docs), 4), np.int64)  # words matched, first, last, other document
-        last = len(runs) - 1
-        before_it = [np.where(run >= step, runs[np.maximum(run - step + 1, 0)] - 1, -1) for step in range(1, NEAR + 1)]
-        after_it = [np.where(run + step < last, runs[np.minimum(run + step, last)], -1) for step in range(1, NEAR + 1)]
-        for other in before_it + after_it:
-            at = np.flatnonzero(other >= 0)
-            at = at[keys[at] == keys[other[at]]]
-            right, left = _common(after[at], after[other[at]]), _common(before[at], before[other[at]])
-            better = (right + left >= least) & (right + left > best[at, 0])
-            rank = np.stack([right + left, places[at] - left, places[at] + right, docs[other[at]]], axis=1)
-            best[at[better]] = rank[better]
-        at = np.flatnonzero(best[:, 0])
-        columns = [docs[at], best[at, 1], best[at, 2], best[at, 3]]
-        nothing = [pa.nulls(len(at), t) for t in (pa.int32(), pa.int64(), pa.binary(), pa.binary())]
-        return pa.RecordBatch.from_arrays([*map(pa.array, columns), *nothing], names)
-
-    def edge(rows: pa.Table) -> pa.RecordBatch:
-        row = rows.combine_chunks().to_batches()[0]
-        nothing = [pa.nulls(1, pa.int64())] * 3
-        return pa.RecordBatch.from_arrays([row["doc_id"], *nothing, *(row[c] for c in names[4:])], names)
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            rows = pa.Table.from_batches([batch])
-            if held is None:
-                yield edge(rows.slice(0, 1))
-            else:
-                rows = pa.concat_tables([held, rows])
-            yield found(rows)
-            # The last documents' suffixes have yet to meet what follows; they keep the neighbours before them.
-            docs = rows["doc_id"].to_numpy()
-            starts = np.flatnonzero(docs[1:] != docs[:-1]) + 1
-            held = rows.slice(int(starts[-2 * NEAR]) if len(starts) >= 2 * NEAR else 0)
-        if held is not None:
-            yield edge(held.slice(held.num_rows - 1))
+            docs, places, hashes = [], [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
+            for row, text in enumerate(batch.column("text").cast(pa.binary()).to_pylist()):
+                words = word_hashes(text)
+                if len(words) < least:
+                    docs.append(0)
+                    continue
+                grams, chosen = _selected(words)
+                known = np.isin(grams, np.asarray(batch.column("keys")[row].values).view(np.uint64))[chosen]
+                stretches = least - GRAM - WINDOW + 2
+                missing = np.concatenate(([0], np.cumsum(~known)))
+                at = np.flatnonzero(missing[stretches:] == missing[:-stretches])
+                docs.append(len(at))
+                places.append(at)
+                hashes.append(_rolled(words, least)[at])
+            columns = [
+                pa.array(np.repeat(batch.column("doc_id").to_numpy(), docs)),
+                pa.array(np.concatenate(places).astype(np.int32)),
+                pa.array(np.concatenate(hashes).view(np.int64)),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "first", "words"])
 
     return run
 
@@ -162,20 +106,18 @@ def repeated_passages(docs: DataFrame, least: int = 50) -> DataFrame:
         raise ValueError(f"passages must have at least {GRAM + WINDOW - 1} words")
     bounded_batches(docs.sparkSession)
     docs = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    marks = stored(docs.mapInArrow(_marks, "doc_id long, marks array<struct<place:int,key:long>>"), "suffix-marks")
-    marks = marks.select("doc_id", F.inline("marks"))
+    marks = stored(docs.mapInArrow(_marks, "doc_id long, keys array<long>"), "suffix-marks")
+    marks = marks.select("doc_id", F.explode("keys").alias("key"))
     keys = marks.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
     keys = stored(keys.select("key"), "shared-keys")  # on its own, so that Spark can split the rows of a common key
-    shared = marks.join(keys, "key").groupBy("doc_id").agg(F.collect_set(F.struct("place", "key")).alias("marks"))
-
-    suffix = "doc_id long, place int, key long, after binary, before binary"
-    suffixes = docs.join(shared, "doc_id").select("doc_id", "text", "marks").mapInArrow(_contexts(least), suffix)
-    order = ["key", "after", "doc_id", "place"]
-    row = "doc_id long, first long, last long, other_id long, place int, key long, after binary, before binary"
-    compare = _matches(least, least)
-    found = stored(suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(compare, row), "suffix-matches")
-    edges = found.where("key IS NOT NULL").select("doc_id", "place", "key", "after", "before")  # two per partition
-    spans = found.where("key IS NULL").union(edges.coalesce(1).sortWithinPartitions(*order).mapInArrow(compare, row).where("key IS NULL"))
+    shared = marks.join(keys, "key").groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
+
+    starts = docs.join(shared, "doc_id").select("doc_id", "text", "keys")
+    starts = stored(starts.mapInArrow(_starts(least), "doc_id long, first int, words long"), "suffix-starts")
+    common = starts.groupBy("words").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
+    common = stored(common, "shared-starts")  # on its own, for the same reason
+    other = F.when(F.col("low") == F.col("doc_id"), F.col("high")).otherwise(F.col("low"))
+    spans = starts.join(common, "words").select("doc_id", "first", (F.col("first") + least).alias("last"), other.alias("other_id"))
 
     earlier = Window.partitionBy("doc_id").orderBy("first", "last", "other_id").rowsBetween(Window.unboundedPreceding, -1)
     upto = Window.partitionBy("doc_id").orderBy("first", "last", "other_id")
