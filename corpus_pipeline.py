@@ -19,8 +19,14 @@ from cambio.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents without any text in a language."""
-    found = identified(docs, learn_languages(docs))
+    """Drops documents without any text in a language.
+
+    If no document tells its language, those with a letter stay.
+    """
+    model = learn_languages(docs)
+    if not model.languages:
+        return docs.where("text RLIKE '\\\\p{L}' OR lower(text) <> upper(text)")
+    found = identified(docs, model)
     return found.where(f"lang_pred <> '{UNKNOWN}'").select("doc.*")
 
 
