@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cambio.llm.storage import broadcast_if_small, cut, without_ids
+from cambio.llm.storage import broadcast_if_small, cut
 
 #: A chunk: at least 2048 characters up to a line end or the text's end, 16384 at most; or the rest of the text.
 CHUNK = r"(?s).{2047,16383}?(?:\n|\z)|.{1,16384}"
@@ -72,8 +72,19 @@ def _told_apart(texts: DataFrame, shared: DataFrame, identifier) -> DataFrame:
 
 
 def without_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose text a row with a larger doc_id repeats; all columns are kept.
+    """``docs`` with one row of every text, in all its columns: one with the text's largest doc_id.
 
-    Rows without doc_id stay.
+    NULL counts as an empty text.  Rows are told apart by doc_id and text, so
+    another text under the same doc_id stays.
     """
-    return without_ids(docs, duplicate_groups(docs).where("NOT kept").select("doc_id"))
+    rows = duplicate_groups(docs).where("group_size > 1").groupBy("doc_id", "text_sha256")
+    rows = rows.agg(F.first("kept").alias("kept"), F.count("*").alias("times")).where("NOT kept OR times > 1")
+    rows = cut(rows.select(F.col("doc_id").alias("copied_id"), F.col("text_sha256").alias("copied_text"), "kept"))
+    digest = F.sha2(F.coalesce(docs["text"], F.lit("")), 256)
+    same = docs["doc_id"].eqNullSafe(F.col("copied_id")) & (digest == F.col("copied_text"))
+    others = docs.join(broadcast_if_small(rows), same, "left_anti")
+    repeated = rows.where("kept")
+    if repeated.isEmpty():
+        return others
+    again = docs.join(broadcast_if_small(repeated), same, "left_semi").select(F.struct("*").alias("row"), digest.alias("digest"))
+    return others.union(again.dropDuplicates(["digest"]).select("row.*"))
