@@ -17,6 +17,10 @@ MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
 MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
+# Epoch milliseconds of the first and last instant with a four-digit year.
+FIRST_MILLIS = -62_135_596_800_000
+LAST_MILLIS = 253_402_300_799_999
+
 UTC = dt.timezone.utc
 
 
@@ -24,9 +28,17 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def whole_units(number: Column, unit: int) -> Column:
+    """How many whole ``unit`` an integer holds, rounded down, in integer arithmetic.
+
+    Division in floating point would round the last microseconds of distant
+    years up to the next day.
+    """
+    return F.call_function("div", number - F.pmod(number, F.lit(unit)), F.lit(unit))
+
+
 def _floor_micros(ts: Column | str, unit: int) -> Column:
-    micros = F.unix_micros(_col(ts))
-    return F.floor(micros / F.lit(unit)).cast("long")
+    return whole_units(F.unix_micros(_col(ts)), unit)
 
 
 def utc_day(ts: Column | str) -> Column:
@@ -97,8 +109,8 @@ def between_days(ts: Column | str, start: dt.date | str, end: dt.date | str) ->
 
 
 def millis_to_instant(ms: Column | str) -> Column:
-    """Epoch milliseconds to a UTC instant."""
-    return F.timestamp_millis(_col(ms))
+    """Epoch milliseconds to a UTC instant; NULL outside the years 1 to 9999."""
+    return F.when(_col(ms).between(FIRST_MILLIS, LAST_MILLIS), F.timestamp_millis(_col(ms)))
 
 
 def seconds_between(later: Column | str, earlier: Column | str) -> Column:
@@ -109,11 +121,11 @@ def seconds_between(later: Column | str, earlier: Column | str) -> Column:
 def _clock_parts(ts: Column | str) -> tuple[Column, Column, Column, Column, Column]:
     """UTC (date, hour, minute, second, microsecond) of an instant, independent of the session zone."""
     us = F.unix_micros(_col(ts))
-    day = F.date_from_unix_date(F.floor(us / F.lit(MICROS_PER_DAY)).cast("int"))
+    day = utc_day(ts)
     of_day = F.pmod(us, F.lit(MICROS_PER_DAY))
-    hour = F.floor(of_day / F.lit(MICROS_PER_HOUR))
-    minute = F.floor(F.pmod(of_day, F.lit(MICROS_PER_HOUR)) / F.lit(MICROS_PER_MINUTE))
-    second = F.floor(F.pmod(of_day, F.lit(MICROS_PER_MINUTE)) / F.lit(MICROS_PER_SECOND))
+    hour = whole_units(of_day, MICROS_PER_HOUR)
+    minute = whole_units(F.pmod(of_day, F.lit(MICROS_PER_HOUR)), MICROS_PER_MINUTE)
+    second = whole_units(F.pmod(of_day, F.lit(MICROS_PER_MINUTE)), MICROS_PER_SECOND)
     micro = F.pmod(of_day, F.lit(MICROS_PER_SECOND))
     return day, hour, minute, second, micro
 

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import VariantType
 
-from cambio.functions.timeparts import MICROS_PER_HOUR, utc_hour
+from cambio.functions.timeparts import millis_to_instant, utc_hour
 from cambio.operators.spreads import FRAMES_SQL, SPREADS_SQL_PREFIX, gives_spread
 from cambio.sources.feed import decode, one_per_seq
 
@@ -14,7 +15,7 @@ LATE_AFTER_SECONDS = 60
 
 def decode_messages(frames: DataFrame) -> DataFrame:
     """Top-level fields of every distinct frame, with NULLs where the text does not hold them."""
-    d = decode(frames.select("seq", "received_at", "value"))
+    d = decode(frames.select("seq", "received_at", "value"), level=VariantType())
 
     def count(array: str):
         return F.when(F.col(f"payload.{array}").isNotNull(), F.size(F.col(f"payload.{array}")).cast("int"))
@@ -31,29 +32,29 @@ def decode_messages(frames: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def _sent_micros():
-    return F.col("sent") * F.lit(1000)
+def _with_sent_at(frames: DataFrame) -> DataFrame:
+    """The decoded frames of a book whose ``sent`` is an instant, given as ``sent_at``."""
+    return (
+        decode(frames.select("seq", "received_at", "value"))
+        .withColumn("sent_at", millis_to_instant("sent"))
+        .where(F.col("book").isNotNull() & F.col("sent_at").isNotNull())
+    )
 
 
 def late_messages(frames: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS) -> DataFrame:
     """Frames that landed more than ``late_after_seconds`` after they were sent."""
-    d = decode(frames.select("seq", "received_at", "value")).where(
-        F.col("type").isNotNull() & F.col("book").isNotNull() & F.col("sent").isNotNull()
-    )
-    delay_us = F.unix_micros("received_at") - _sent_micros()
+    d = _with_sent_at(frames).where(F.col("type").isNotNull())
+    delay_us = F.unix_micros("received_at") - F.unix_micros("sent_at")
     return (
         d.where(delay_us > F.lit(late_after_seconds * 1_000_000))
         .select(
             "seq",
             "type",
             "book",
-            F.timestamp_millis("sent").alias("sent_at"),
+            "sent_at",
             "received_at",
             (delay_us / F.lit(1e6)).alias("delay_seconds"),
-            (
-                F.floor(_sent_micros() / F.lit(MICROS_PER_HOUR))
-                != F.floor(F.unix_micros("received_at") / F.lit(MICROS_PER_HOUR))
-            ).alias("crosses_hour"),
+            (utc_hour("sent_at") != utc_hour("received_at")).alias("crosses_hour"),
         )
         .distinct()
     )
@@ -62,13 +63,12 @@ def late_messages(frames: DataFrame, late_after_seconds: int = LATE_AFTER_SECOND
 def message_latency_stats(frames: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS) -> DataFrame:
     """Frame count, mean and maximum delivery latency, and late frames, per book and UTC hour of sending."""
     d = (
-        decode(frames.select("seq", "received_at", "value"))
-        .where(F.col("book").isNotNull() & F.col("sent").isNotNull())
+        _with_sent_at(frames)
         .select(
             "seq",
             "book",
-            utc_hour(F.timestamp_millis("sent")).alias("hour"),
-            ((F.unix_micros("received_at") - _sent_micros()) / F.lit(1000.0)).alias("latency_ms"),
+            utc_hour("sent_at").alias("hour"),
+            ((F.unix_micros("received_at") - F.unix_micros("sent_at")) / F.lit(1000.0)).alias("latency_ms"),
         )
         .distinct()
     )

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from cambio.functions.ids import normalized
 
 # A clean account id: 32 lower-case hexadecimal characters.
-CLEAN_ID = "^[0-9a-f]{32}$"
-HEX32 = "^[0-9a-fA-F]{32}$"
+CLEAN_ID = r"^[0-9a-f]{32}\z"
+HEX32 = r"^[0-9a-fA-F]{32}\z"
 
 
 def user_id_defect(user_id) -> F.Column:
@@ -24,7 +24,7 @@ def user_id_defect(user_id) -> F.Column:
     return (
         F.when(c.isNull(), "null")
         .when(trimmed == "", "empty")
-        .when(c.rlike(r"^\s|\s$"), "padded")
+        .when(c.rlike(r"^\s|\s\z"), "padded")
         .when(trimmed.rlike(HEX32) & trimmed.rlike("[A-F]"), "upper")
         .when(~c.rlike(CLEAN_ID), "malformed")
     )

@@ -24,6 +24,7 @@ from cambio.functions.timeparts import (
     between_days,
     utc_day,
     utc_month,
+    whole_units,
 )
 from cambio.operators.ledger_reports import DEPOSIT_THRESHOLD, LOGIN_RANGE
 
@@ -245,7 +246,7 @@ def dormant_users(
         .where(F.col("last_activity") < F.lit(as_of - dt.timedelta(days=idle_days)))
     )
     known = users.select(normalized("user_id").alias("user_id")).where(F.col("user_id").isNotNull()).distinct()
-    idle = F.floor((F.unix_micros(F.lit(as_of)) - F.unix_micros("last_activity")) / F.lit(MICROS_PER_DAY))
+    idle = whole_units(F.unix_micros(F.lit(as_of)) - F.unix_micros("last_activity"), MICROS_PER_DAY)
     return known.join(last, "user_id").select("user_id", "last_activity", idle.cast("int").alias("days_idle"))
 
 
@@ -447,7 +448,7 @@ def rapid_deposit_withdrawal(
         )
 
     def bucket_of(micros) -> Column:
-        return F.floor(micros / F.lit(bucket)).cast("long")
+        return whole_units(micros, bucket)
 
     d = clean(deposits).select(
         F.col("id").alias("deposit_id"),
@@ -466,7 +467,7 @@ def rapid_deposit_withdrawal(
         F.col("amount").alias("withdrawal_amount"),
         F.explode(F.sequence(bucket_of(w_us - F.lit(window)), bucket_of(w_us))).alias("bucket"),
     )
-    gap = F.floor((F.unix_micros("w_ts") - F.unix_micros("d_ts")) / F.lit(MICROS_PER_SECOND))
+    gap = whole_units(F.unix_micros("w_ts") - F.unix_micros("d_ts"), MICROS_PER_SECOND)
     return (
         d.join(w, ["user_id", "currency", "bucket"])
         .where(

@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cambio.functions.timeparts import millis_to_instant
-from cambio.sources.feed import decode, one_per_seq
+from cambio.sources.feed import LEVEL, LEVEL_NUMBERS, decode, one_per_seq, string_value
 
 SPREAD_COLUMNS = ["seq", "orderbook_timestamp", "book", "ask", "bid", "spread"]
 
@@ -32,7 +33,7 @@ def _sides_ready(field: str) -> Column:
 
 
 def _orders() -> Column:
-    return F.coalesce((F.col("type") == "orders") & F.col("sent").isNotNull(), F.lit(False))
+    return F.coalesce((F.col("type") == "orders") & millis_to_instant("sent").isNotNull(), F.lit(False))
 
 
 def percent_spread(ask: Column, bid: Column) -> Column:
@@ -99,6 +100,7 @@ def reject_reason() -> Column:
         .when(~F.col("valid_json"), "not a JSON object")
         .when(F.col("type").isNull(), "no string type")
         .when(F.col("sent").isNull(), "orders frame without integer sent")
+        .when(millis_to_instant("sent").isNull(), "sent is no instant of the years 1 to 9999")
         .when(F.col("payload").isNull(), "orders frame without payload object")
         .when(F.col("payload.bids").isNull(), "no bids array")
         .when(F.col("payload.asks").isNull(), "no asks array")
@@ -123,8 +125,8 @@ def spread_rejects(frames: DataFrame) -> DataFrame:
     return one_per_seq(rejects_from_decoded(decode(frames.select("seq", "received_at", "value"))))
 
 
-def _orders_with_payload(frames: DataFrame) -> DataFrame:
-    decoded = decode(frames.select("seq", "value"))
+def _orders_with_payload(frames: DataFrame, level: StructType = LEVEL_NUMBERS) -> DataFrame:
+    decoded = decode(frames.select("seq", "value"), level=level)
     return decoded.where(
         F.coalesce(F.col("type") == "orders", F.lit(False)) & F.col("payload").isNotNull()
     ).select("seq", "book", "sent", "payload")
@@ -136,7 +138,7 @@ def book_levels_flat(frames: DataFrame) -> DataFrame:
     Both sides are tagged and concatenated into one array per frame and
     exploded once, so each frame is decoded a single time.
     """
-    orders = _orders_with_payload(frames)
+    orders = _orders_with_payload(frames, LEVEL)
 
     def tagged(side: str, array: str) -> Column:
         arr = F.coalesce(F.col(f"payload.{array}"), F.array())
@@ -151,7 +153,9 @@ def book_levels_flat(frames: DataFrame) -> DataFrame:
         "sent",
         F.col("e.side").alias("side"),
         F.col("e.position").cast("int").alias("position"),
-        *[F.col(f"e.l.{f}").alias(f) for f in ("o", "r", "a", "v", "t", "d", "s")],
+        string_value(F.col("e.l.o")).alias("o"),
+        *[F.col(f"e.l.{f}").alias(f) for f in ("r", "a", "v", "t", "d")],
+        string_value(F.col("e.l.s")).alias("s"),
     ).distinct()
 
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cambio.functions.timeparts import MICROS_PER_HOUR, utc_day, utc_hour, utc_minute, utc_second
+from cambio.functions.timeparts import MICROS_PER_HOUR, utc_day, utc_hour, utc_minute, utc_second, whole_units
 from cambio.operators.ranking import exact_median, smallest_per_group
 from cambio.operators.spreads import FRAMES_SQL, SPREADS_SQL_PREFIX, TOP_SQL
 from cambio.session import checkpoint_root
@@ -59,7 +59,7 @@ def with_next(rows: DataFrame, key: str, ts: str, out: str = "next") -> DataFram
     an hour takes the first value of the key's next non-empty hour, looked up
     in a table with one row per (key, hour).
     """
-    hour = F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_HOUR)).cast("long")
+    hour = whole_units(F.unix_micros(ts), MICROS_PER_HOUR)
     # The rows feed both the windowed lead and the link table; a reliable
     # checkpoint computes them once instead of re-running their whole lineage.
     b = materialized(rows).withColumn("_hour", hour)
@@ -80,7 +80,7 @@ def with_next(rows: DataFrame, key: str, ts: str, out: str = "next") -> DataFram
 
 
 def _day_number(epoch_seconds: str) -> Column:
-    return F.floor(F.col(epoch_seconds) / F.lit(SECONDS_PER_DAY))
+    return whole_units(F.col(epoch_seconds), SECONDS_PER_DAY)
 
 
 def fill_gaps(per_second: DataFrame, values: list[str]) -> DataFrame:

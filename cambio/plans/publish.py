@@ -67,7 +67,7 @@ def replace_atomically(spark: SparkSession, df: DataFrame, name: str, base: str)
     """Writes ``df`` as a new version under ``base`` and switches table ``name`` to it.
 
     Returns the new version's location.  Earlier versions stay in place for
-    readers that started before the switch; a retention job may remove them.
+    readers that started before the switch, until :func:`remove_version`.
     """
     location = f"{base.rstrip('/')}/v-{uuid.uuid4().hex}"
     df.hint("rebalance").write.mode("errorifexists").parquet(location)
@@ -75,6 +75,12 @@ def replace_atomically(spark: SparkSession, df: DataFrame, name: str, base: str)
     return location
 
 
+def remove_version(spark: SparkSession, location: str) -> None:
+    """Removes a version that the caller published with :func:`replace_atomically` and has since replaced."""
+    fs, path = _fs(spark, location)
+    fs.delete(path, True)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -1,12 +1,10 @@
 """Decoding of landed order-book websocket frames.
 
 A landed frame is a row ``(seq, received_at, value)`` where ``value`` is the
-frame's JSON text.  Frames are parsed once with ``from_json`` against a fixed
+frame's JSON text.  Each frame is parsed once, with ``from_json`` against a fixed
 schema; numeric fields accept only JSON numbers (a quoted number is NULL) and
-integer fields only JSON integers.  ``from_json`` renders a non-string JSON
-value in a string field as text, so the few string values that could be such a
-rendering are confirmed against the parsed variant of the frame; every other
-row is parsed exactly once.
+integer fields only JSON integers.  Fields that must be JSON strings are parsed
+as variants, which keep the type they have in the text.
 """
 
 from __future__ import annotations
@@ -17,19 +15,17 @@ from pyspark.sql import types as T
 
 LEVEL = T.StructType(
     [
-        T.StructField("o", T.StringType()),
+        T.StructField("o", T.VariantType()),
         T.StructField("r", T.DoubleType()),
         T.StructField("a", T.DoubleType()),
         T.StructField("v", T.DoubleType()),
         T.StructField("t", T.IntegerType()),
         T.StructField("d", T.LongType()),
-        T.StructField("s", T.StringType()),
+        T.StructField("s", T.VariantType()),
     ]
 )
-
-PAYLOAD = T.StructType(
-    [T.StructField("bids", T.ArrayType(LEVEL)), T.StructField("asks", T.ArrayType(LEVEL))]
-)
+#: The numbers of a level, without the strings that few questions need.
+LEVEL_NUMBERS = T.StructType([f for f in LEVEL.fields if f.name not in ("o", "s")])
 
 # Landed frames: source offset, landing instant and the frame's JSON text.
 FRAME_SCHEMA = T.StructType(
@@ -40,68 +36,62 @@ FRAME_SCHEMA = T.StructType(
     ]
 )
 
-BAD_RECORD = "_unparsed"
-# The last millisecond of the year 9999; a ``sent`` beyond it is no instant.
-LAST_SENT = 253_402_300_799_999
-
-MESSAGE = T.StructType(
-    [
-        T.StructField("type", T.StringType()),
-        T.StructField("book", T.StringType()),
-        T.StructField("payload", PAYLOAD),
-        T.StructField("sent", T.LongType()),
-        T.StructField(BAD_RECORD, T.StringType()),
-    ]
-)
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
 
-_JSON_OPTIONS = {
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": BAD_RECORD,
-    "allowNonNumericNumbers": "false",
-    "allowSingleQuotes": "false",
-}
 
-# Text that from_json may have produced from a number, boolean, object or array.
-_RENDERED_NON_STRING = r"^(-?[0-9]|true$|false$|\{|\[)"
+def _message(level: T.DataType) -> T.StructType:
+    sides = T.StructType([T.StructField(side, T.ArrayType(level)) for side in ("bids", "asks")])
+    return T.StructType(
+        [
+            T.StructField("type", T.VariantType()),
+            T.StructField("book", T.VariantType()),
+            T.StructField("payload", sides),
+            T.StructField("sent", T.LongType()),
+        ]
+    )
 
 
-def _is_object(value: str) -> Column:
-    return F.coalesce(F.schema_of_variant(F.try_parse_json(F.col(value))).startswith("OBJECT"), F.lit(False))
+def string_value(field: Column) -> Column:
+    """The text of a variant that holds a JSON string; NULL for anything else."""
+    return F.when(F.schema_of_variant(field) == "STRING", F.variant_get(field, "$", "string"))
 
 
-def _json_kind(value: str, path: str) -> Column:
-    """The JSON type of one field of the text in column ``value``, e.g. 'STRING'."""
-    return F.expr(f"schema_of_variant(variant_get(try_parse_json(`{value}`), '{path}', 'variant'))")
+def number_value(field: Column) -> Column:
+    """The value of a variant that holds a JSON number, as a double; NULL for anything else."""
+    is_number = F.schema_of_variant(field).rlike("^(BIGINT|DECIMAL|DOUBLE)")
+    return F.when(is_number, F.try_variant_get(field, "$", "double"))
 
 
-def decode(frames: DataFrame, value: str = "value") -> DataFrame:
+def decode(frames: DataFrame, value: str = "value", level: T.DataType = LEVEL_NUMBERS) -> DataFrame:
     """Adds the decoded frame columns to ``frames``.
 
     Added columns: ``valid_json`` (the text is a JSON object), ``type`` and
-    ``book`` (top-level strings), ``sent`` (top-level integer, NULL if no instant), ``payload``
-    (with typed ``bids`` and ``asks`` arrays of levels).
+    ``book`` (top-level strings), ``sent`` (top-level integer) and ``payload``
+    (an object with ``bids`` and ``asks`` arrays of ``level``).  Any text gives
+    a row: what it does not hold is NULL.  A side with an element that cannot
+    be a ``level`` is NULL as a whole; variant levels take every element.
     """
     v = F.col(value)
+    # The parser stops at the end of the first value.  The frame must therefore be the first element of
+    # an array and be followed by a second one, which carries the length of the text.
+    text = F.concat(F.lit("["), v, F.lit(',{"sent":'), F.length(v), F.lit("}]"))
+    elements = F.from_json(text, T.ArrayType(_message(level)), _JSON_OPTIONS)
     # The parse sits in a generator so filters on decoded fields cannot be
     # pushed below it, which would copy the parse into every predicate.
-    parsed = frames.select("*", F.explode(F.array(F.from_json(v, MESSAGE, _JSON_OPTIONS))).alias("_m"))
-    clean = F.col(f"_m.{BAD_RECORD}").isNull() & F.col("_m").isNotNull()
-    # The parser stops after the first object; as the only element of an array it must be the whole text.
-    alone = F.coalesce(F.json_array_length(F.concat(F.lit("["), v, F.lit("]"))) == 1, F.lit(False))
-    valid = F.when(v.isNull(), F.lit(False)).otherwise(alone & (clean | _is_object(value)))
-
-    def string_field(name: str) -> Column:
-        raw = F.col(f"_m.{name}")
-        confirmed = F.when(_json_kind(value, f"$.{name}") == "STRING", raw)
-        return F.when(raw.isNull(), F.lit(None)).when(raw.rlike(_RENDERED_NON_STRING), confirmed).otherwise(raw)
-
-    return (
-        parsed.withColumn("valid_json", valid)
-        .withColumn("type", F.when(F.col("valid_json"), string_field("type")))
-        .withColumn("book", F.when(F.col("valid_json"), string_field("book")))
-        .withColumn("sent", F.when(F.col("valid_json") & (F.abs("_m.sent") <= LAST_SENT), F.col("_m.sent")))
-        .withColumn("payload", F.when(F.col("valid_json"), F.col("_m.payload")))
-        .drop("_m")
+    parsed = frames.select("*", F.explode(F.array(elements)).alias("_m"))
+    whole = (F.size("_m") == 2) & (F.get("_m", 1).getField("sent") == F.length(v)) & F.get("_m", 0).isNotNull()
+    parsed = parsed.withColumn("valid_json", F.coalesce(whole, F.lit(False)))
+
+    def field(name: str) -> Column:
+        return F.when(F.col("valid_json"), F.get("_m", 0).getField(name))
+
+    return parsed.select(
+        *[F.col(c) for c in frames.columns],
+        "valid_json",
+        string_value(field("type")).alias("type"),
+        string_value(field("book")).alias("book"),
+        field("sent").alias("sent"),
+        field("payload").alias("payload"),
     )
 
 
@@ -115,14 +105,10 @@ def one_per_seq(rows: DataFrame) -> DataFrame:
 
 
 def text_frames(lines: DataFrame) -> DataFrame:
-    """Frames from a text landing, one JSON message a line, as ``seq``, ``received_at`` and ``value``.
+    """Frames from a text landing, one JSON message a line, as ``received_at`` and ``value``.
 
     ``lines`` has the column ``value`` as Spark's text reader gives it.  A file's
-    time of landing stands for the frame's.  ``seq`` is a hash of file and text,
-    so a message that a file repeats counts once.
+    time of landing stands for the frame's.  Text has no offsets, so a message
+    that comes again is another message.
     """
-    return lines.select(
-        F.xxhash64("_metadata.file_path", "value").alias("seq"),
-        F.col("_metadata.file_modification_time").alias("received_at"),
-        "value",
-    )
+    return lines.select(F.col("_metadata.file_modification_time").alias("received_at"), "value")

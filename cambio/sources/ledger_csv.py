@@ -30,22 +30,23 @@ from cambio.sources.tables import FEEDS
 
 # A comma and the field after it: text and quoted parts up to the next comma outside quotes.  A quote
 # that is never closed runs to the end of the line.  Possessive, so long fields need no backtracking.
-_FIELD = r',((?:[^",]++|"[^"]*+(?:"|$))*+)'
-_INT = r"^-?[0-9]+$"
-_TIMESTAMP = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[ T]([0-9]{2}:[0-9]{2}:[0-9]{2})(\.([0-9]{1,6}))?(Z|\+00:00)?$"
-_AMOUNT = r"^-?[0-9]+(\.[0-9]+)?$"
+_FIELD = r',((?:[^",]++|"[^"]*+(?:"|\z))*+)'
+# Patterns end in \z: a $ would also match before a last carriage return.
+_INT = r"^-?[0-9]+\z"
+_TIMESTAMP = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[ T]([0-9]{2}:[0-9]{2}:[0-9]{2})(\.([0-9]{1,6}))?(Z|\+00:00)?\z"
+_AMOUNT = r"^-?[0-9]+(\.[0-9]+)?\z"
 _MAX_INTEGER_DIGITS = 20
 
 
 def text_line() -> Column:
     """The line without a final carriage return."""
-    return F.regexp_replace(F.col("line"), "\r$", "")
+    return F.regexp_replace(F.col("line"), "\r\\z", "")
 
 
 def split_fields(text: Column) -> Column:
     """The line's fields: split on commas outside double quotes, enclosing quotes removed."""
     raw = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_FIELD), F.lit(1))
-    return F.transform(raw, lambda f: F.regexp_replace(f, r'^"(.*)"$', "$1"))
+    return F.transform(raw, lambda f: F.regexp_replace(f, r'(?s)^"(.*)"\z', "$1"))
 
 
 def parse_int(field: Column) -> Column:

@@ -10,7 +10,7 @@ def level(v, r=100.0, a=1.0, side=1, o="TESTLEVEL0000001"):
     return {"o": o, "r": r, "a": a, "v": v, "t": side, "d": 1697324640000, "s": "undefined"}
 
 
-def orders(book="btc_mxn", sent=1697324643644, bids=None, asks=None, **extra):
+def orders(book="btc_mxn", sent=1700000123456, bids=None, asks=None, **extra):
     msg = {"type": "orders", "book": book, "payload": {"bids": bids or [], "asks": asks or []}, "sent": sent}
     msg.update(extra)
     return json.dumps(msg)

@@ -43,7 +43,8 @@ FEED_QUERIES = [q for q in QUERIES if q[1].__module__ == feed.__name__]
 
 @pytest.mark.parametrize("name, query", FEED_QUERIES, ids=[q[0] for q in FEED_QUERIES])
 def test_frames_are_parsed_at_most_once(spark, small, name, query):
-    assert _plan(query(spark, small)).count("from_json(") <= 1
+    plan = _plan(query(spark, small))
+    assert sum(plan.count(f"{f}(") for f in ("from_json", "parse_json", "get_json_object", "json_array_length", "json_tuple")) <= 1
 
 
 def test_top_k_is_limited_before_the_shuffle(spark, small):

@@ -9,8 +9,9 @@ from decimal import ROUND_HALF_UP, Context, Decimal
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from cambio.functions.timeparts import file_stamp, hour_keys, iso_text, utc_day, utc_text
+from cambio.functions.timeparts import file_stamp, hour_keys, iso_text, utc_day, utc_hour, utc_second, utc_text
 from cambio.sources import ledger_csv
 
 UTC = dt.timezone.utc
@@ -34,6 +35,25 @@ def test_time_text_matches_python(spark, values):
         assert tuple(row[4:]) == (v.strftime("%Y"), v.strftime("%m"), v.strftime("%d"), v.strftime("%H"))
 
 
+_EPOCH = dt.datetime(1970, 1, 1)
+_DAY = 86_400_000_000
+# Instants of the years 1 to 9999, with many at the very end or start of a day.
+_days = st.integers((dt.datetime.min - _EPOCH).days, (dt.datetime.max - _EPOCH).days)
+_any_instant = st.builds(lambda day, of_day: day * _DAY + of_day, _days, st.sampled_from([0, 1, _DAY - 1, _DAY // 2 - 1]))
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(_any_instant, min_size=1, max_size=60))
+def test_buckets_are_exact_for_all_years(spark, values):
+    last = (dt.datetime.max - _EPOCH) // dt.timedelta(microseconds=1)
+    df = spark.createDataFrame([(v,) for v in [*values, last]], "us long").select("us", F.timestamp_micros("us").alias("t"))
+    got = df.select("us", F.unix_date(utc_day("t")), F.unix_micros(utc_hour("t")), F.unix_micros(utc_second("t")), *hour_keys("t"))
+    for us, day, hour, second, *keys in got.collect():
+        at = _EPOCH + dt.timedelta(microseconds=us)
+        assert (day, hour, second) == (us // _DAY, us - us % (_DAY // 24), us - us % 1_000_000)
+        assert keys == [f"{at.year:04d}", f"{at.month:02d}", f"{at.day:02d}", f"{at.hour:02d}"]
+
+
 _plain = st.text(alphabet="abcXYZ019 .-:T", max_size=12)
 _quoted_with_comma = st.text(alphabet="ab1,. ", max_size=8).map(lambda s: f'"{s}"')
 _stray_quotes = st.text(alphabet='"a,', max_size=6)

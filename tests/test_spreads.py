@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cambio.functions.timeparts import iso_text
 from cambio.operators import spreads as sp
+from cambio.operators.feed_health import decode_messages, late_messages, message_latency_stats
 from cambio.operators import timeseries as ts
 from cambio.operators.ranking import exact_median
 from tests.frames import FRAME_SCHEMA, level, orders, rows
@@ -19,8 +20,7 @@ def _frames(spark, values):
 
 
 def test_single_message_vector(spark):
-    # One level a side; the spread is taken on the level value v.  The level values, the time of sending and
-    # the spread are a known case; everything else is made up.
+    # One level a side; the spread is taken on the level value v.  The values are made up.
     value = orders(
         bids=[level(90.0, r=512000, a=0.25, side=1)],
         asks=[level(100.0, r=512300, a=0.5, side=0)],
@@ -29,9 +29,9 @@ def test_single_message_vector(spark):
     assert len(out) == 1
     row = out[0]
     assert row.spread == 10.0 and row.ask == 100.0 and row.bid == 90.0 and row.book == "btc_mxn"
-    assert row.orderbook_timestamp == dt.datetime(2023, 10, 14, 23, 4, 3, 644000)
+    assert row.orderbook_timestamp == dt.datetime(2023, 11, 14, 22, 15, 23, 456000)
     text = sp.spread_rows(_frames(spark, [value])).select(iso_text("orderbook_timestamp")).first()[0]
-    assert text == "2023-10-14T23:04:03.644000+00:00"
+    assert text == "2023-11-14T22:15:23.456000+00:00"
 
 
 def test_edge_frames(spark):
@@ -206,3 +206,42 @@ def test_smallest_per_group_against_brute_force(spark, half_width):
         kk = 1 if n >= 100 and kk < 1 else kk
         want += [(book or 0, seq) for _, seq in sorted(rows)[:kk]]
     assert got == sorted(want)
+
+
+def test_level_strings_are_null_unless_the_frame_has_strings(spark):
+    # made-up levels: a number and an object where strings belong, and strings that read like them
+    odd = [{**level(90.0), "o": 5, "s": {"x": 1}}, {**level(89.0), "o": "5", "s": "true"}, {**level(88.0), "o": "a5"}]
+    frames = spark.createDataFrame([(1, orders(bids=odd, asks=[]))], "seq long, value string")
+    rows = {r.position: (r.o, r.s) for r in sp.book_levels_flat(frames).collect()}
+    assert rows[0] == (None, None) and rows[1] == ("5", "true") and rows[2][0] == "a5"
+
+
+def test_sent_is_kept_as_it_is_and_only_instants_give_spreads(spark):
+    """The times of sending are made up; most are no instant that a calendar can show."""
+    ends = [-(2**63), 2**63 - 1, 253_402_300_800_000, 253_402_300_799_999, -62_135_596_800_000, -62_135_596_800_001, 0]
+    frames = _frames(spark, [orders(sent=sent, bids=[level(90.0)], asks=[level(100.0)]) for sent in ends])
+    assert [r.sent for r in decode_messages(frames).orderBy("seq").collect()] == ends
+    assert {r.seq for r in sp.spread_rows(frames).select("seq").collect()} == {3, 4, 6}
+    assert {r.seq for r in sp.spread_rejects(frames).collect()} == {0, 1, 2, 5}
+    assert late_messages(frames).count() + message_latency_stats(frames).count() > 0
+
+
+def test_any_text_is_a_row_or_a_reject(spark):
+    """Made-up damage: texts that are no JSON object, or only begin or end like one."""
+    broken = [None, "", " ", "null", "5", "[]", '[{"type":"orders"}]', '{"type":"orders"} {"a":1}', '{"type":"orders"},{"a":1}',
+              '{"type":"orders"}]', '{"type":"orders"}],[', '{"type":"orders"', "{'type':'orders'}", '{"sent":01}']
+    objects = ["{}", ' {"type":"orders"}\n', '{"type":7,"book":[],"sent":"5","payload":[1]}', '{"type":"orders","sent":1e3}']
+    deep = ['{"type":"orders","x":' + "[" * 2000 + "]" * 2000 + "}", '{"type":"orders","sent":' + "9" * 2000 + "}"]
+    frames = _frames(spark, broken + objects + deep)
+    found = {r.seq: r for r in decode_messages(frames).collect()}
+    assert [found[i].valid_json for i in range(len(broken) + len(objects))] == [False] * len(broken) + [True] * len(objects)
+    third = found[len(broken) + 2]
+    assert (third.type, third.book, third.sent, third.n_bids) == (None, None, None, None)
+    assert sp.spread_rejects(frames).count() == len(broken + objects + deep)
+
+
+def test_every_element_of_a_side_is_counted(spark):
+    payload = {"bids": [3, None, {}, "x"], "asks": []}  # made up
+    frames = _frames(spark, [orders(payload=payload)])
+    row = decode_messages(frames).first()
+    assert (row.n_bids, row.n_asks) == (4, 0)

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
+import shutil
 import uuid
 
 from pyspark.sql import functions as F
 
 from cambio.operators import ledger_daily, spreads as sp, timeseries as ts
 from cambio.plans import feed, spread_archive, streams
+from cambio.sources.feed import text_frames
 from cambio.sources.tables import DEPOSITS, read_table
 from cambio.streaming import jobs
 from tests.frames import FRAME_SCHEMA, level, orders, rows
@@ -56,7 +59,7 @@ def test_spread_stream_equals_batch_for_any_split(spark, scratch, medium):
 
 
 def test_restart_adds_no_duplicates(spark, scratch):
-    values = [orders(sent=1697324643644 + i * 1000, bids=[level(90.0)], asks=[level(100.0)]) for i in range(6)]
+    values = [orders(sent=1700000123456 + i * 1000, bids=[level(90.0)], asks=[level(100.0)]) for i in range(6)]
     df = spark.createDataFrame(rows(values), FRAME_SCHEMA)
     base = _fresh(scratch, "restart")
     df.where("seq < 3").coalesce(1).write.parquet(f"{base}/in/a")
@@ -93,7 +96,7 @@ def test_batch_file_has_header_and_archive_text(spark, scratch):
     with open(written[0]) as fh:
         assert fh.read().splitlines() == [
             "orderbook_timestamp,book,ask,bid,spread",
-            "2023-10-14T23:04:03.644000+00:00,btc_mxn,100.0,90.0,10.0",
+            "2023-11-14T22:15:23.456000+00:00,btc_mxn,100.0,90.0,10.0",
         ]
 
 
@@ -317,3 +320,47 @@ def test_hourly_report_from_bare_messages(spark, scratch):
         out.write("cut off {\n")
     found = sorted(streams.hourly_spreads_from_messages(spark, base).collect())
     assert [(r.book, r.seconds, r.mean_spread) for r in found] == [("btc_mxn", 1, 10.0), ("btc_mxn", 4, 17.5)]
+
+
+def test_minute_bars_survive_a_stop_between_two_steps_of_a_write(spark, scratch):
+    base = _fresh(scratch, "bars-crash")
+    schema = spark.createDataFrame([], FRAME_SCHEMA).schema
+
+    def run():
+        jobs.start_minute_bars(_stream(spark, f"{base}/in", schema), f"{base}/bars", f"{base}/ck", trigger=None).awaitTermination()
+        return sorted(tuple(r) for r in spark.read.parquet(f"{base}/bars").select("minute", "ticks").collect())
+
+    for batch, minutes in enumerate([(0, 1, 2), (2, 3)]):
+        frames = [_frame(10 * batch + i, "2023-10-15 12:00:00", 1697371200000 + 60_000 * i) for i in minutes]
+        spark.createDataFrame(frames, FRAME_SCHEMA).coalesce(1).write.parquet(f"{base}/in/{batch}")
+        whole = run()
+    assert [ticks for _, ticks in whole] == [1, 1, 2, 1]
+    # as if the job had stopped after the day's old folder went and before the new one came
+    shutil.rmtree(f"{base}/bars/day=2023-10-15")
+    os.remove(f"{base}/ck/commits/1")
+    os.remove(f"{base}/ck/commits/.1.crc")
+    assert run() == whole
+
+
+def test_old_versions_of_a_live_table_are_removed(spark, scratch):
+    base = _fresh(scratch, "versions")
+    publish = jobs._published("versions_kept", f"{base}/v", keep=2)
+    for batch in range(5):
+        publish(spark.range(batch), batch)
+    assert len(os.listdir(f"{base}/v")) == 2 and spark.table("versions_kept").count() == 4
+
+
+def test_messages_without_offsets_all_stay(spark, scratch):
+    """Made-up messages: one comes twice in a file and once more in the next."""
+    base = _fresh(scratch, "no-offsets")
+    message = orders(bids=[level(90.0)], asks=[level(100.0)]) + "\n"
+    os.makedirs(f"{base}/in")
+    for name, times in (("1.txt", 2), ("2.txt", 1)):
+        with open(f"{base}/in/{name}", "w") as out:
+            out.write(message * times + "no message\n")
+    frames = text_frames(spark.readStream.option("maxFilesPerTrigger", 1).text(f"{base}/in"))
+    for _ in range(2):  # a restart repeats nothing
+        jobs.start_batch_file_job(frames, f"{base}/files", f"{base}/ck", trigger=None).awaitTermination()
+    written = [os.path.join(folder, f) for folder, _, files in os.walk(f"{base}/files") for f in files if f.endswith(".csv")]
+    assert len(written) == 2 and all(re.fullmatch(r"bid_ask_spread_[-0-9]{10}T\d\d_\d\d_\d\d\.csv", os.path.basename(f)) for f in written)
+    assert spark.read.option("header", True).csv(written).count() == 3
