@@ -14,12 +14,6 @@ def _widened(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.select(*[F.col(c).cast("long").alias(c) if c == "id" else F.col(c) for c in columns])
 
 
-def appended(published: DataFrame, batch: DataFrame) -> DataFrame:
-    """The published rows followed by every batch row, ids widened to BIGINT; nothing merged."""
-    columns = published.columns
-    return _widened(published, columns).unionByName(_widened(batch, columns))
-
-
 def merge_by_id(target: DataFrame, source: DataFrame) -> DataFrame:
     """Upserts ``source`` rows into ``target`` by ``id``.
 

@@ -11,8 +11,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cambio.operators import ledger_reports, reconcile
-from cambio.plans.publish import ensure_folder
+from cambio.operators import ledger_reports
+from cambio.plans.publish import ensure_folder, register_table
 from cambio.plans.reports import write_reports
 from cambio.sources.tables import FEEDS
 from cambio.streaming import jobs
@@ -21,7 +21,7 @@ from cambio.streaming import jobs
 def load_day(spark: SparkSession, landing: str, ledger: str, checkpoint: str, day: dt.date) -> None:
     """Adds the rows of the day's delivered files to the datasets ``<ledger>/<table>``.
 
-    Every file is loaded once: a repeated run adds only files that have
+    Rows are added to those that a dataset already has.  Every file is loaded once: a repeated run adds only files that have
     arrived since.  Files of other days, or without a day, are left alone.
     """
     for feed in FEEDS:
@@ -37,18 +37,13 @@ def load_day(spark: SparkSession, landing: str, ledger: str, checkpoint: str, da
         query.awaitTermination()
 
 
-def ledger_tables(spark: SparkSession, ledger: str, history: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
-    """The ledger's tables as they now stand, also registered as views under their names.
-
-    ``history`` gives earlier rows that are kept elsewhere, by table.
-    """
+def ledger_tables(spark: SparkSession, ledger: str, database: str = "default") -> dict[str, DataFrame]:
+    """The ledger's tables as they now stand, registered in ``database`` so that every session reads them by name."""
     for table, schema in FEEDS.values():
         ensure_folder(spark, f"{ledger}/{table}")
-        rows = spark.read.schema(schema).parquet(f"{ledger}/{table}")
-        if history:
-            rows = reconcile.appended(history[table], rows)
-        rows.createOrReplaceTempView(table)
-    return {table: spark.table(table) for table, _ in FEEDS.values()}
+        register_table(spark, f"{database}.{table}", f"{ledger}/{table}", schema=schema)
+        spark.catalog.refreshTable(f"{database}.{table}")
+    return {table: spark.table(f"{database}.{table}") for table, _ in FEEDS.values()}
 
 
 def most_frequent_login(events: DataFrame) -> str | None:
@@ -68,7 +63,7 @@ def run_day(
     user_id: str,
     currency: str = ledger_reports.REPORT_CURRENCY,
     login_start: dt.date = ledger_reports.LOGIN_RANGE[0],
-    history: dict[str, DataFrame] | None = None,
+    database: str = "default",
 ) -> dict[str, str]:
     """Loads the day's files and answers the eight ledger questions for that day.
 
@@ -77,6 +72,6 @@ def run_day(
     """
     load_day(spark, landing, ledger, checkpoint, day)
     return write_reports(
-        spark, ledger_tables(spark, ledger, history), output, activity_day=day, currency_day=day,
+        spark, ledger_tables(spark, ledger, database), output, activity_day=day, currency_day=day,
         currency=currency, user_id=user_id, login_range=(login_start, day),
     )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cambio.operators import reconcile
-from cambio.plans.publish import replace_atomically
+from cambio.plans.publish import append_to_table, replace_atomically
 from cambio.session import scratch_folder
 from cambio.sources import ledger_csv
 from cambio.sources.tables import FEEDS, read_table
@@ -109,16 +109,14 @@ def _batch_with_position(spark: SparkSession, folder: str, feed: str) -> DataFra
     return ledger_csv.parse_feed(lines(spark, folder), feed, keep_position=True)
 
 
-def append_daily_deposits(spark: SparkSession, folder: str) -> DataFrame:
-    """The daily incremental load: the parsed deposits batch appended to the published deposits.
+def append_daily(spark: SparkSession, ledger_lines: DataFrame, feed: str, name: str, path: str) -> DataFrame:
+    """The daily incremental load: the parsed rows of one feed added to the published dataset.
 
-    The batch is written as new files beside the published ones, which stay
-    as they are; the name then stands for both locations.
+    They become new files beside those at ``path``, which stay as they are,
+    and every session that reads the table ``name`` sees them.  Nothing is
+    merged, so repeats stay.
     """
-    added = scratch_folder(spark, "added-deposits")
-    name = f"deposits_{added.rsplit('-', 1)[-1]}"
-    publish(ledger_csv.parse_feed(lines(spark, folder), "deposits"), added)
-    reconcile.appended(read_table(spark, folder, "deposits"), spark.read.parquet(added)).createOrReplaceTempView(name)
+    append_to_table(spark, ledger_csv.parse_feed(ledger_lines, feed), name, path)
     return spark.table(name)
 
 
@@ -214,13 +212,6 @@ INGEST_USER_EVENTS_SQL = parsed_feed_sql("events")
 INGEST_USERS_SQL = parsed_feed_sql("users")
 
 
-APPEND_DAILY_DEPOSITS_SQL = f"""
-SELECT id::BIGINT AS id, event_timestamp, user_id, amount, currency, tx_status FROM deposits
-UNION ALL
-SELECT id::BIGINT, event_timestamp, user_id, amount, currency, tx_status FROM ({INGEST_DEPOSITS_SQL})
-"""
-
-
 LEDGER_FILE_AUDIT_SQL = """
 WITH l AS (SELECT feed, file_name, line_no, regexp_replace(line, '\\r$', '') AS t, suffix(line, chr(13)) AS cr
            FROM ledger_lines)

@@ -13,39 +13,52 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def _quoted(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
 
-def register_table(spark: SparkSession, name: str, path: str, source: str = "parquet") -> None:
-    """Creates or re-points an external table ``name`` over the dataset at ``path``."""
-    if spark.catalog.tableExists(name):
-        there, new = (
-            [(f.name.lower(), f.dataType) for f in schema]
-            for schema in (spark.table(name).schema, spark.read.format(source).load(path).schema)
-        )
-        if sorted(there, key=str) != sorted(new, key=str):
-            raise ValueError(f"table {name} exists with other columns than the dataset at {path}")
-        spark.sql(f"ALTER TABLE {_quoted(name)} SET LOCATION '{path}'")
-        spark.catalog.refreshTable(name)
-    else:
-        spark.catalog.createTable(name, path=path, source=source)
+def register_table(
+    spark: SparkSession, name: str, path: str, source: str = "parquet", schema: StructType | None = None
+) -> None:
+    """Creates or re-points an external table ``name`` over the dataset at ``path``.
+
+    A dataset without any file yet needs its ``schema``.
+    """
+    if schema is None or has_files(spark, path):
+        schema = spark.read.format(source).load(path).schema
+    if not spark.catalog.tableExists(name):
+        spark.catalog.createTable(name, path=path, source=source, schema=schema)
+        return
+    there, new = ([(f.name.lower(), f.dataType) for f in s] for s in (spark.table(name).schema, schema))
+    if sorted(there, key=str) != sorted(new, key=str):
+        raise ValueError(f"table {name} exists with other columns than the dataset at {path}")
+    spark.sql(f"ALTER TABLE {_quoted(name)} SET LOCATION '{path}'")
+    spark.catalog.refreshTable(name)
 
 
 def append_to_table(spark: SparkSession, df: DataFrame, name: str, path: str) -> None:
     """Adds ``df`` as new files of the dataset at ``path`` and refreshes the table's listing.
 
-    Existing files are never rewritten.
+    Existing files are never rewritten.  The rows take the types that the dataset has.
     """
-    df.hint("rebalance").write.mode("append").parquet(path)
+    typed_like(spark, df, path).hint("rebalance").write.mode("append").parquet(path)
     if spark.catalog.tableExists(name):
         spark.catalog.refreshTable(name)
     else:
         register_table(spark, name, path)
 
 
+def typed_like(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """``df`` with each column in the type that the dataset at ``path`` has for it, if that holds any files."""
+    if not has_files(spark, path):
+        return df
+    there = {f.name: f.dataType for f in spark.read.parquet(path).schema}
+    return df.select(*[F.col(f.name).cast(there.get(f.name, f.dataType)).alias(f.name) for f in df.schema])
+
+
 def add_files_once(spark: SparkSession, df: DataFrame, path: str, label: str) -> None:
     """Adds ``df`` as files of the dataset at ``path``, once for each ``label``.
 
@@ -55,7 +68,7 @@ def add_files_once(spark: SparkSession, df: DataFrame, path: str, label: str) ->
     """
     staged = f"{path.rstrip('/')}/_added/{label}"
     if not existing(spark, [f"{staged}/_SUCCESS"]):
-        df.hint("rebalance").write.mode("overwrite").parquet(staged)
+        typed_like(spark, df, path).hint("rebalance").write.mode("overwrite").parquet(staged)
     fs, folder = _fs(spark, staged)
     for status in fs.listStatus(folder):
         name = status.getPath().getName()
@@ -148,6 +161,13 @@ def existing(spark: SparkSession, paths: list[str]) -> list[str]:
     return out
 
 
+def has_files(spark: SparkSession, path: str) -> bool:
+    """True if a dataset's folder holds part files, in itself or one level below."""
+    fs, folder = _fs(spark, path)
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return any(len(fs.globStatus(pattern(folder, glob)) or ()) for glob in ("part-*", "[^_.]*/part-*"))
+
+
 def ensure_folder(spark: SparkSession, folder: str) -> None:
     fs, path = _fs(spark, folder)
     fs.mkdirs(path)

@@ -24,8 +24,10 @@ def deliver(landing: str, feed: str, name: str, *lines: str) -> None:
 def test_each_file_counts_once_and_reports_are_replaced(spark, tmp_path):
     landing, ledger, output, checkpoint = (str(tmp_path / n) for n in ("landing", "ledger", "reports", "checkpoint"))
 
+    spark.sql("CREATE DATABASE IF NOT EXISTS daily_ledger")
+
     def run(day: int) -> dict[str, list[str]]:
-        written = daily_cycle.run_day(spark, landing, ledger, output, checkpoint, dt.date(2021, 7, day), "ann")
+        written = daily_cycle.run_day(spark, landing, ledger, output, checkpoint, dt.date(2021, 7, day), "ann", database="daily_ledger")
         return {name: open(path).read().splitlines()[1:] for name, path in written.items()}
 
     # Accounts and amounts are made up for the test.
@@ -47,7 +49,7 @@ def test_each_file_counts_once_and_reports_are_replaced(spark, tmp_path):
     second = run(2)
     assert second["total_amount_one_currency_one_day.csv"] == ["7.000000000000000000"]
     assert second["users_with_no_deposits.csv"] == []
-    assert spark.table("deposits").count() == 3
+    assert spark.newSession().table("daily_ledger.deposits").count() == 3
 
 
 def test_most_frequent_login_takes_the_least_of_several(spark):

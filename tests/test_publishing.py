@@ -10,7 +10,7 @@ import os
 from decimal import Decimal
 
 from cambio.operators import reconcile
-from cambio.plans import publish, reports
+from cambio.plans import ingest, publish, reports
 from cambio.sources.tables import DEPOSITS
 
 T0 = dt.datetime(2021, 7, 1, 10, 0, 0)
@@ -59,11 +59,18 @@ def test_diff_states_and_changed_columns(spark):
     assert got == {2: ("same", []), 3: ("changed", ["user_id", "amount"]), 4: ("new", [])}
 
 
-def test_append_keeps_everything_and_widens_ids(spark):
-    published = spark.createDataFrame([_row(1), _row(1)], TARGET)
-    batch = spark.createDataFrame([_row(1)], DEPOSITS)
-    out = reconcile.appended(published, batch)
-    assert out.count() == 3 and dict(out.dtypes)["id"] == "bigint"
+def test_daily_append_adds_files_that_other_sessions_see(spark, scratch):
+    path = os.path.join(scratch, "published-deposits")
+    spark.createDataFrame([_row(1), _row(1), _row(2**40)], TARGET).coalesce(1).write.parquet(path)
+    before = {f: os.path.getmtime(os.path.join(path, f)) for f in os.listdir(path) if f.startswith("part-")}
+    publish.register_table(spark, "default.deposits_published", path)
+    lines = [("deposits", "d.csv", i, text) for i, text in enumerate(["id", "1,2021-07-01 00:00:00,a,1.5,mxn,failed", "x"], 1)]
+    drop = spark.createDataFrame(lines + lines[1:2], "feed string, file_name string, line_no long, line string")
+    found = ingest.append_daily(spark, drop, "deposits", "default.deposits_published", path)
+    assert dict(found.dtypes)["id"] == "bigint"
+    ids = [r.id for r in spark.newSession().table("default.deposits_published").collect()]
+    assert sorted(ids, key=str) == [1, 1, 1, 1, 2**40, None]
+    assert all(os.path.getmtime(os.path.join(path, f)) == at for f, at in before.items())
 
 
 def test_register_and_refresh_after_append(spark, scratch):
