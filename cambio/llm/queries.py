@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cambio.llm.dialogues import perspectives
 from cambio.llm.exact_duplicates import duplicate_groups
 from cambio.llm.language import identified, learn_languages
+from cambio.llm.lexical_search import ranked
 from cambio.llm.mixing import source_mix
 from cambio.llm.near_duplicates import near_duplicate_groups
 from cambio.llm.packing import packed_sequences
@@ -15,6 +16,8 @@ from cambio.llm.quality import learn_quality, scored
 from cambio.llm.repeated_passages import repeated_passages
 from cambio.llm.token_counts import token_counts
 from cambio.llm.top_k import top_inner_products
+from cambio.llm.url_templates import judged
+from cambio.llm.whitening import whitened
 from cambio.sources.tables import read_table
 
 #: Scores from which a document counts as good.
@@ -86,3 +89,18 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document goes into a mix with a target share for each source."""
     mix = source_mix(read_table(spark, folder, "documents").select("doc_id", "text", "source"))
     return mix.select("doc.doc_id", "size", "source_size", "target", "taken", "copies")
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector on the four strongest principal components, scaled to unit variance."""
+    return whitened(read_table(spark, folder, "embeddings"))
+
+
+def documents_for_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match the words of each benchmark item best."""
+    return ranked(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def allowed_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Which pages may be used, by the rules for their host and path or by what similar paths of the host are worth."""
+    return judged(read_table(spark, folder, "pages"))
