@@ -10,19 +10,19 @@ Another product projects all rows on the components.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector, vector_to_array
+import pyarrow as pa
+from pyspark.ml.functions import vector_to_array
 from pyspark.mllib.common import callMLlibFunc
-from pyspark.mllib.linalg import Matrices
-from pyspark.mllib.linalg.distributed import BlockMatrix, IndexedRowMatrix
-from pyspark.mllib.util import MLUtils
+from pyspark.mllib.linalg import DenseMatrix
+from pyspark.mllib.linalg.distributed import BlockMatrix
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cambio.llm.storage import stored
 
 STEPS = 256
-#: Rows in a block of the distributed matrices.
-BLOCK_ROWS = 1024
+#: Numbers in a block of the distributed matrices, 2 MB.
+BLOCK_CELLS = 1 << 18
 _RESULT = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
 
 
@@ -42,11 +42,21 @@ def _numbered(rows: DataFrame) -> DataFrame:
     return numbered.withColumn("row", F.col("start") + F.col("at").bitwiseAND(F.lit((1 << 33) - 1))).drop("part", "start", "at")
 
 
-def _blocks(rows: DataFrame, means: list[float]) -> BlockMatrix:
+def _blocks(rows: DataFrame, means: np.ndarray) -> BlockMatrix:
     """The centred vectors ``x`` as rows of a distributed matrix, at the places ``row``."""
-    centred = F.zip_with("x", F.lit(means), lambda x, mean: x - mean)
-    vectors = rows.select("row", array_to_vector(centred).alias("vector"))
-    return IndexedRowMatrix(MLUtils.convertVectorColumnsFromML(vectors, "vector")).toBlockMatrix(BLOCK_ROWS, len(means))
+    width = len(means)
+    height = max(1, BLOCK_CELLS // width)
+
+    def centred(key: tuple[pa.Scalar], part: pa.Table) -> pa.Table:
+        cells = np.zeros((height, width))
+        x = part.column("x").combine_chunks().flatten().to_numpy().reshape(-1, width)
+        cells[part.column("row").to_numpy() % height] = x - means
+        return pa.table({"block": [key[0].as_py()], "cells": [cells.tobytes()]})
+
+    block = F.call_function("div", F.col("row"), F.lit(height)).alias("block")
+    held = stored(rows.select("row", "x").groupBy(block).applyInArrow(centred, "block long, cells binary"), "vector-blocks")
+    matrices = held.rdd.map(lambda r: ((r.block, 0), DenseMatrix(height, width, np.frombuffer(r.cells), True)))
+    return BlockMatrix(matrices, height, width)
 
 
 def _scatter(blocks: BlockMatrix, tasks: int) -> np.ndarray:
@@ -92,7 +102,7 @@ def whitened(vectors: DataFrame, components: int = 4) -> DataFrame:
     sums = distinct.select(F.posexplode("x")).groupBy("pos").agg(exact.alias("sum"), F.max(F.abs("col")).alias("largest"))
     sums = sums.orderBy("pos").collect()  # one row per dimension
     n, totals, largest = distinct.count(), [int(r["sum"]) for r in sums], max(r.largest for r in sums)
-    means = [s / n for s in totals]
+    means = np.array([s / n for s in totals])
 
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     variances, axes = np.linalg.eigh(_scatter(_blocks(distinct, means), tasks) / n)
@@ -100,7 +110,7 @@ def whitened(vectors: DataFrame, components: int = 4) -> DataFrame:
     k = min(components, len(means))
     varied = variances[:k] > variances[0] * len(means) * np.finfo(float).eps
     scale = np.where(varied, 1 / np.sqrt(np.where(varied, variances[:k], 1)), 0)
-    weights = Matrices.dense(len(means), k, (axes[:, :k] * scale).ravel("F"))
+    weights = DenseMatrix(len(means), k, (axes[:, :k] * scale).ravel("F"))
     matrix = BlockMatrix(spark.sparkContext.parallelize([((0, 0), weights)], 1), len(means), k)
     projected = _blocks(rows, means).multiply(matrix).toIndexedRowMatrix()
     found = callMLlibFunc("getIndexedRows", projected._java_matrix_wrapper._java_model)

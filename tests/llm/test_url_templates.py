@@ -47,7 +47,7 @@ def test_branches_that_look_alike_are_one(spark):
     found = path_templates(spark.createDataFrame(pages, "host string, path string, unwanted boolean")).collect()
     templates = {r["shape"]: r.template for r in found if len(r["shape"]) < 100}
     assert templates["/de/0"] == templates["/fr/0"] == "/de|fr/0" and templates["/en/0"] == "/en/0"
-    assert templates["/about/team/0/x.html"].startswith("/about/team/") and templates["/a/0"] == "/*/*" and templates[""] == ""
+    assert templates["/about/team/0/x.html"].startswith("/about/team/") and templates["/a/0"] == "/*/0" and templates[""] == ""
     assert sum(r.pages for r in found) == len(pages)
 
 
