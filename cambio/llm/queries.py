@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cambio.llm.copied_sources import copied_sources
 from cambio.llm.dialogues import perspectives
 from cambio.llm.exact_duplicates import duplicate_groups
 from cambio.llm.language import identified, learn_languages
@@ -104,3 +105,8 @@ def documents_for_items(spark: SparkSession, folder: str) -> DataFrame:
 def allowed_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Which pages may be used, by the rules for their host and path or by what similar paths of the host are worth."""
     return judged(read_table(spark, folder, "pages"))
+
+
+def near_duplicates_across_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Which sources copy from each other, from the groups of near copies among their documents."""
+    return copied_sources(read_table(spark, folder, "documents"))
