@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cambio.operators import arbitrage, models, valuation
 from cambio.operators import feed_health as health
+from cambio.operators import order_lifecycle as orders
 from cambio.operators import spreads as sp
 from cambio.operators import timeseries as ts
 from cambio.operators.ledger_daily import user_net_position
@@ -130,6 +131,11 @@ def customer_value_in_mxn(spark: SparkSession, folder: str) -> DataFrame:
     return valuation.customer_value(holdings, valuation.latest_prices(top_of_book_by_rate(spark, folder)))
 
 
+def order_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
+    """When each order appeared in its book, how often its amount changed and when it vanished."""
+    return orders.order_lifecycle(read_table(spark, folder, "book_snapshots"))
+
+
 def spread_regime_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return models.spread_regime_clusters(frames(spark, folder))
 

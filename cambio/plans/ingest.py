@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cambio.operators import reconcile
+from cambio.operators import reconcile, status_history
 from cambio.plans.publish import append_to_table, replace_atomically
 from cambio.session import scratch_folder
 from cambio.sources import ledger_csv
@@ -120,6 +120,12 @@ def append_daily(spark: SparkSession, ledger_lines: DataFrame, feed: str, name:
     return spark.table(name)
 
 
+def transaction_status_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Which status each deposit and withdrawal had on any date."""
+    published = {name: read_table(spark, folder, name) for name in ("deposits", "withdrawals")}
+    return status_history.transaction_status_history(published, lines(spark, folder))
+
+
 def merge_batch(
     spark: SparkSession, target: DataFrame, batch: DataFrame, name: str, base: str, set_aside: str | None = None
 ) -> DataFrame:
@@ -233,6 +239,10 @@ STREAMING_INGEST_DEPOSITS_SQL = INGEST_DEPOSITS_SQL.replace(
 
 _POSITIONED_DEPOSITS_SQL = INGEST_DEPOSITS_SQL.replace("SELECT\n", "SELECT file_name, line_no,\n", 1)
 
+TRANSACTION_STATUS_HISTORY_SQL = status_history.status_history_sql(
+    _POSITIONED_DEPOSITS_SQL, INGEST_WITHDRAWALS_SQL.replace("SELECT\n", "SELECT file_name, line_no,\n", 1)
+)
+
 BATCH_VS_PUBLISHED_DIFF_SQL = f"""
 WITH b AS (SELECT DISTINCT ON (file_name, line_no) * FROM ({_POSITIONED_DEPOSITS_SQL}) WHERE id IS NOT NULL),
 p AS (SELECT * FROM deposits WHERE id IS NOT NULL),

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cambio.operators import sessions
 from cambio.operators import ledger_daily as daily
 from cambio.operators import ledger_quality as quality
 from cambio.operators import ledger_reports as reports
@@ -207,3 +208,8 @@ def deposit_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def user_segments(spark: SparkSession, folder: str) -> DataFrame:
     return models.user_segments(*(_t(spark, folder, name) for name in ("deposits", "withdrawals", "user_events")))
+
+
+def user_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """What customers do in one sitting."""
+    return sessions.user_sessions(*(_t(spark, folder, name) for name in ("user_events", "deposits", "withdrawals")))

@@ -10,7 +10,7 @@ import os
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = ("users", "deposits", "withdrawals", "user_events", "ledger_lines", "book_messages")
+TABLES = ("users", "deposits", "withdrawals", "user_events", "ledger_lines", "book_messages", "book_snapshots")
 
 
 def duckdb_rows(folder: str, sql: str) -> list[tuple]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from cambio.operators import order_lifecycle
 from cambio.operators import arbitrage, valuation
 from cambio.operators import feed_health as health
 from cambio.operators import spreads as sp
@@ -33,6 +34,7 @@ CASES = [
     (feed.spread_daily_median, ts.SPREAD_DAILY_MEDIAN_SQL),
     (feed.feed_gap_report, ts.FEED_GAP_REPORT_SQL),
     (feed.mid_price_per_second, ts.MID_PRICE_PER_SECOND_SQL),
+    (feed.order_lifecycle, order_lifecycle.ORDER_LIFECYCLE_SQL),
     (feed.cross_book_arbitrage, arbitrage.CROSS_BOOK_ARBITRAGE_SQL),
     (feed.customer_value_in_mxn, valuation.CUSTOMER_VALUE_SQL),
 ]

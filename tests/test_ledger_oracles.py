@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from cambio.operators import sessions
 from cambio.operators import ledger_daily as daily
 from cambio.operators import ledger_quality as quality
 from cambio.operators import ledger_reports as reports
@@ -41,6 +42,7 @@ CASES = [
     (ledger.login_to_deposit_conversion, accounts.LOGIN_TO_DEPOSIT_CONVERSION_SQL),
     (ledger.withdrawal_before_deposit, accounts.WITHDRAWAL_BEFORE_DEPOSIT_SQL),
     (ledger.rapid_deposit_withdrawal, accounts.RAPID_DEPOSIT_WITHDRAWAL_SQL),
+    (ledger.user_sessions, sessions.USER_SESSIONS_SQL),
     (ledger.top_depositors_monthly, accounts.TOP_DEPOSITORS_MONTHLY_SQL),
     (ledger.top_deposits_per_currency, accounts.TOP_DEPOSITS_PER_CURRENCY_SQL),
     (ledger.heavy_hitter_accounts, accounts.HEAVY_HITTER_ACCOUNTS_SQL),
