@@ -13,10 +13,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import vector_to_array
 from pyspark.mllib.common import callMLlibFunc
-from pyspark.mllib.linalg import DenseMatrix
+from pyspark.mllib.linalg import DenseMatrix, MatrixUDT
 from pyspark.mllib.linalg.distributed import BlockMatrix
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
 
 from cambio.llm.storage import stored
 
@@ -42,6 +43,10 @@ def _numbered(rows: DataFrame) -> DataFrame:
     return numbered.withColumn("row", F.col("start") + F.col("at").bitwiseAND(F.lit((1 << 33) - 1))).drop("part", "start", "at")
 
 
+#: Blocks as a distributed matrix takes them.
+_BLOCKS = StructType().add("at", StructType().add("row", LongType()).add("column", LongType())).add("cells", MatrixUDT())
+
+
 def _blocks(rows: DataFrame, means: np.ndarray) -> BlockMatrix:
     """The centred vectors ``x`` as rows of a distributed matrix, at the places ``row``."""
     width = len(means)
@@ -51,12 +56,18 @@ def _blocks(rows: DataFrame, means: np.ndarray) -> BlockMatrix:
         cells = np.zeros((height, width))
         x = part.column("x").combine_chunks().flatten().to_numpy().reshape(-1, width)
         cells[part.column("row").to_numpy() % height] = x - means
-        return pa.table({"block": [key[0].as_py()], "cells": [cells.tobytes()]})
+        return pa.table({"block": [key[0].as_py()], "cells": pa.array([cells.ravel()])})
 
     block = F.call_function("div", F.col("row"), F.lit(height)).alias("block")
-    held = stored(rows.select("row", "x").groupBy(block).applyInArrow(centred, "block long, cells binary"), "vector-blocks")
-    matrices = held.rdd.map(lambda r: ((r.block, 0), DenseMatrix(height, width, np.frombuffer(r.cells), True)))
-    return BlockMatrix(matrices, height, width)
+    numbers = rows.select("row", "x").groupBy(block).applyInArrow(centred, "block long, cells array<double>")
+    # Stored in the form that matrices are stored in, the blocks are read as matrices without passing through Python.
+    none = F.lit(None).cast("array<int>")
+    form = [F.lit(1).cast("tinyint"), F.lit(height), F.lit(width), none, none, F.col("cells"), F.lit(True)]
+    matrix = F.struct(*[value.alias(name) for name, value in zip(MatrixUDT.sqlType().names, form, strict=True)])
+    at = F.struct(F.col("block").alias("row"), F.lit(0).cast("long").alias("column"))
+    written = stored(numbers.select(at.alias("at"), matrix.alias("cells")), "vector-blocks")
+    matrices = rows.sparkSession.read.schema(_BLOCKS).parquet(*written.inputFiles())
+    return BlockMatrix(callMLlibFunc("createBlockMatrix", matrices, height, width, 0, 0), height, width)
 
 
 def _scatter(blocks: BlockMatrix, tasks: int) -> np.ndarray:
