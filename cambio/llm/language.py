@@ -30,7 +30,7 @@ _LETTERS = np.array([b if b > 127 or 97 <= b <= 122 else 32 for b in range(256)]
 
 
 def has_letter(text: str | None) -> bool:
-    return bool(text) and (text.lower() != text.upper() or any(map(str.isalpha, text)))
+    return any(map(str.isalpha, text or ""))
 
 
 def presence(text: str) -> np.ndarray:
@@ -73,17 +73,28 @@ def fit(sets: list[np.ndarray], languages: list[str], landmarks: int = 256, ridg
     return LanguageModel(names, (base.T @ (whiten @ weights)).astype(np.float32))
 
 
+#: Languages that are learned: those with the most documents.
+MOST_LANGUAGES = 200
+
+
 def learn_languages(docs: DataFrame, per_language: int = 300) -> LanguageModel:
     """Learns from the columns ``doc_id``, ``text`` and ``lang`` of labelled documents.
 
-    The sample has at most ``per_language`` documents of every language, those
-    with the smallest hashes of doc_id, each with its whole text.  Rows
-    without text, letters or language teach nothing.
+    The sample has at most ``per_language`` documents of each of the
+    ``MOST_LANGUAGES`` most frequent languages, those with the smallest hashes
+    of doc_id, each with its whole text.  Rows without text, letters or
+    language teach nothing.
     """
     bounded_batches(docs.sparkSession)
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = docs.where("lang IS NOT NULL AND text RLIKE '\\\\p{L}'").select("doc_id", "lang")
-    chosen = cut(chosen.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language))
+    labelled = docs.where("lang IS NOT NULL AND text RLIKE '\\\\p{L}'").select("doc_id", "lang")
+    frequent = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES)
+    # Hashes spread evenly over 2**64 numbers.  Three times the documents needed lie below the limit, and only these are ranked.
+    share = F.least(F.lit(1.0), (3 * per_language + 100) / F.col("count"))
+    near = labelled.withColumn("hash", F.xxhash64("doc_id")).join(F.broadcast(frequent), "lang")
+    near = near.where((share == 1) | (F.col("hash") < (share - 0.5) * 2.0**64))
+    order = Window.partitionBy("lang").orderBy("hash", "doc_id")
+    chosen = near.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language)
+    chosen = cut(chosen.select("doc_id", "lang", "place"))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

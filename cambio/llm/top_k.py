@@ -22,8 +22,10 @@ from cambio.llm.storage import bounded_batches, broadcast_if_small, stored
 
 #: Vectors in a stored block, candidates tried at once, and rotated coordinates that are tried first.
 BLOCK, STEP, HEAD = 8192, 1024, 16
-#: Rounded components must be below this, so that scores of up to 64 components fit a long.
-LARGEST = 1 << 28
+#: Rounded components must be below this to be whole numbers exactly.
+LARGEST = 1 << 53
+#: The result's column holds scores up to this; larger ones are given as this.
+HIGHEST = (1 << 63) - 1
 
 
 def whole_vectors(vectors: DataFrame, scale: int) -> DataFrame:
@@ -33,7 +35,7 @@ def whole_vectors(vectors: DataFrame, scale: int) -> DataFrame:
     component or have no vec_id are left out, and so are those with components beyond ``LARGEST``.
     """
     usable = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x.cast("double") * scale) < LARGEST))
-    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("int"))
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale))
     length = F.sqrt(F.aggregate("whole", F.lit(0.0), lambda total, x: total + x.cast("double") * x))
     kept = vectors.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & (F.size("embedding") > 0) & usable)
     return kept.select(F.col("vec_id").cast("long").alias("vec_id"), whole.alias("whole")).withColumn("length", length)
@@ -43,7 +45,7 @@ def _blocks(width: int):
     """Packs the vectors of a partition, in order, into rows of up to ``BLOCK``; short ones are filled with zeros."""
 
     def packed(ids: list, rows: list) -> pa.RecordBatch:
-        table = np.zeros((len(rows), width), np.int32)
+        table = np.zeros((len(rows), width), np.int64)
         for at, row in enumerate(rows):
             table[at, : len(row)] = row
         top = float(np.sqrt((table[0].astype(float) ** 2).sum()))
@@ -70,7 +72,7 @@ class _Side:
 
     def __init__(self, ids: bytes, vectors: bytes, rotation: np.ndarray) -> None:
         self.ids = np.frombuffer(ids, np.int64)
-        self.whole = np.frombuffer(vectors, np.int32).reshape(len(self.ids), -1).astype(np.float64)
+        self.whole = np.frombuffer(vectors, np.int64).reshape(len(self.ids), -1).astype(np.float64)
         turned = self.whole @ rotation
         self.head = turned[:, :HEAD]
         self.rest = np.sqrt((turned[:, HEAD:] ** 2).sum(axis=1))
@@ -89,11 +91,20 @@ def best_matches(queries: _Side, candidates: _Side, floor: np.ndarray, k: int) -
         bound = queries.head[live] @ candidates.head[part].T + np.outer(queries.rest[live], candidates.rest[part])
         slack = 1e-6 + 1e-9 * queries.length[live, None] * candidates.length[start]
         reach = bound + slack >= floor[live, None]
-        exact = queries.length[live].max() * candidates.length[start] < 2**52
-        whole = candidates.whole[part] if exact else candidates.whole[part].astype(np.int64)
+        largest = queries.length[live].max() * candidates.length[start]
+        # In floating point, 64-bit or unlimited whole numbers, whichever is exact for these lengths.
+        whole = candidates.whole[part]
+        if largest >= 2**52:
+            whole = whole.astype(np.int64)
+        if largest >= 2**62:
+            whole = whole.astype(object)
         for at, query in enumerate(live):
             tried = np.flatnonzero(reach[at])
-            scores = (whole[tried] @ queries.whole[query].astype(whole.dtype)).astype(np.int64)
+            asked = queries.whole[query]
+            if whole.dtype == object:
+                scores = np.array([max(-HIGHEST, min(HIGHEST, s)) for s in whole[tried] @ asked.astype(np.int64).astype(object)], np.int64)
+            else:
+                scores = (whole[tried] @ asked.astype(whole.dtype)).astype(np.int64)
             good = (scores >= floor[query]) & (candidates.ids[part][tried] != queries.ids[query])
             if good.any():
                 scores = np.concatenate([found[query][0], scores[good]])
@@ -150,7 +161,7 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 20, scal
             for ids, values in zip(batch.column("ids").to_pylist(), batch.column("vectors").to_pylist()):
                 side = _Side(ids, values, rotation)
                 best = best_matches(side, longest, np.full(len(side.ids), -np.inf), k)
-                reached = np.array([s[-1] if len(s) == k else -np.inf for s, _ in best])
+                reached = np.array([s[-1] if len(s) == k else -np.inf for s, _ in best], float)
                 out.append(reached.tobytes())
                 least.append(float(reached.min()))
             columns = [*batch.columns, pa.array(out, pa.binary()), pa.array(least, pa.float64())]

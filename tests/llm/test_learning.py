@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from cambio.llm.language import identified, learn_languages
+from cambio.llm.language import has_letter, identified, learn_languages
 from cambio.llm.quality import learn_quality, scored
 from cambio.llm.queries import document_language, document_quality
 from cambio.sources.tables import read_table
@@ -45,3 +45,7 @@ def test_same_results_on_a_rerun(spark, small):
     assert os.path.isdir(small)
     first, second = (sorted(document_quality(spark, small).collect()) for _ in range(2))
     assert first == second
+
+
+def test_signs_that_only_look_like_letters_are_no_language():
+    assert [has_letter(t) for t in (None, "", "Ⅷ ⓐ 12 !", "x", "日", "ª")] == [False, False, False, True, True, True]

@@ -74,6 +74,23 @@ def test_odd_vectors_take_no_part(spark):
     assert top_inner_products(vectors.limit(0), vectors.limit(0)).collect() == []
 
 
+def test_all_scores_below_zero(spark):
+    vectors = spark.createDataFrame([(i, [1.0 if i % 20 == 0 else -float(i)]) for i in range(1, 61)], "vec_id long, embedding array<double>")
+    found = top_inner_products(vectors.where("vec_id % 20 <> 0"), vectors.where("vec_id % 20 = 0"), k=4, scale=1).collect()
+    assert sorted((r.query_id, r["rank"], r.vec_id, r.score) for r in found) == [(q, i, i, -i) for q in (20, 40, 60) for i in range(1, 5)]
+
+
+def test_large_components_take_part(spark):
+    """Scores stay exact beyond what floating point holds, and end at what a long holds."""
+    rows = [(0, [1.0, 3.0]), (1, [1e7, 1.0]), (2, [5e6, 2.0**40 + 2**20]), (3, [1e13, 1e13]), (4, [-1e13, 0.0]), (20, [2.0**40, 1e13])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = top_inner_products(vectors, vectors.where("vec_id % 20 = 0"), k=3).collect()
+    whole = {i: [int(64 * x) for x in v] for i, v in rows}
+    for query in (0, 20):
+        scores = sorted((-min(2**63 - 1, sum(a * b for a, b in zip(whole[query], v))), i) for i, v in whole.items() if i != query)
+        assert [(-r.score, r.vec_id) for r in sorted(found) if r.query_id == query] == scores[:3]
+
+
 def test_perspectives(spark):
     """The turns are made up for this test."""
     rows = [(1, 0, "system", "Be brief."), (1, 1, "ann", "Hi"), (1, 2, "bob", "Hé 🎉"), (1, 3, "ann", None), (1, 3, "ann", None),
