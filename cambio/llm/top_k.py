@@ -79,8 +79,14 @@ class _Side:
         self.length = np.sqrt((self.whole**2).sum(axis=1))
 
 
-def best_matches(queries: _Side, candidates: _Side, floor: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each query, the scores and ids of its best ``k`` candidates that reach ``floor``, best first."""
+def best_matches(
+    queries: _Side, candidates: _Side, floor: np.ndarray, last: np.ndarray, k: int
+) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each query, the scores and ids of its best ``k`` candidates, best first.
+
+    Only those count that reach the score ``floor``, and at that score have no
+    greater id than ``last``.
+    """
     floor = floor.copy()
     found = [(np.empty(0, np.int64), np.empty(0, np.int64))] * len(floor)
     for start in range(0, len(candidates.ids), STEP):
@@ -105,14 +111,15 @@ def best_matches(queries: _Side, candidates: _Side, floor: np.ndarray, k: int) -
                 scores = np.array([max(-HIGHEST, min(HIGHEST, s)) for s in whole[tried] @ asked.astype(np.int64).astype(object)], np.int64)
             else:
                 scores = (whole[tried] @ asked.astype(whole.dtype)).astype(np.int64)
-            good = (scores >= floor[query]) & (candidates.ids[part][tried] != queries.ids[query])
+            good = (scores > floor[query]) | ((scores >= floor[query]) & (candidates.ids[part][tried] <= last[query]))
+            good &= candidates.ids[part][tried] != queries.ids[query]
             if good.any():
                 scores = np.concatenate([found[query][0], scores[good]])
                 ids = np.concatenate([found[query][1], candidates.ids[part][tried][good]])
                 order = np.lexsort((ids, -scores))[:k]
                 found[query] = scores[order], ids[order]
-                if len(order) == k:
-                    floor[query] = max(floor[query], scores[order[-1]])
+                if len(order) == k and scores[order[-1]] > floor[query]:
+                    floor[query], last[query] = scores[order[-1]], HIGHEST
     return found
 
 
@@ -154,20 +161,23 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 20, scal
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
 
     def floors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The k-th best score of each query within the block of the longest vectors."""
+        """The k-th best score of each query within the block of the longest vectors, and the vec_id that has it."""
         longest = _Side(first[0]["ids"], first[0]["vectors"], rotation)
         for batch in batches:
-            out, least = [], []
+            out, lasts, least = [], [], []
             for ids, values in zip(batch.column("ids").to_pylist(), batch.column("vectors").to_pylist()):
                 side = _Side(ids, values, rotation)
-                best = best_matches(side, longest, np.full(len(side.ids), -np.inf), k)
+                best = best_matches(side, longest, np.full(len(side.ids), -np.inf), np.full(len(side.ids), HIGHEST), k)
                 reached = np.array([s[-1] if len(s) == k else -np.inf for s, _ in best], float)
                 out.append(reached.tobytes())
+                # Floors above 2**53 are rounded, so that scores equal to them may still be better.
+                last = [i[-1] if len(i) == k and abs(int(s[-1])) < LARGEST else HIGHEST for s, i in best]
+                lasts.append(np.array(last, np.int64).tobytes())
                 least.append(float(reached.min()))
-            columns = [*batch.columns, pa.array(out, pa.binary()), pa.array(least, pa.float64())]
-            yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names, "floors", "least"])
+            columns = [*batch.columns, pa.array(out, pa.binary()), pa.array(lasts, pa.binary()), pa.array(least, pa.float64())]
+            yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names, "floors", "lasts", "least"])
 
-    schema = "ids binary, vectors binary, top double, block long, floors binary, least double"
+    schema = "ids binary, vectors binary, top double, block long, floors binary, lasts binary, least double"
     asked_blocks = stored(blocks(asked).mapInArrow(floors, schema), "query-blocks")
 
     def matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,7 +185,7 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 20, scal
             for row in batch.to_pylist():
                 side = _Side(row["ids"], row["vectors"], rotation)
                 others = _Side(row["other_ids"], row["other_vectors"], rotation)
-                best = best_matches(side, others, np.frombuffer(row["floors"]), k)
+                best = best_matches(side, others, np.frombuffer(row["floors"]), np.frombuffer(row["lasts"], np.int64).copy(), k)
                 columns = [
                     np.repeat(side.ids, [len(s) for s, _ in best]),
                     np.concatenate([i for _, i in best]),

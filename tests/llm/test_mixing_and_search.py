@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cambio.llm import top_k
 from cambio.llm.dialogues import perspectives
 from cambio.llm.mixing import mixed_documents, source_mix
 from cambio.llm.queries import nearest_by_inner_product
@@ -80,6 +81,16 @@ def test_all_scores_below_zero(spark):
     assert sorted((r.query_id, r["rank"], r.vec_id, r.score) for r in found) == [(q, i, i, -i) for q in (20, 40, 60) for i in range(1, 5)]
 
 
+def test_equal_vectors_in_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(top_k, "BLOCK", 16)
+    rng = np.random.default_rng(1)
+    rows = [(i, [3.0, 4.0] if i % 3 else rng.integers(-5, 6, 2).astype(float).tolist()) for i in range(200)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(4)
+    found = top_inner_products(vectors, vectors.where("vec_id % 20 = 0"), k=20, scale=1).orderBy("query_id", "rank").collect()
+    whole = {i: np.array(v).astype(int) for i, v in rows}
+    assert [tuple(r) for r in found] == [(q, n + 1, i, s) for q in range(0, 200, 20) for n, (i, s) in enumerate(_brute(whole, q))]
+
+
 def test_large_components_take_part(spark):
     """Scores stay exact beyond what floating point holds, and end at what a long holds."""
     rows = [(0, [1.0, 3.0]), (1, [1e7, 1.0]), (2, [5e6, 2.0**40 + 2**20]), (3, [1e13, 1e13]), (4, [-1e13, 0.0]), (20, [2.0**40, 1e13])]
