@@ -114,3 +114,26 @@ def test_perspectives(spark):
         learned = [m.content for m in r.messages if m.learn]
         assert [r.text[s.start : s.start + s.length] for s in r["mask"]] == learned
         assert all((m.role == "assistant") == m.learn for m in r.messages)
+
+
+def test_long_dialogues_keep_their_scene_and_context(spark):
+    """Made-up dialogues, rendered by hand; numbers and speakers are sparse on purpose."""
+    rows = [(1, 0, "system", "Be brief."), (1, 9, "system", "Now be kind.")]
+    rows += [(1, i, "ann" if i % 3 else "bob", f"line {i}") for i in range(1, 23) if i not in (9, 12, 13, 14, 15)]
+    rows += [(2, i, "cy", "yes") for i in range(8)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").withColumn("part", F.lit("clash"))
+    found = {(r.conv_id, r.participant, r.part): r for r in perspectives(turns, per_part=8, context=3).collect()}
+    assert set(found) == {(1, who, part) for who in ("ann", "bob") for part in (0, 1, 2)} | {(2, "cy", 0)}
+    for (conv, who, part), r in found.items():
+        own = sorted(t for t in rows if t[0] == conv and t[1] // 8 == part)
+        before = sorted(t for t in rows if t[0] == conv and part * 8 - 3 <= t[1] < part * 8)
+        scene = [t for t in rows if t[:2] == (1, 0)] if part else []
+        assert [m.content for m in r.messages] == [t[3] for t in scene + before + own]
+        assert [r.text[s.start : s.start + s.length] for s in r["mask"]] == [t[3] for t in own if t[2] == who]
+
+
+def test_turns_without_a_number_all_stay(spark):
+    """The repeated answers are made up for this test."""
+    turns = spark.createDataFrame([(1, None, "ann", "yes")] * 2 + [(1, 5, "ann", "no")] * 2, "conv_id long, turn long, role string, text string")
+    assert [m.content for m in perspectives(turns).first().messages] == ["yes", "yes", "no"]
+    assert perspectives(turns.limit(0)).count() == 0
