@@ -17,29 +17,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cambio.llm.grams import gram_slots
+from cambio.llm.shingles import mixed, word_hashes
 from cambio.llm.storage import bounded_batches, cut
 
 SLOTS = 1 << 15
 LENGTHS = (2, 3, 4)
-#: Slots that pairs of equal and of different neighbouring words share.
-_EQUAL, _OTHER = SLOTS, SLOTS + 1
-_MIX = np.uint64(0x9E3779B97F4A7C15)
+#: Slot that all pairs of equal neighbouring words share, beside the slot of the pair itself.
+_EQUAL = SLOTS
 
 
 def features(text: str | None) -> np.ndarray:
     """How often each slot occurs among a text's features, as shares that sum to 1 (0 without text)."""
     data = (text or "").encode(errors="replace")
-    counts = np.zeros(SLOTS + 2, np.float32)
-    letters = np.frombuffer(data, np.uint8)
-    for slots in gram_slots(letters, LENGTHS, SLOTS):
+    counts = np.zeros(SLOTS + 1, np.float32)
+    for slots in gram_slots(np.frombuffer(data, np.uint8), LENGTHS, SLOTS):
         counts[:SLOTS] += np.bincount(slots, minlength=SLOTS)
-    words = data.split()
-    if words:
-        codes = np.fromiter((int.from_bytes(w[:4] + w[-4:], "little") for w in words), np.uint64, len(words))
-        counts[:SLOTS] += np.bincount((codes * _MIX >> np.uint64(49)).astype(np.int64), minlength=SLOTS)
-        equal = int((codes[1:] == codes[:-1]).sum())
-        counts[_EQUAL] += equal
-        counts[_OTHER] += len(words) - 1 - equal
+    words = word_hashes(data)
+    pairs = mixed(words[:-1] * np.uint64(3) + words[1:])
+    for hashes in (words, pairs):
+        counts[:SLOTS] += np.bincount((hashes % np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS)
+    counts[_EQUAL] = np.count_nonzero(words[1:] == words[:-1])
     return counts / max(1.0, float(counts.sum()))
 
 
@@ -55,7 +52,7 @@ def train(
 ) -> QualityModel:
     """Stochastic gradient descent over documents given by their slots and the slots' shares."""
     rng = np.random.default_rng(seed)
-    vectors = rng.normal(0, 1 / size, (SLOTS + 2, size)).astype(np.float32)
+    vectors = rng.normal(0, 1 / size, (SLOTS + 1, size)).astype(np.float32)
     layer, bias = np.zeros((size, 2), np.float32), np.zeros(2, np.float32)
     steps = epochs * len(labels)
     for step, at in enumerate(i for _ in range(epochs) for i in rng.permutation(len(labels))):

@@ -5,7 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from cambio.llm.language import has_letter, identified, learn_languages
-from cambio.llm.quality import learn_quality, scored
+from cambio.llm.quality import features, learn_quality, scored
 from cambio.llm.queries import document_language, document_quality
 from cambio.sources.tables import read_table
 
@@ -49,3 +49,27 @@ def test_same_results_on_a_rerun(spark, small):
 
 def test_signs_that_only_look_like_letters_are_no_language():
     assert [has_letter(t) for t in (None, "", "Ⅷ ⓐ 12 !", "x", "日", "ª")] == [False, False, False, True, True, True]
+
+
+def test_quality_reads_whole_words_in_their_order(spark):
+    """The sentences are made up for this test, one in a senseless order."""
+    assert (features("internationalization") != features("interxxxxxxxxxxation")).any()
+    good, shuffled = "the cat sat on the mat and looked at the rain", "rain the at the mat looked and the on sat cat"
+    assert sorted(good.split()) == sorted(shuffled.split())
+    rows = [(i, good if i % 2 else shuffled, i % 2) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    docs = docs.withColumn("score", F.lit("clash"))
+    model = learn_quality(docs.select("doc_id", "text"), docs.select("doc_id", "quality"))
+    scores = {r.doc_id: r.score for r in scored(docs, model).collect()}
+    assert len(scores) == 200 and min(scores[i] for i in range(1, 200, 2)) > 0.7 > max(scores[i] for i in range(0, 200, 2))
+
+
+def test_quality_of_odd_rows(spark, small):
+    """Repeated rows get equal scores, and a text of many megabytes gets one like its repeated part."""
+    model = learn_quality(read_table(spark, small, "documents"), read_table(spark, small, "labels"))
+    text = read_table(spark, small, "documents").where("length(text) > 500").orderBy("doc_id").first().text + "\n"
+    rows = [(1, text), (1, text), (2, text * (4_000_000 // len(text))), (3, ""), (4, None)]
+    found = [(r.doc_id, r.score) for r in scored(spark.createDataFrame(rows, "doc_id long, text string"), model).collect()]
+    scores = dict(found)
+    assert len(found) == 5 and len({s for i, s in found if i == 1}) == 1
+    assert abs(scores[1] - scores[2]) < 0.05 and scores[3] == scores[4]
