@@ -37,6 +37,41 @@ GROUP BY 1
 """
 
 
+def rolling_active_users(deposits: DataFrame, withdrawals: DataFrame, days: int = 30) -> DataFrame:
+    """Distinct depositing or withdrawing users of each UTC day and of the ``days`` days that end with it.
+
+    Counts are exact without a distinct count per day: a user enters the count
+    on an active day and leaves it ``days`` later, or on the next active day,
+    to enter anew.  Only these changes are summed, one row per day.  Days on
+    which nobody was active have no row.
+    """
+    known = F.col("event_timestamp").isNotNull() & F.col("user_id").isNotNull()
+    cols = [utc_day("event_timestamp").alias("day"), "user_id"]
+    active = withdrawals.where(known).select(*cols).unionByName(deposits.where(known).select(*cols)).distinct()
+    following = F.lead("day").over(Window.partitionBy("user_id").orderBy("day"))
+    changes = active.select("day", F.least(F.date_add("day", days), following).alias("until")).select(
+        F.explode(
+            F.array(
+                F.struct(F.col("day"), F.lit(1).alias("change")),
+                F.struct(F.col("until").alias("day"), F.lit(-1).alias("change")),
+            )
+        ).alias("c")
+    )
+    per_day = changes.groupBy("c.day").agg(F.sum("c.change").alias("change"), F.count_if(F.col("c.change") > 0).alias("qty"))
+    return per_day.select("day", "qty", F.sum("change").over(Window.orderBy("day")).alias("qty_rolling")).where("qty > 0")
+
+
+ROLLING_ACTIVE_USERS_SQL = """
+WITH a AS (
+  SELECT DISTINCT CAST(timezone('UTC', event_timestamp) AS DATE) AS day, user_id
+  FROM (SELECT event_timestamp, user_id FROM deposits UNION ALL SELECT event_timestamp, user_id FROM withdrawals)
+  WHERE event_timestamp IS NOT NULL AND user_id IS NOT NULL)
+SELECT d.day, COUNT(DISTINCT a.user_id) FILTER (WHERE a.day = d.day) AS qty, COUNT(DISTINCT a.user_id) AS qty_rolling
+FROM (SELECT DISTINCT day FROM a) d JOIN a ON a.day BETWEEN d.day - 29 AND d.day
+GROUP BY d.day
+"""
+
+
 def _counted(user_id: Column | str) -> Column:
     """A user id as sketches take it: they leave out empty text, so every id gets a first letter."""
     return F.concat(F.lit("u"), user_id)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cambio.operators import arbitrage, models, valuation
+from cambio.operators import arbitrage, asof, lead_lag, models, valuation
 from cambio.operators import feed_health as health
 from cambio.operators import order_lifecycle as orders
 from cambio.operators import spreads as sp
@@ -125,6 +125,16 @@ def cross_book_arbitrage(spark: SparkSession, folder: str) -> DataFrame:
     return arbitrage.cross_book_arbitrage(mid_price_per_second(spark, folder))
 
 
+def quote_asof_other_book(spark: SparkSession, folder: str, other: str = asof.LEADING_BOOK) -> DataFrame:
+    """Each quote with the latest earlier quote of the leading book."""
+    return asof.quote_asof_other_book(top_of_book_by_rate(spark, folder), other)
+
+
+def book_lead_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Which books move first: correlations of their price moves at lags of up to five minutes."""
+    return lead_lag.book_lead_lag(top_of_book_by_rate(spark, folder))
+
+
 def customer_value_in_mxn(spark: SparkSession, folder: str) -> DataFrame:
     """What the exchange owes each customer, in pesos at the feed's latest prices."""
     holdings = user_net_position(read_table(spark, folder, "deposits"), read_table(spark, folder, "withdrawals"))

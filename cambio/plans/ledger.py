@@ -83,6 +83,11 @@ def daily_active_users(spark: SparkSession, folder: str) -> DataFrame:
     return daily.daily_active_users(*_dw(spark, folder))
 
 
+def rolling_active_users(spark: SparkSession, folder: str, days: int = 30) -> DataFrame:
+    """Distinct users of each day and of the 30 days that end with it."""
+    return daily.rolling_active_users(*_dw(spark, folder), days)
+
+
 def approx_daily_active_users(spark: SparkSession, folder: str) -> DataFrame:
     return daily.approx_daily_active_users(*_dw(spark, folder))
 

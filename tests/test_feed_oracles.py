@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from cambio.operators import order_lifecycle
-from cambio.operators import arbitrage, valuation
+from cambio.operators import arbitrage, asof, lead_lag, valuation
 from cambio.operators import feed_health as health
 from cambio.operators import spreads as sp
 from cambio.operators import timeseries as ts
@@ -36,6 +36,8 @@ CASES = [
     (feed.mid_price_per_second, ts.MID_PRICE_PER_SECOND_SQL),
     (feed.order_lifecycle, order_lifecycle.ORDER_LIFECYCLE_SQL),
     (feed.cross_book_arbitrage, arbitrage.CROSS_BOOK_ARBITRAGE_SQL),
+    (feed.quote_asof_other_book, asof.QUOTE_ASOF_OTHER_BOOK_SQL),
+    (feed.book_lead_lag, lead_lag.BOOK_LEAD_LAG_SQL),
     (feed.customer_value_in_mxn, valuation.CUSTOMER_VALUE_SQL),
 ]
 

@@ -23,6 +23,7 @@ CASES = [
     (ledger.currencies_withdrawn, reports.CURRENCIES_WITHDRAWN_SQL),
     (ledger.total_deposited, reports.TOTAL_DEPOSITED_SQL),
     (ledger.daily_active_users, daily.DAILY_ACTIVE_USERS_SQL),
+    (ledger.rolling_active_users, daily.ROLLING_ACTIVE_USERS_SQL),
     (ledger.daily_currency_counts, daily.DAILY_CURRENCY_COUNTS_SQL),
     (ledger.daily_deposit_totals, daily.DAILY_DEPOSIT_TOTALS_SQL),
     (ledger.daily_ledger_summary, daily.DAILY_LEDGER_SUMMARY_SQL),
