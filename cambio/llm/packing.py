@@ -24,6 +24,7 @@ def _pieces(path: str, capacity: int, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(path)
         for batch in batches:
+            pa.default_memory_pool().release_unused()  # what earlier batches and stages left in this worker
             rows = []
             for doc_id, text in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text"))):
                 ids = encoder.ids(text) + end
