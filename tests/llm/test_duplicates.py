@@ -3,10 +3,12 @@
 import hashlib
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from cambio.llm.exact_duplicates import chunks, duplicate_groups, without_duplicates
 from cambio.llm.near_duplicates import near_duplicate_groups, without_near_duplicates
+from cambio.llm.partenum import signatures
 from cambio.llm.repeated_passages import repeated_passages
 from cambio.llm.shingles import shingle_hashes
 
@@ -62,6 +64,40 @@ def test_near_duplicate_groups_equal_all_pairs(spark):
         assert {r.doc_id: r.n_shingles for r in found} == {r[0]: len(_shingles(r[1])) for r in rows}
 
 
+def test_similar_sets_always_share_a_signature():
+    rng = np.random.default_rng(8)
+    for size in (*range(4, 80), 150, 640, 5000, 9000):
+        for _ in range(5):
+            features = np.unique(rng.integers(0, 1 << 64, size, dtype=np.uint64))
+            other = rng.integers(0, 1 << 64, size // 9, dtype=np.uint64)
+            spread = rng.permutation(features)
+            for near in (features[size // 5 :], features[: size - size // 5], spread[size // 5 :], [*spread[size // 9 :], *other]):
+                near = np.unique(np.array(near, np.uint64))
+                assert np.intersect1d(signatures(features, 0.8), signatures(near, 0.8)).size, size
+
+
+def _link_counts(rows: list[tuple]) -> list[int]:
+    sets = [_shingles(r[1]) for r in rows]
+    return [sum(100 * len(a & b) >= 80 * len(a | b) > 0 for b in sets) - bool(a) for a in sets]
+
+
+def test_every_link_counts(spark, monkeypatch):
+    rows = _rows(6)
+    for block in (1000, 3):
+        monkeypatch.setattr("cambio.llm.near_duplicates.BLOCK", block)
+        found = near_duplicate_groups(spark.createDataFrame(rows, SCHEMA).repartition(5), count_links=True).collect()
+        assert {r.doc_id: r.links for r in found} == dict(zip([r[0] for r in rows], _link_counts(rows)))
+
+
+def test_other_text_under_the_doc_id_of_a_copy_is_linked(spark):
+    rng = random.Random(9)
+    base, other = _words(rng, 90), _words(rng, 90)
+    rows = [(1, " ".join(base), "x", 1), (5, " ".join(base), "x", 1), (5, " ".join(other), "x", 1)]
+    rows.append((7, " ".join([*other, "end"]), "x", 1))
+    found = near_duplicate_groups(spark.createDataFrame(rows, SCHEMA), count_links=True).collect()
+    assert sorted((r.doc_id, r.component_id, r.links) for r in found) == [(1, 1, 1), (5, 1, 1), (5, 1, 1), (7, 1, 1)]
+
+
 def test_large_group_of_near_copies_keeps_one(spark):
     rng = random.Random(3)
     base = _words(rng, 150)
