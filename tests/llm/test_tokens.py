@@ -32,6 +32,22 @@ def test_words_encode_like_whole_texts(encode):
         assert encoder.ids(text) == np.array(encode(text).ids, "<u4").tobytes()
 
 
+def test_words_met_once_take_no_memory(encode):
+    encoder = WordEncoder(WORD_VOCABULARY)
+    encoder.ids(" ".join(f"once{i}" for i in range(3000)))
+    assert len(encoder) + len(encoder.older) < 30
+    encoder.ids("again and again")
+    assert "again" in encoder
+
+
+def test_forgotten_words_encode_the_same(encode):
+    encoder = WordEncoder(WORD_VOCABULARY)
+    encoder.ROOM = 8
+    for text in _texts(100):
+        assert encoder.ids(text) == np.array(encode(text).ids, "<u4").tobytes()
+        assert len(encoder) + len(encoder.older) <= encoder.ROOM
+
+
 def test_spliced_chunks_count_like_whole_texts(encode):
     rng = random.Random(10)
     for text in _texts(600):
