@@ -17,17 +17,20 @@ from cambio.llm.tokens import WORD_VOCABULARY, word_encoder
 #: Pieces that are packed together in one task.
 BLOCK = 25_000
 
+#: Texts that are encoded at once; more share more words, but take more memory.
+TEXTS = 500
+
 
 def _pieces(path: str, capacity: int, end_id: int):
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(path)
-        for batch in batches:
+        for batch in (whole.slice(at, TEXTS) for whole in batches for at in range(0, whole.num_rows, TEXTS)):
             pa.default_memory_pool().release_unused()  # what earlier batches and stages left in this worker
             rows = []
-            for doc_id, text in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text"))):
-                ids = encoder.ids(text) + end
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.batch_ids(batch.column("text"))):
+                ids = ids.as_py() + end
                 for piece, start in enumerate(range(0, len(ids) // 4, capacity)):
                     part = ids[4 * start : 4 * (start + capacity)]
                     rows.append((doc_id, piece, start, len(part) // 4, zlib.crc32(part)))

@@ -6,6 +6,7 @@ from collections import defaultdict
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cambio.llm.packing import packed_sequences
@@ -32,6 +33,27 @@ def test_words_encode_like_whole_texts(encode):
         assert encoder.ids(text) == np.array(encode(text).ids, "<u4").tobytes()
 
 
+def test_batches_encode_like_whole_texts(encode):
+    encoder = WordEncoder(WORD_VOCABULARY)
+    marked = ["TH.!! é.É ...a.b c's.d H\u0331. <|ENDOFTEXT|>. <|endoftext|>!", "a.\n\n.b", " ", "", None, "ΟΔΟΣ. ß?ÿ;×:µ."]
+    for texts in (_texts(600), marked, [None], []):
+        found = encoder.batch_ids(pa.array(texts, pa.string())).to_pylist()
+        assert found == [np.array(encode(text or "").ids, "<u4").tobytes() for text in texts]
+
+
+def test_batches_look_up_distinct_words_once():
+    class Counting(WordEncoder):
+        looked_up = 0
+
+        def __getitem__(self, word):
+            self.looked_up += 1
+            return super().__getitem__(word)
+
+    encoder = Counting(WORD_VOCABULARY)
+    encoder.batch_ids(pa.array(["the cat, the cat.", "the\ncat!"] * 500))
+    assert encoder.looked_up == 5
+
+
 def test_words_met_once_take_no_memory(encode):
     encoder = WordEncoder(WORD_VOCABULARY)
     encoder.ids(" ".join(f"once{i}" for i in range(3000)))
